@@ -14,7 +14,8 @@ from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.functions.exact import percent, round_ratio
 
-_PURCHASE = is_purchase(F.col("is_cancellation"))
+def _purchase() -> F.Column:
+    return is_purchase(F.col("is_cancellation"))
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def monthly_kpis(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
     dated = lines.where(F.col("invoice_date").isNotNull())
     per_invoice = (dated.groupBy(month_start(F.col("invoice_date")).alias("sales_month"), "invoice", "customer_id")
                    .agg(F.sum("line_revenue").alias("revenue"),
-                        F.sum(F.when(_PURCHASE, F.col("line_revenue"))).alias("purchase_revenue"),
-                        F.max(_PURCHASE).alias("bought"),
+                        F.sum(F.when(_purchase(), F.col("line_revenue"))).alias("purchase_revenue"),
+                        F.max(_purchase()).alias("bought"),
                         F.max(F.coalesce(F.col("is_cancellation"), F.lit(False))).alias("cancelled")))
     months = (per_invoice.groupBy("sales_month")
               .agg(F.sum("revenue").cast("decimal(20,2)").alias("net_revenue"),
@@ -59,7 +60,7 @@ def monthly_kpis(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def new_vs_returning_revenue(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Monthly purchase revenue and customers split by first-month versus returning."""
-    per_customer_month = (lines.where(_PURCHASE & F.col("invoice_date").isNotNull())
+    per_customer_month = (lines.where(_purchase() & F.col("invoice_date").isNotNull())
                           .groupBy("customer_id", month_start(F.col("invoice_date")).alias("sales_month"))
                           .agg(F.sum("line_revenue").alias("revenue")))
     labelled = per_customer_month.join(cohorts, "customer_id", "left")
@@ -74,7 +75,7 @@ def new_vs_returning_revenue(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def price_history(lines: DataFrame) -> DataFrame:
     """Monthly price range, units and average realised price per product."""
-    sold = lines.where(_PURCHASE & F.col("invoice_date").isNotNull() & F.col("quantity").isNotNull())
+    sold = lines.where(_purchase() & F.col("invoice_date").isNotNull() & F.col("quantity").isNotNull())
     return (sold.groupBy("stock_code", month_start(F.col("invoice_date")).alias("sales_month"))
             .agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"),
                  F.sum("quantity").cast("long").alias("units"),
@@ -87,7 +88,7 @@ def product_return_rates(lines: DataFrame) -> DataFrame:
     """Units sold and returned, net revenue and return rate per stock code."""
     cancel = F.coalesce(F.col("is_cancellation"), F.lit(False))
     per_code = (lines.groupBy("stock_code")
-                .agg(F.coalesce(F.sum(F.when(_PURCHASE, F.col("quantity"))), F.lit(0)).cast("long").alias("units_sold"),
+                .agg(F.coalesce(F.sum(F.when(_purchase(), F.col("quantity"))), F.lit(0)).cast("long").alias("units_sold"),
                      F.coalesce(-F.sum(F.when(cancel, F.col("quantity"))), F.lit(0)).cast("long").alias("units_returned"),
                      F.sum("line_revenue").cast("decimal(20,2)").alias("net_revenue")))
     return per_code.withColumn("return_rate", round_ratio(F.col("units_returned"), F.col("units_sold"), 4, 0,
@@ -101,7 +102,7 @@ def cancellation_summary(lines: DataFrame) -> DataFrame:
                    .groupBy(month_start(F.col("invoice_date")).alias("sales_month"), "invoice")
                    .agg(F.count_if(cancel).alias("_cancel_lines"),
                         F.sum(F.when(cancel, F.col("line_revenue"))).alias("_cancel_value"),
-                        F.sum(F.when(_PURCHASE, F.col("line_revenue"))).alias("_gross")))
+                        F.sum(F.when(_purchase(), F.col("line_revenue"))).alias("_gross")))
     months = (per_invoice.groupBy("sales_month")
               .agg(F.sum("_cancel_lines").cast("long").alias("cancellation_lines"),
                    F.count_if((F.col("_cancel_lines") > 0) & F.col("invoice").isNotNull()).cast("long")

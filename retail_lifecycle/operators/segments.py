@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from retail_lifecycle.functions.exact import exact_mean, percent, round_ratio
 
 
-# Report order of the summary: best average total value first, ties by name.
-SUMMARY_ORDER = (F.col("avg_total_estimated_clv").desc_nulls_first(), F.col("rfm_segment").asc())
+def summary_order() -> tuple:
+    """Report order of the summary: best average total value first, ties by name."""
+    return (F.col("avg_total_estimated_clv").desc_nulls_first(), F.col("rfm_segment").asc())
 
 
 def segment_summary(clv: DataFrame, rfm: DataFrame) -> DataFrame:
@@ -44,13 +45,13 @@ def segment_summary(clv: DataFrame, rfm: DataFrame) -> DataFrame:
                     percent(F.col("_hist"), F.col("_all_hist"), 1, 2).alias("pct_of_historical_revenue"),
                     "avg_projected_future_clv", "avg_total_estimated_clv",
                     F.col("_total").cast("decimal(20,2)").alias("segment_total_estimated_clv"))
-            .orderBy(*SUMMARY_ORDER))
+            .orderBy(*summary_order()))
 
 
 def segment_priority_matrix(summary: DataFrame) -> DataFrame:
     """Bubble-chart data: position, bubble size, colour index and label per segment."""
     everyone = Window.partitionBy()  # at most nine rows
-    rank = Window.orderBy(*SUMMARY_ORDER)
+    rank = Window.orderBy(*summary_order())
     return (summary
             .select("rfm_segment", "customers", "avg_recency_days", "avg_total_estimated_clv",
                     (F.lit(300.0) + F.lit(2500.0) * F.col("customers").cast("double")

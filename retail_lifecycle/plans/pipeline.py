@@ -113,7 +113,7 @@ class StageRun:
     def summary(self) -> DataFrame:
         clv, rfm = self.clv(), self.rfm()
         stored = self._table("segment_summary", lambda: segment_ops.segment_summary(clv, rfm))
-        return stored.orderBy(*segment_ops.SUMMARY_ORDER)
+        return stored.orderBy(*segment_ops.summary_order())
 
 
 def refresh_all_stages(store: StageStore, raw: DataFrame, run_key: str | None = None) -> DataFrame:

@@ -1,0 +1,42 @@
+-- Months from first to last purchase, inclusive.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), activity AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS activity_month FROM purchases
+), ca AS (
+  SELECT a.customer_id, c.cohort_month,
+         CAST(12 * (year(a.activity_month) - year(c.cohort_month)) + month(a.activity_month) - month(c.cohort_month) AS INTEGER) AS period_number
+  FROM activity a JOIN cohort c USING (customer_id)
+), sizes AS (
+  SELECT cohort_month, CAST(count(DISTINCT customer_id) AS BIGINT) AS cohort_size FROM ca WHERE period_number = 0 GROUP BY cohort_month
+), counts AS (
+  SELECT cohort_month, period_number, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers FROM ca GROUP BY cohort_month, period_number
+), retention AS (
+  SELECT cohort_month, period_number, active_customers, cohort_size,
+         CAST(CAST((2000 * CAST(active_customers AS HUGEINT) + cohort_size) // (2 * CAST(cohort_size AS HUGEINT)) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(12,1)) AS retention_pct
+  FROM counts JOIN sizes USING (cohort_month)
+), curve AS (
+  SELECT period_number, CAST(sum(active_customers) AS BIGINT) AS active_customers, CAST(sum(cohort_size) AS BIGINT) AS total_customers
+  FROM retention WHERE period_number BETWEEN 1 AND 12 GROUP BY period_number
+), curve_pct AS (
+  SELECT period_number, active_customers, total_customers,
+         CAST(CAST((2000 * CAST(active_customers AS HUGEINT) + total_customers) // (2 * CAST(total_customers AS HUGEINT)) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(12,1)) AS retention_pct
+  FROM curve
+), horizon AS (
+  SELECT CAST(sum(retention_pct) * 0.01 AS DECIMAL(8,3)) AS h FROM curve_pct
+), tenure AS (
+  SELECT c.customer_id, c.cohort_month,
+         CAST(12 * (year(max(p.invoice_date)) - year(c.cohort_month)) + month(max(p.invoice_date)) - month(c.cohort_month) + 1 AS INTEGER) AS tenure_months
+  FROM purchases p JOIN cohort c USING (customer_id)
+  WHERE c.cohort_month IS NOT NULL
+  GROUP BY c.customer_id, c.cohort_month
+)
+SELECT customer_id, cohort_month, tenure_months FROM tenure

@@ -1,0 +1,4 @@
+-- Raw lines, repeats kept, that name a customer, have a positive price and a product code.
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+FROM invoice_lines
+WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')

@@ -1,0 +1,7 @@
+-- The day after the latest clean line.
+WITH lines AS (
+  SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+  FROM invoice_lines
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+)
+SELECT CAST(CAST(max(invoice_date) AS DATE) + INTERVAL 1 DAY AS DATE) AS snapshot_date FROM lines
