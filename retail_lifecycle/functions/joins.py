@@ -1,0 +1,17 @@
+"""Join-side helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Use for a side whose size depends on the data (one row per sheet, per
+    file, per month) but is expected to stay small: its row count is checked
+    first, and a larger side is left to a shuffle join, where adaptive
+    execution can still split skewed partitions.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

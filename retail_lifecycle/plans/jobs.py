@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from retail_lifecycle.operators import cleaning, clv, cohorts, customers, quality, rfm, sales, segments
 from retail_lifecycle.plans.pipeline import StageRun
 from retail_lifecycle.sources.stages import StageStore, materialize_stage, read_stage
-from retail_lifecycle.sources.tables import read_invoice_lines
+from retail_lifecycle.sources import workbooks
+from retail_lifecycle.sources.tables import read_invoice_lines, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,3 +339,54 @@ def read_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run.retention()
     return read_stage(run.store, "cohort_retention",
                       (F.col("cohort_month").asc(), F.col("period_number").asc_nulls_last()))
+
+
+# -- workbook loading ---------------------------------------------------------------
+
+def _sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "header_aliases")
+
+
+def _input_key(data_dir: str) -> str:
+    import hashlib
+
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.normalize_headers(*_sheets(spark, data_dir))
+
+
+def union_sheets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.union_sheets(*_sheets(spark, data_dir))
+
+
+def reject_invalid_sheet_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbook quarantine list, written to the stage store."""
+    return StageStore.for_session(spark).write(
+        workbooks.reject_invalid_sheet_rows(*_sheets(spark, data_dir)), "workbook_rejects",
+        "Sheets lacking a required column and sheet rows with a cell that cannot be typed.",
+        ("file_name", "sheet_name"))
+
+
+def load_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the workbooks into the session's raw lines table; returns the loaded rows."""
+    from retail_lifecycle.plans.loading import ensure_raw_table, load_workbook_batch
+
+    store = StageStore.for_session(spark)
+    table = f"{store.database}.raw_invoice_lines"
+    ensure_raw_table(spark, table, f"{store.root}/raw_invoice_lines")
+    return load_workbook_batch(store, *_sheets(spark, data_dir), raw_table=table)
+
+
+def resume_workbook_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart-safe load of the workbooks in ``data_dir``; rows loaded per workbook.
+
+    The target folder is named after the input folder, so rerunning the job on
+    the same input resumes (or confirms) the same load.
+    """
+    from retail_lifecycle.plans.loading import resume_workbook_load
+
+    store = StageStore.for_session(spark)
+    target = f"{store.root}/workbook_loads/{_input_key(data_dir)}"
+    return resume_workbook_load(spark, *_sheets(spark, data_dir), target=target)
