@@ -390,3 +390,34 @@ def resume_workbook_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = StageStore.for_session(spark)
     target = f"{store.root}/workbook_loads/{_input_key(data_dir)}"
     return resume_workbook_load(spark, *_sheets(spark, data_dir), target=target)
+
+
+# -- segments over time, exports and incremental upkeep ------------------------------
+
+def segment_migration_job(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    from retail_lifecycle.operators.trends import segment_migration
+
+    return segment_migration(_raw(spark, data_dir), cutoff)
+
+
+def monthly_segment_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.operators.trends import monthly_segment_trend
+
+    return monthly_segment_trend(_raw(spark, data_dir))
+
+
+def export_segment_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export one customer list per segment under the store's ``exports`` folder."""
+    from retail_lifecycle.plans.exports import export_segment_lists
+
+    d = _Derived(spark, data_dir)
+    target = f"{StageStore.for_session(spark).root}/exports/segment_lists/{_input_key(data_dir)}"
+    return export_segment_lists(spark, d.rfm, d.clv, target)
+
+
+def upsert_customer_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored cohort table up to date with every load month of ``data_dir``."""
+    from retail_lifecycle.plans.incremental import upsert_customer_cohort
+
+    return upsert_customer_cohort(StageStore.for_session(spark), _raw(spark, data_dir),
+                                  key=f"cohort-upsert-{_input_key(data_dir)}")

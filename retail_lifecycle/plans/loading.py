@@ -48,6 +48,11 @@ def now_ntz() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def ntz_literal(value: dt.datetime):
+    """A zone-less timestamp literal, independent of the session and machine zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def load_workbook_batch(store: StageStore, sheet_rows: DataFrame, aliases: DataFrame, raw_table: str,
                         loaded_at: dt.datetime | None = None) -> DataFrame:
     """Type the sheets, quarantine bad rows and sheets, append the rest, profile the batch.
@@ -55,7 +60,7 @@ def load_workbook_batch(store: StageStore, sheet_rows: DataFrame, aliases: DataF
     Returns the loaded rows (file, sheet, row number and the eight typed
     columns). The batch is stored once and every later step reads it.
     """
-    stamp = F.lit(loaded_at or now_ntz()).cast("timestamp_ntz")
+    stamp = ntz_literal(loaded_at or now_ntz())
     store.write(workbooks.reject_invalid_sheet_rows(sheet_rows, aliases), "workbook_rejects",
                 "Sheets lacking a required column and sheet rows with a cell that cannot be typed.",
                 ("file_name", "sheet_name"))
@@ -103,7 +108,7 @@ def resume_workbook_load(spark: SparkSession, sheet_rows: DataFrame, aliases: Da
     pending = files.join(broadcast_if_small(done, 1_000_000), "file_name", "left_anti")
     pending_rows = sheet_rows.join(broadcast_if_small(pending, 1_000_000), "file_name", "left_semi")
     loaded = workbooks.load_workbooks(pending_rows, aliases)
-    stamp = F.lit(loaded_at or now_ntz()).cast("timestamp_ntz")
+    stamp = ntz_literal(loaded_at or now_ntz())
     (workbooks.as_raw_lines(loaded, stamp)
      .withColumn("workbook", workbook_key(F.col("source_file")))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

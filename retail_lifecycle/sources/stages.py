@@ -73,6 +73,10 @@ class StageStore:
                dt.datetime.now(dt.timezone.utc).isoformat())
         self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
 
+    def entries(self, table: str) -> DataFrame:
+        """Commit records of ``table``: version, path, description, run key, time."""
+        return self._log().where(F.col("table") == table)
+
     def latest(self, table: str, run_key: str | None = None) -> dict | None:
         """The newest committed version of ``table`` (for ``run_key`` if given)."""
         log = self._log().where(F.col("table") == table)
