@@ -421,3 +421,47 @@ def upsert_customer_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return upsert_customer_cohort(StageStore.for_session(spark), _raw(spark, data_dir),
                                   key=f"cohort-upsert-{_input_key(data_dir)}")
+
+
+# -- streaming ----------------------------------------------------------------------
+
+def _stream_home(spark: SparkSession, data_dir: str, what: str) -> tuple[StageStore, str, str]:
+    """Store, name and checkpoint folder of one streaming job over ``data_dir``.
+
+    Checkpoints and the tables they feed live together under the shared
+    checkpoint folder, keyed by the input folder, so a rerun resumes the same
+    stream and finds its results.
+    """
+    from retail_lifecycle.sources.stages import shared_folder
+
+    name = f"{what}_{_input_key(data_dir)}"
+    home = f"{shared_folder(spark)}/streams/{name}"
+    return StageStore(spark, f"{home}/tables", "retail_streams"), name, f"{home}/checkpoint"
+
+
+def stream_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.streaming.lines import stream_clean_lines
+
+    store, name, checkpoint = _stream_home(spark, data_dir, "stream_clean_lines")
+    return stream_clean_lines(spark, data_dir, f"{store.root}/sink", checkpoint)
+
+
+def stream_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.streaming.lines import stream_daily_revenue
+
+    store, name, checkpoint = _stream_home(spark, data_dir, "stream_daily_revenue")
+    return stream_daily_revenue(spark, data_dir, store, name, checkpoint)
+
+
+def stream_first_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.streaming.lines import stream_first_purchases
+
+    store, name, checkpoint = _stream_home(spark, data_dir, "stream_first_purchases")
+    return stream_first_purchases(spark, data_dir, store, name, checkpoint)
+
+
+def stream_customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.streaming.lines import stream_customer_metrics
+
+    store, name, checkpoint = _stream_home(spark, data_dir, "stream_customer_metrics")
+    return stream_customer_metrics(spark, data_dir, store, name, checkpoint)

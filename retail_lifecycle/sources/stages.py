@@ -32,6 +32,19 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
+
+    A session without one (a test, a notebook) falls back to
+    ``<warehouse>/_checkpoints``. Streaming checkpoints live here so that a
+    restarted application finds them again.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    return folder.rstrip("/")
+
+
 def _new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{now}-{uuid.uuid4().hex[:8]}"
