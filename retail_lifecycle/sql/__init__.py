@@ -14,6 +14,19 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Jobs whose result must equal another job's result, stated once.
+SAME_RESULT = {
+    "materialize_stage": "clean_lines",
+    "merge_new_lines": "clean_lines",
+    "stream_clean_lines": "clean_lines",
+    "read_stage": "cohort_retention",
+    "upsert_customer_cohort": "customer_cohort",
+    "stream_customer_metrics": "customer_metrics",
+    "refresh_all_stages": "segment_summary",
+}
+
+
 def reference_queries() -> dict[str, str]:
     """Map job name to its reference SQL text."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    own = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {**own, **{name: own[same] for name, same in SAME_RESULT.items()}}

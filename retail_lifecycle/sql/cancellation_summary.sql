@@ -1,0 +1,21 @@
+-- Monthly cancellations and their share of gross sales.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), s AS (
+  SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS sales_month,
+         CAST(count(*) FILTER (WHERE is_cancellation) AS BIGINT) AS cancellation_lines,
+         CAST(count(DISTINCT invoice) FILTER (WHERE is_cancellation) AS BIGINT) AS cancellation_invoices,
+         CAST(coalesce(-sum(line_revenue) FILTER (WHERE is_cancellation), 0) AS DECIMAL(20,2)) AS cancelled_value,
+         CAST(coalesce(sum(line_revenue) FILTER (WHERE NOT is_cancellation), 0) AS DECIMAL(20,2)) AS gross_sales
+  FROM lines WHERE invoice_date IS NOT NULL GROUP BY 1
+)
+SELECT *, CASE WHEN (CAST(gross_sales * 100 AS HUGEINT)) = 0 THEN NULL ELSE CAST(CAST(sign(CAST(cancelled_value * 100 AS HUGEINT) * 1000) * sign(CAST(gross_sales * 100 AS HUGEINT)) * ((2 * abs(CAST(cancelled_value * 100 AS HUGEINT) * 1000) + abs(CAST(gross_sales * 100 AS HUGEINT))) // (2 * abs(CAST(gross_sales * 100 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(12,1)) END AS cancelled_pct
+FROM s

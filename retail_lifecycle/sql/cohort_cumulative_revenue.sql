@@ -1,0 +1,37 @@
+-- Cumulative revenue per acquired customer by cohort and period.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), cells AS (
+  SELECT c.cohort_month,
+         CAST(12 * (year(l.invoice_date) - year(c.cohort_month)) + month(l.invoice_date) - month(c.cohort_month) AS INTEGER) AS period_number,
+         l.line_revenue
+  FROM lines l JOIN cohort c USING (customer_id)
+  WHERE c.cohort_month IS NOT NULL AND l.invoice_date IS NOT NULL
+), rev AS (
+  SELECT cohort_month, period_number, CAST(sum(line_revenue) AS DECIMAL(20,2)) AS net_revenue
+  FROM cells WHERE period_number >= 0 GROUP BY 1, 2
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM cohort WHERE cohort_month IS NOT NULL GROUP BY 1
+), last AS (
+  SELECT CAST(date_trunc('month', max(invoice_date)) AS DATE) AS l FROM lines
+), grid AS (
+  SELECT s.cohort_month, s.cohort_size, CAST(p AS INTEGER) AS period_number
+  FROM sizes s, last, range(0, 12 * (year(last.l) - year(s.cohort_month)) + month(last.l) - month(s.cohort_month) + 1) t(p)
+), cum AS (
+  SELECT g.cohort_month, g.period_number, g.cohort_size,
+         coalesce(sum(coalesce(r.net_revenue, 0)) OVER (PARTITION BY g.cohort_month ORDER BY g.period_number
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS cumulative_revenue
+  FROM grid g LEFT JOIN rev r USING (cohort_month, period_number)
+)
+SELECT cohort_month, period_number, CAST(cohort_size AS BIGINT) AS cohort_size,
+       CAST(cumulative_revenue AS DECIMAL(20,2)) AS cumulative_revenue,
+       CASE WHEN (CAST(cohort_size AS HUGEINT)) = 0 THEN NULL ELSE CAST(CAST(sign(CAST(cumulative_revenue * 100 AS HUGEINT)) * sign(CAST(cohort_size AS HUGEINT)) * ((2 * abs(CAST(cumulative_revenue * 100 AS HUGEINT)) + abs(CAST(cohort_size AS HUGEINT))) // (2 * abs(CAST(cohort_size AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) END AS revenue_per_customer
+FROM cum

@@ -1,0 +1,26 @@
+-- Net revenue per cohort and period relative to period 0.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), cells AS (
+  SELECT c.cohort_month,
+         CAST(12 * (year(l.invoice_date) - year(c.cohort_month)) + month(l.invoice_date) - month(c.cohort_month) AS INTEGER) AS period_number,
+         l.line_revenue
+  FROM lines l JOIN cohort c USING (customer_id)
+  WHERE c.cohort_month IS NOT NULL AND l.invoice_date IS NOT NULL
+), rev AS (
+  SELECT cohort_month, period_number, CAST(sum(line_revenue) AS DECIMAL(20,2)) AS net_revenue
+  FROM cells WHERE period_number >= 0 GROUP BY 1, 2
+), b AS (
+  SELECT *, max(net_revenue) FILTER (WHERE period_number = 0) OVER (PARTITION BY cohort_month) AS base FROM rev
+)
+SELECT cohort_month, period_number, net_revenue,
+       CASE WHEN base IS NULL OR net_revenue IS NULL THEN NULL ELSE CASE WHEN (CAST(base * 100 AS HUGEINT)) = 0 THEN NULL ELSE CAST(CAST(sign(CAST(net_revenue * 100 AS HUGEINT) * 1000) * sign(CAST(base * 100 AS HUGEINT)) * ((2 * abs(CAST(net_revenue * 100 AS HUGEINT) * 1000) + abs(CAST(base * 100 AS HUGEINT))) // (2 * abs(CAST(base * 100 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(12,1)) END END AS revenue_pct
+FROM b

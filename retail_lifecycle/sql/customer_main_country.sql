@@ -1,0 +1,19 @@
+-- The country each customer mostly buys from.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), t AS (
+  SELECT customer_id, country, count(*) AS n FROM purchases GROUP BY customer_id, country
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY country IS NULL, n DESC, country) AS rk,
+         count(country) OVER (PARTITION BY customer_id) AS countries
+  FROM t
+)
+SELECT customer_id, country, CAST(countries AS BIGINT) AS countries FROM r WHERE rk = 1

@@ -1,0 +1,23 @@
+-- Mean and longest gap between consecutive purchase invoices.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), inv AS (
+  SELECT customer_id, invoice, CAST(min(invoice_date) AS DATE) AS d FROM purchases
+  WHERE invoice_date IS NOT NULL GROUP BY customer_id, invoice
+), g AS (
+  SELECT customer_id, d, d - lag(d) OVER (PARTITION BY customer_id ORDER BY d, invoice) AS gap FROM inv
+), s AS (
+  SELECT customer_id, count(*) AS n, max(d) - min(d) AS span, coalesce(max(gap), 0) AS max_gap FROM g GROUP BY customer_id
+)
+SELECT customer_id, CAST(n AS BIGINT) AS purchase_invoices,
+       CASE WHEN (CAST(n - 1 AS HUGEINT)) = 0 THEN NULL ELSE CAST(CAST(sign(CAST(span AS HUGEINT) * 10) * sign(CAST(n - 1 AS HUGEINT)) * ((2 * abs(CAST(span AS HUGEINT) * 10) + abs(CAST(n - 1 AS HUGEINT))) // (2 * abs(CAST(n - 1 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(12,1)) END AS mean_gap_days,
+       CAST(max_gap AS INTEGER) AS max_gap_days
+FROM s WHERE n >= 2

@@ -1,0 +1,16 @@
+-- Order-level totals from clean lines.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+)
+SELECT invoice, customer_id, min(invoice_date) AS invoice_date, bool_or(is_cancellation) AS is_cancellation,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_revenue) AS DECIMAL(20,2)) AS invoice_value
+FROM lines WHERE invoice IS NOT NULL GROUP BY invoice, customer_id

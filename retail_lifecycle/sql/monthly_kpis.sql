@@ -1,0 +1,26 @@
+-- Monthly trading figures.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), m AS (
+  SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS sales_month,
+         CAST(sum(line_revenue) AS DECIMAL(20,2)) AS net_revenue,
+         CAST(count(DISTINCT invoice) FILTER (WHERE NOT is_cancellation) AS BIGINT) AS purchase_invoices,
+         CAST(count(DISTINCT customer_id) FILTER (WHERE NOT is_cancellation) AS BIGINT) AS active_customers,
+         CAST(count(DISTINCT invoice) FILTER (WHERE is_cancellation) AS BIGINT) AS cancellation_invoices,
+         CAST(sum(line_revenue) FILTER (WHERE NOT is_cancellation) * 100 AS HUGEINT) AS purchase_cents
+  FROM lines WHERE invoice_date IS NOT NULL GROUP BY 1
+), n AS (
+  SELECT cohort_month AS sales_month, count(*) AS new_customers FROM cohort WHERE cohort_month IS NOT NULL GROUP BY 1
+)
+SELECT m.sales_month, net_revenue, purchase_invoices, active_customers,
+       CAST(coalesce(new_customers, 0) AS BIGINT) AS new_customers, cancellation_invoices,
+       CASE WHEN (CAST(purchase_invoices AS HUGEINT)) = 0 THEN NULL ELSE CAST(CAST(sign(purchase_cents) * sign(CAST(purchase_invoices AS HUGEINT)) * ((2 * abs(purchase_cents) + abs(CAST(purchase_invoices AS HUGEINT))) // (2 * abs(CAST(purchase_invoices AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) END AS avg_order_value
+FROM m LEFT JOIN n USING (sales_month)

@@ -1,0 +1,22 @@
+-- Monthly purchase revenue, new versus returning customers.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), p AS (
+  SELECT CAST(date_trunc('month', p.invoice_date) AS DATE) AS sales_month, p.customer_id, p.line_revenue,
+         CAST(date_trunc('month', p.invoice_date) AS DATE) = c.cohort_month AS is_new
+  FROM purchases p JOIN cohort c USING (customer_id) WHERE p.invoice_date IS NOT NULL
+)
+SELECT sales_month,
+       CAST(coalesce(sum(line_revenue) FILTER (WHERE is_new), 0) AS DECIMAL(20,2)) AS new_revenue,
+       CAST(coalesce(sum(line_revenue) FILTER (WHERE NOT is_new), 0) AS DECIMAL(20,2)) AS returning_revenue,
+       CAST(count(DISTINCT customer_id) FILTER (WHERE is_new) AS BIGINT) AS new_customers,
+       CAST(count(DISTINCT customer_id) FILTER (WHERE NOT is_new) AS BIGINT) AS returning_customers
+FROM p GROUP BY sales_month

@@ -1,0 +1,20 @@
+-- Monthly price range and average per product.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), s AS (
+  SELECT stock_code, CAST(date_trunc('month', invoice_date) AS DATE) AS sales_month,
+         min(price) AS min_price, max(price) AS max_price, CAST(sum(quantity) AS BIGINT) AS units,
+         CAST(sum(line_revenue) * 10000 AS HUGEINT) AS rev
+  FROM purchases WHERE invoice_date IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2
+)
+SELECT stock_code, sales_month, min_price, max_price, units,
+       CASE WHEN (CAST(units AS HUGEINT)) = 0 THEN NULL ELSE CAST(CAST(sign(rev) * sign(CAST(units AS HUGEINT)) * ((2 * abs(rev) + abs(CAST(units AS HUGEINT))) // (2 * abs(CAST(units AS HUGEINT)))) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(16,4)) END AS avg_price
+FROM s

@@ -1,0 +1,21 @@
+-- Units sold and returned and return rate per product.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), s AS (
+  SELECT stock_code,
+         CAST(coalesce(sum(quantity) FILTER (WHERE NOT is_cancellation), 0) AS BIGINT) AS units_sold,
+         CAST(coalesce(-sum(quantity) FILTER (WHERE is_cancellation), 0) AS BIGINT) AS units_returned,
+         CAST(sum(line_revenue) AS DECIMAL(20,2)) AS net_revenue
+  FROM lines GROUP BY stock_code
+)
+SELECT stock_code, units_sold, units_returned, net_revenue,
+       CASE WHEN (CAST(units_sold AS HUGEINT)) = 0 THEN NULL ELSE CAST(CAST(sign(CAST(units_returned AS HUGEINT) * 10000) * sign(CAST(units_sold AS HUGEINT)) * ((2 * abs(CAST(units_returned AS HUGEINT) * 10000) + abs(CAST(units_sold AS HUGEINT))) // (2 * abs(CAST(units_sold AS HUGEINT)))) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(12,4)) END AS return_rate
+FROM s

@@ -1,0 +1,25 @@
+-- Share of each cohort ordering again within 90 days.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), inv AS (
+  SELECT customer_id, invoice, min(invoice_date) AS t FROM purchases WHERE invoice_date IS NOT NULL GROUP BY customer_id, invoice
+), f AS (
+  SELECT customer_id, min(t) AS t0 FROM inv GROUP BY customer_id
+), rep AS (
+  SELECT f.customer_id, bool_or(i.t > f.t0 AND i.t <= f.t0 + INTERVAL 90 DAY) AS repeats
+  FROM f JOIN inv i USING (customer_id) GROUP BY f.customer_id
+), s AS (
+  SELECT c.cohort_month, count(*) AS customers, count(*) FILTER (WHERE repeats) AS repeat_customers
+  FROM cohort c JOIN rep USING (customer_id) WHERE c.cohort_month IS NOT NULL GROUP BY c.cohort_month
+)
+SELECT cohort_month, CAST(customers AS BIGINT) AS customers, CAST(repeat_customers AS BIGINT) AS repeat_customers,
+       CASE WHEN (customers) = 0 THEN NULL ELSE CAST(CAST(sign(CAST(repeat_customers AS HUGEINT)) * ((2 * abs(1000 * CAST(repeat_customers AS HUGEINT)) + abs(CAST(customers AS HUGEINT))) // (2 * abs(CAST(customers AS HUGEINT)))) * sign(CAST(customers AS HUGEINT)) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(12,1)) END AS repeat_pct
+FROM s

@@ -1,0 +1,27 @@
+-- Days from first to second purchase invoice per cohort.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), purchases AS (
+  SELECT * FROM lines WHERE NOT is_cancellation
+), cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM purchases GROUP BY customer_id
+), inv AS (
+  SELECT customer_id, invoice, min(invoice_date) AS t FROM purchases WHERE invoice_date IS NOT NULL GROUP BY customer_id, invoice
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY t, invoice) AS rk FROM inv
+), two AS (
+  SELECT customer_id, CAST(max(t) FILTER (WHERE rk = 2) AS DATE) - CAST(max(t) FILTER (WHERE rk = 1) AS DATE) AS days
+  FROM r WHERE rk <= 2 GROUP BY customer_id HAVING count(*) = 2
+), c AS (
+  SELECT cohort_month, days, row_number() OVER (PARTITION BY cohort_month ORDER BY days) AS pos,
+         count(*) OVER (PARTITION BY cohort_month) AS n
+  FROM two JOIN cohort USING (customer_id) WHERE cohort_month IS NOT NULL
+)
+SELECT cohort_month, CAST(max(n) AS BIGINT) AS second_buyers,
+       CAST(max(days) FILTER (WHERE pos = (n + 1) // 2) AS INTEGER) AS median_days,
+       CAST(count(*) FILTER (WHERE days <= 30) AS BIGINT) AS within_30_days
+FROM c GROUP BY cohort_month

@@ -1,0 +1,11 @@
+-- Daily lines, net revenue and purchase invoices over all clean lines.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+)
+SELECT CAST(invoice_date AS DATE) AS invoice_day, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(line_revenue) AS DECIMAL(20,2)) AS net_revenue,
+       CAST(count(DISTINCT invoice) FILTER (WHERE NOT is_cancellation) AS BIGINT) AS purchase_invoices
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY 1

@@ -1,0 +1,15 @@
+-- First dated purchase per customer.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), p AS (
+  SELECT * FROM lines WHERE NOT is_cancellation AND invoice_date IS NOT NULL
+), f AS (
+  SELECT customer_id, min(invoice_date) AS first_purchase_at FROM p GROUP BY customer_id
+)
+SELECT f.customer_id, f.first_purchase_at, min(p.invoice) AS first_invoice,
+       CAST(date_trunc('month', f.first_purchase_at) AS DATE) AS cohort_month
+FROM f JOIN p ON p.customer_id = f.customer_id AND p.invoice_date = f.first_purchase_at
+GROUP BY f.customer_id, f.first_purchase_at
