@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.operators.cleaning import clean_lines
-from retail_lifecycle.operators.ranking import equal_count_buckets
+from retail_lifecycle.operators.ranking import cut_lineage, equal_count_buckets
 
 # The nine segment names, by recency score band (rows) and blended
 # frequency/monetary score band (columns: fm 1, fm 2-3, fm 4-5).
@@ -79,13 +79,33 @@ def rfm_scores(metrics: DataFrame, buckets: int = QUINTILES) -> DataFrame:
 
     Recency orders descending with NULL first (long ago or unknown scores 1),
     frequency ascending, monetary ascending with NULL last.
+
+    The three orders are ranked in one pass: each customer appears once per
+    measure with a common sort key (NULL placement flag, value as a decimal,
+    customer id), the measure being the ranking group, so one range shuffle
+    and one frozen numbering serve all three scores. A final aggregation by
+    customer puts the three scores back on one row.
     """
-    cid = F.col("customer_id").asc()
-    scored = equal_count_buckets(metrics, [F.col("recency_days").desc_nulls_first(), cid], buckets, "r_score")
-    scored = equal_count_buckets(scored, [F.col("frequency").asc_nulls_first(), cid], buckets, "f_score")
-    scored = equal_count_buckets(scored, [F.col("monetary").asc_nulls_last(), cid], buckets, "m_score")
-    return scored.select("customer_id", "recency_days", "frequency", "monetary",
-                         "r_score", "f_score", "m_score")
+    base = cut_lineage(metrics.select("customer_id", "recency_days", "frequency", "monetary"))
+    carried = [F.col(c) for c in ("customer_id", "recency_days", "frequency", "monetary")]
+
+    def measure(kind: str, nulls_after: Column, value: Column) -> DataFrame:
+        return base.select(*carried, F.lit(kind).alias("_measure"),
+                           nulls_after.alias("_nulls_after"), value.cast("decimal(38,2)").alias("_value"))
+
+    long = (measure("r", F.col("recency_days").isNotNull(), -F.col("recency_days"))   # descending, NULL first
+            .unionByName(measure("f", F.lit(False), F.col("frequency")))               # ascending
+            .unionByName(measure("m", F.col("monetary").isNull(), F.col("monetary"))))  # ascending, NULL last
+    order = [F.col("_nulls_after").asc(), F.col("_value").asc_nulls_first(), F.col("customer_id").asc()]
+    ranked = equal_count_buckets(long, order, buckets, "_score", ["_measure"])
+
+    def score(kind: str) -> Column:
+        return F.max(F.when(F.col("_measure") == kind, F.col("_score"))).cast("int")
+
+    return (ranked.groupBy("customer_id")
+            .agg(F.first("recency_days").alias("recency_days"), F.first("frequency").alias("frequency"),
+                 F.first("monetary").alias("monetary"),
+                 score("r").alias("r_score"), score("f").alias("f_score"), score("m").alias("m_score")))
 
 
 def segment_of(r_score: Column, fm_score: Column) -> Column:

@@ -465,3 +465,24 @@ def stream_customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame
 
     store, name, checkpoint = _stream_home(spark, data_dir, "stream_customer_metrics")
     return stream_customer_metrics(spark, data_dir, store, name, checkpoint)
+
+
+# -- sketch-based estimates ---------------------------------------------------------
+
+def approx_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.operators.approx import approx_rfm_scores
+
+    return approx_rfm_scores(rfm.customer_metrics(_lines(spark, data_dir)))
+
+
+def approx_monthly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.operators.approx import approx_monthly_customers
+
+    return approx_monthly_customers(_lines(spark, data_dir))
+
+
+def approx_order_value_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.operators.approx import approx_order_value_percentiles
+
+    d = _Derived(spark, data_dir)
+    return approx_order_value_percentiles(sales.invoice_totals(d.lines), d.rfm)
