@@ -486,3 +486,25 @@ def approx_order_value_percentiles_job(spark: SparkSession, data_dir: str) -> Da
 
     d = _Derived(spark, data_dir)
     return approx_order_value_percentiles(sales.invoice_totals(d.lines), d.rfm)
+
+
+def stream_hourly_country_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.streaming.arrivals import stream_hourly_country_revenue
+
+    store, name, checkpoint = _stream_home(spark, data_dir, "stream_hourly_country_revenue")
+    return stream_hourly_country_revenue(spark, data_dir, store.root.rsplit("/", 1)[0])
+
+
+def stream_shopping_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retail_lifecycle.streaming.arrivals import stream_shopping_sessions
+
+    store, name, checkpoint = _stream_home(spark, data_dir, "stream_shopping_sessions")
+    return stream_shopping_sessions(spark, data_dir, store.root.rsplit("/", 1)[0])
+
+
+def shopping_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopping sessions over all clean purchase lines, computed in one batch."""
+    from retail_lifecycle.operators.sessions import sessionize
+
+    points = cohorts.purchases(_lines(spark, data_dir)).where(F.col("invoice_date").isNotNull())
+    return sessionize(points.select("customer_id", "invoice_date", "invoice", "line_revenue"))

@@ -1,0 +1,21 @@
+-- Shopping sessions: a new session when the gap to the previous purchase exceeds 30 minutes.
+WITH lines AS (
+  SELECT *, invoice LIKE 'C%' AS is_cancellation, CAST(quantity * price AS DECIMAL(20,2)) AS line_revenue
+  FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+        FROM invoice_lines) d
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+), p AS (
+  SELECT customer_id, invoice_date, invoice, line_revenue FROM lines
+  WHERE NOT is_cancellation AND invoice_date IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN lag(invoice_date) OVER w IS NULL OR invoice_date > lag(invoice_date) OVER w + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS new_session
+  FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_date)
+), s AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY customer_id ORDER BY invoice_date, new_session DESC
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM g
+)
+SELECT customer_id, min(invoice_date) AS session_start, max(invoice_date) AS session_end,
+       CAST(count(DISTINCT invoice) AS BIGINT) AS invoices, CAST(sum(line_revenue) AS DECIMAL(20,2)) AS revenue
+FROM s GROUP BY customer_id, sid

@@ -1,0 +1,21 @@
+-- Hourly revenue per country of clean rows that arrive before their load's watermark.
+WITH arrivals AS (
+  SELECT loaded_at, max(invoice_date) AS latest FROM invoice_lines GROUP BY loaded_at
+), marks AS (
+  SELECT loaded_at, max(latest) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 3 DAY AS watermark
+  FROM arrivals
+), firsts AS (
+  SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+         min(loaded_at) AS arrival
+  FROM invoice_lines
+  WHERE customer_id IS NOT NULL AND price > 0 AND regexp_matches(stock_code, '^[0-9]')
+  GROUP BY ALL
+), on_time AS (
+  SELECT f.* FROM firsts f JOIN marks m ON f.arrival = m.loaded_at
+  WHERE f.invoice_date IS NOT NULL AND (m.watermark IS NULL OR f.invoice_date >= m.watermark)
+)
+SELECT date_trunc('hour', invoice_date) AS window_start,
+       date_trunc('hour', invoice_date) + INTERVAL 1 HOUR AS window_end,
+       country, CAST(count(*) AS BIGINT) AS lines, CAST(sum(CAST(quantity * price AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS net_revenue
+FROM on_time GROUP BY ALL
