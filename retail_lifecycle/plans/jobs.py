@@ -508,3 +508,10 @@ def shopping_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     points = cohorts.purchases(_lines(spark, data_dir)).where(F.col("invoice_date").isNotNull())
     return sessionize(points.select("customer_id", "invoice_date", "invoice", "line_revenue"))
+
+
+def probabilistic_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BG/NBD and Gamma-Gamma forecast of every purchasing customer's next 52 weeks."""
+    from retail_lifecycle.operators.probabilistic import probabilistic_clv
+
+    return probabilistic_clv(_lines(spark, data_dir))
