@@ -101,6 +101,28 @@ def headline_retention(retention: DataFrame, periods: Sequence[int] = (1, 3, 6))
                              "decimal(12,1)").alias("avg_retention_pct")))
 
 
+def retention_matrix(retention: DataFrame, periods: Sequence[int] | None = None) -> DataFrame:
+    """Long-to-wide: one row per cohort, one column per period, NULL where no row exists.
+
+    With ``periods`` None every observed non-NULL period becomes a column
+    (Spark finds them with one small distinct query).
+    """
+    dated = retention.where(F.col("period_number").isNotNull())
+    grouped = dated.groupBy("cohort_month")
+    wide = (grouped.pivot("period_number", list(periods)) if periods is not None
+            else grouped.pivot("period_number"))
+    return wide.agg(F.first("retention_pct"))
+
+
+def cohort_labels(retention: DataFrame) -> DataFrame:
+    """One label per cohort, shaped like '2020-01 (n=4)'."""
+    return (retention.groupBy("cohort_month")
+            .agg(F.max("cohort_size").alias("cohort_size"))
+            .select("cohort_month", "cohort_size",
+                    F.format_string("%s (n=%d)", F.date_format("cohort_month", "yyyy-MM"),
+                                    F.col("cohort_size")).alias("cohort_label")))
+
+
 def retention_heatmap(retention: DataFrame, max_period: int = 12) -> DataFrame:
     """One row per cohort: its label and retention for periods 0..max_period.
 
@@ -108,16 +130,8 @@ def retention_heatmap(retention: DataFrame, max_period: int = 12) -> DataFrame:
     Cells without a row (no buyers, or a cohort too young) stay NULL.
     """
     periods = list(range(max_period + 1))
-    wide = (retention.where(F.col("period_number").between(0, max_period))
-            .groupBy("cohort_month")
-            .pivot("period_number", periods)
-            .agg(F.first("retention_pct")))
-    labels = (retention.groupBy("cohort_month")
-              .agg(F.max("cohort_size").alias("cohort_size"))
-              .select("cohort_month",
-                      F.format_string("%s (n=%d)", F.date_format("cohort_month", "yyyy-MM"),
-                                      F.col("cohort_size")).alias("cohort_label")))
-    return (labels.join(wide, "cohort_month", "left")
+    wide = retention_matrix(retention.where(F.col("period_number").between(0, max_period)), periods)
+    return (cohort_labels(retention).join(wide, "cohort_month", "left")
             .select("cohort_month", "cohort_label",
                     *[F.col(str(p)).cast("decimal(12,1)").alias(f"p{p}") for p in periods]))
 
