@@ -1,0 +1,2 @@
+-- Workbook rows read back: exactly the sheet rows they were written from.
+SELECT file_name, sheet_name, row_no, cells FROM sheet_rows
