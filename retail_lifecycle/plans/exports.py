@@ -17,10 +17,11 @@ def segment_lists(rfm: DataFrame, clv: DataFrame) -> DataFrame:
 def export_segment_lists(spark: SparkSession, rfm: DataFrame, clv: DataFrame, target: str) -> DataFrame:
     """Write one folder per segment under ``target``, replacing any earlier export whole.
 
-    The rows are partitioned by segment, so each segment's customers land in
-    ``target/rfm_segment=<segment>/`` and no customer is in two folders.
+    The rows are partitioned by segment on write, so each segment's customers
+    land in ``target/rfm_segment=<segment>/`` and no customer is in two
+    folders. Every task writes its own share of each segment, so a segment
+    holding a third of all customers is still written in parallel.
     """
     (segment_lists(rfm, clv)
-     .repartition("rfm_segment")
      .write.mode("overwrite").partitionBy("rfm_segment").parquet(target))
     return spark.read.parquet(target).select(*EXPORT_COLUMNS)

@@ -355,10 +355,18 @@ def _sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "header_aliases")
 
 
+# Version of the layout of resumable state (checkpoints, progress records,
+# incremental tables); part of every resumable target's name, so state written
+# under an older layout is never resumed by newer code.
+STATE_LAYOUT = "v1"
+
+
 def _input_key(data_dir: str) -> str:
+    """Name of the resumable state belonging to one input folder."""
     import hashlib
 
-    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{STATE_LAYOUT}-{digest}"
 
 
 def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
