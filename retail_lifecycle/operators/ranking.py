@@ -5,7 +5,7 @@ hundreds of millions of customers that task is the job. Here the rows are
 range-partitioned and sorted by Spark's own ``orderBy``, each row takes its
 position inside its sorted partition, the (small) per-partition row counts are
 prefix-summed, and the global position gives the bucket by the ``NTILE``
-formula. The sorted, numbered rows are written to the session's reliable
+formula. The sorted, numbered rows are written to the session's shared
 checkpoint folder first, so the counts and the positions that use them come
 from the same frozen assignment even if a task is retried.
 
@@ -16,37 +16,29 @@ of groups, so it is broadcast.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_ID = "_bucket_row_id"
 _PART = "_bucket_part"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's reliable checkpoint folder, setting it only if unset.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; that is used
-    as is. Only a session without one (a test or a notebook) gets a folder
-    under its warehouse directory.
+    The folder is the cluster's ``spark.checkpoint.dir`` (see
+    :func:`retail_lifecycle.sources.stages.shared_folder`), so the frozen rows
+    survive the loss of any executor. One write job, and later readers get
+    columnar, pruned scans of exactly the rows written.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
-
+    from retail_lifecycle.sources.stages import shared_folder
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Eagerly write ``df`` to the reliable checkpoint folder and read it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_folder(df.sparkSession)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def exact_rank(df: DataFrame, order: Sequence[Column], out: str,

@@ -71,13 +71,15 @@ class StageRun:
     def __init__(self, store: StageStore, raw: DataFrame, run_key: str | None = None):
         self.store = store
         self.raw = raw
+        # A run without a key is new: nothing of it can have been committed yet.
+        self.resumable = run_key is not None
         self.run_key = run_key or f"run-{uuid.uuid4().hex}"
         self.tables: dict[str, DataFrame] = {}
 
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read ``name`` if this run already committed it, else build and store it."""
         if name not in self.tables:
-            if self.store.is_done(name, self.run_key):
+            if self.resumable and self.store.is_done(name, self.run_key):
                 self.tables[name] = self.store.read(name, run_key=self.run_key)
             else:
                 self.tables[name] = self.store.write(build(), name, DESCRIPTIONS[name],

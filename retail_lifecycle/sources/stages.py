@@ -61,6 +61,8 @@ class StageStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        # Commits made through this object, so reading them back needs no log scan.
+        self._written: dict[tuple[str, str | None], dict] = {}
 
     @classmethod
     def for_session(cls, spark: SparkSession, database: str = "retail") -> "StageStore":
@@ -92,6 +94,9 @@ class StageStore:
 
     def latest(self, table: str, run_key: str | None = None) -> dict | None:
         """The newest committed version of ``table`` (for ``run_key`` if given)."""
+        mine = self._written.get((table, run_key))
+        if mine is not None:
+            return mine
         log = self._log().where(F.col("table") == table)
         if run_key is not None:
             log = log.where(F.col("run_key") == run_key)
@@ -129,6 +134,10 @@ class StageStore:
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.parquet(path)
         self._record(table, version, path, description, run_key)
+        entry = {"table": table, "version": version, "path": path, "description": description,
+                 "run_key": run_key}
+        self._written[(table, run_key)] = entry
+        self._written[(table, None)] = entry
         self._register(table, path, description)
         return self.spark.read.parquet(path)
 
