@@ -62,7 +62,11 @@ class UpsertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         run_key = f"{self.table}@{batch_id:012d}"
         if self.store.is_done(self.table, run_key):
-            return  # a replayed batch that was already committed
+            # A batch replayed after a stop between our commit and the query's:
+            # the table already has it, but the stateful operators must still
+            # process the batch so their state is committed for it.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         current = self.store.latest(self.table)
         if current is None:
             merged = batch

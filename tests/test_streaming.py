@@ -96,3 +96,22 @@ def test_stream_shopping_sessions(spark, scratch_dir, ordered_lines, data_root):
     def run(folder, max_files):
         return arrivals.stream_shopping_sessions(spark, folder, f"{scratch_dir}/home", max_files)
     _check(_run_in_two_goes(spark, scratch_dir, ordered_lines, run), data_root, "stream_shopping_sessions")
+
+
+def test_replayed_batch_after_stop_between_commits(spark, scratch_dir, ordered_lines, data_root):
+    """A stop after the table commit but before the stream's own commit replays the batch."""
+    store = StageStore(spark, f"{scratch_dir}/tables", "stream_tests")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _land(landing, ordered_lines, 0, PARTS)
+    checkpoint = f"{scratch_dir}/ck"
+    first = lines.stream_customer_metrics(spark, landing, store, "metrics", checkpoint)
+    want = sorted(first.collect())
+    # Forget the streams' last commits, as if the job stopped right after writing its tables.
+    for query in ("totals", "invoices"):
+        commits = os.path.join(checkpoint, query, "commits")
+        for name in os.listdir(commits):
+            os.remove(os.path.join(commits, name))
+    again = lines.stream_customer_metrics(spark, landing, StageStore(spark, f"{scratch_dir}/tables", "stream_tests"),
+                                          "metrics", checkpoint)
+    assert sorted(again.collect()) == want
