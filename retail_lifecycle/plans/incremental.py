@@ -20,10 +20,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lifecycle.functions.codes import SOURCE_COLUMNS
+from retail_lifecycle.functions.calendar import month_start
+from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_cancellation, is_purchase
 from retail_lifecycle.functions.joins import broadcast_if_small
-from retail_lifecycle.operators.cleaning import clean_lines
-from retail_lifecycle.operators.cohorts import customer_cohort
+from retail_lifecycle.operators.cleaning import clean_lines, valid_line
 from retail_lifecycle.sources.stages import StageStore
 
 # Largest batch (distinct clean rows) probed against the stored table by broadcast.
@@ -60,27 +60,41 @@ def merge_new_lines(spark: SparkSession, stored_path: str, batch_raw: DataFrame)
     return spark.read.parquet(stored_path)
 
 
-def _ntz(value: dt.datetime):
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+def load_month_cohorts(raw: DataFrame) -> DataFrame:
+    """Per (load month, customer): the cohort month that load batch alone gives.
+
+    A customer appears in a batch when the batch has a purchase line of it
+    (clean, not a cancellation); its cohort month there is the month of its
+    earliest dated purchase line in the batch, NULL when none is dated. One
+    aggregation over all loads, instead of one scan per batch.
+    """
+    lines = clean_lines_with_load_month(raw)
+    return (lines.where(is_purchase(F.col("is_cancellation")))
+            .groupBy("load_month", "customer_id")
+            .agg(F.min(month_start(F.col("invoice_date"))).alias("new_month")))
 
 
-def _month_bounds(month: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(month.year, month.month, 1)
-    end = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1)
-    return start, end
+def clean_lines_with_load_month(raw: DataFrame) -> DataFrame:
+    """Clean lines of each load month (de-duplicated within the month), tagged with it."""
+    tagged = raw.withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month"))
+    return (tagged.where(valid_line()).select("load_month", *SOURCE_COLUMNS).distinct()
+            .withColumn("is_cancellation", is_cancellation(F.col("invoice"))))
 
 
 def upsert_customer_cohort(store: StageStore, raw: DataFrame, table: str = "customer_cohort_current",
                            key: str = "cohort-upsert") -> DataFrame:
     """Apply every load month not yet applied under ``key``, in order; return the table.
 
-    The list of load months is bounded by the calendar and comes to the
-    driver; each month's rows are selected by a range on ``loaded_at`` that
-    reaches the Parquet scan.
+    Each month's contribution comes from one pass over the raw lines, frozen
+    in the shared checkpoint folder partitioned by load month, so applying a
+    batch reads only its own partition. Every applied batch is a committed
+    version of the table recorded with its month; a restart resumes after the
+    last one. The list of load months is bounded by the calendar and comes to
+    the driver.
     """
     spark = raw.sparkSession
-    batches = [r[0] for r in raw.select(F.trunc(F.to_date("loaded_at"), "month").alias("m"))
-               .distinct().orderBy("m").collect()]
+    contributions = cut_lineage_partitioned(load_month_cohorts(raw), "load_month")
+    batches = [r[0] for r in contributions.select("load_month").distinct().orderBy("load_month").collect()]
     applied = (store.entries(table).where(F.col("run_key").startswith(f"{key}@"))
                .agg(F.max("run_key")).collect()[0][0])
     last_applied = dt.date.fromisoformat(applied.split("@", 1)[1]) if applied else None
@@ -88,9 +102,7 @@ def upsert_customer_cohort(store: StageStore, raw: DataFrame, table: str = "cust
     for month in batches:
         if last_applied is not None and month <= last_applied:
             continue
-        start, end = _month_bounds(month)
-        batch_raw = raw.where((F.col("loaded_at") >= _ntz(start)) & (F.col("loaded_at") < _ntz(end)))
-        fresh = customer_cohort(clean_lines(batch_raw)).withColumnRenamed("cohort_month", "new_month")
+        fresh = contributions.where(F.col("load_month") == F.lit(month)).select("customer_id", "new_month")
         if current is None:
             merged = fresh.select("customer_id", F.col("new_month").alias("cohort_month"))
         else:
@@ -102,3 +114,14 @@ def upsert_customer_cohort(store: StageStore, raw: DataFrame, table: str = "cust
     if current is None:
         return spark.createDataFrame([], "customer_id int, cohort_month date")
     return current
+
+
+def cut_lineage_partitioned(df: DataFrame, column: str) -> DataFrame:
+    """Write ``df`` partitioned by ``column`` into the shared checkpoint folder; read it back."""
+    import uuid
+
+    from retail_lifecycle.sources.stages import shared_folder
+
+    path = f"{shared_folder(df.sparkSession)}/lineage/{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -84,9 +84,10 @@ class StageStore:
             raise
 
     def _record(self, table: str, version: str, path: str, description: str, run_key: str | None) -> None:
-        row = (table, version, path, description, run_key,
-               dt.datetime.now(dt.timezone.utc).isoformat())
-        self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
+        values = (table, version, path, description, run_key, dt.datetime.now(dt.timezone.utc).isoformat())
+        row = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                           for v, f in zip(values, _LOG_SCHEMA.fields)])
+        row.write.mode("append").json(self._log_path)
 
     def entries(self, table: str) -> DataFrame:
         """Commit records of ``table``: version, path, description, run key, time."""
