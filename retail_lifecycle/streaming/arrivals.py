@@ -41,11 +41,15 @@ class BatchTables:
     def path(self, table: str) -> str:
         return f"{self.home}/{table}"
 
-    def put(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch_id}")
-
-    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    def put(self, df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(table)}/batch={batch_id}")
+
+    def read(self, table: str, schema: T.StructType, before: int | None = None,
+             partition_columns: tuple[T.StructField, ...] = ()) -> DataFrame:
+        full = T.StructType(schema.fields + list(partition_columns) + [T.StructField("batch", T.LongType())])
         try:
             df = self.spark.read.schema(full).parquet(self.path(table))
         except Exception as err:  # no batch written yet
@@ -57,6 +61,24 @@ class BatchTables:
 
 _LINE_SCHEMA = T.StructType([f for f in INVOICE_LINES_SCHEMA.fields if f.name in SOURCE_COLUMNS])
 
+# Rows seen so far are stored by invoice month, so probing them with a batch
+# reads only the months the batch touches (dynamic partition pruning).
+_SEEN_MONTH = T.StructField("invoice_month", T.DateType())
+_NO_MONTH = "1900-01-01"
+
+
+def _invoice_month():
+    return F.coalesce(F.trunc(F.to_date("invoice_date"), "month"), F.lit(_NO_MONTH).cast("date"))
+
+
+def read_seen(tables: "BatchTables", before: int) -> DataFrame:
+    return tables.read("seen", _LINE_SCHEMA, before=before, partition_columns=(_SEEN_MONTH,))
+
+
+def put_seen(tables: "BatchTables", rows: DataFrame, batch_id: int) -> None:
+    tables.put(rows.select(*SOURCE_COLUMNS).withColumn("invoice_month", _invoice_month()), "seen", batch_id,
+               ("invoice_month",))
+
 
 def _same(left: str, right: str):
     cond = None
@@ -75,8 +97,12 @@ def first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """
     fresh = (batch.where(valid_line())
              .groupBy(*SOURCE_COLUMNS).agg(F.min("loaded_at").alias("arrival")))
-    probe = broadcast_if_small(fresh.select(*SOURCE_COLUMNS), BROADCAST_BATCH_ROWS)
-    already = seen.select(*SOURCE_COLUMNS).alias("s").join(probe.alias("b"), _same("s", "b"), "left_semi")
+    probe = broadcast_if_small(fresh.select(*SOURCE_COLUMNS).withColumn("invoice_month", _invoice_month()),
+                               BROADCAST_BATCH_ROWS)
+    same_month = F.col("s.invoice_month") == F.col("b.invoice_month")
+    already = (seen.select(*SOURCE_COLUMNS, "invoice_month").alias("s")
+               .join(probe.alias("b"), same_month & _same("s", "b"), "left_semi")
+               .select(*SOURCE_COLUMNS))
     return fresh.alias("x").join(already.alias("a"), _same("x", "a"), "left_anti").select(*fresh.columns)
 
 
@@ -110,7 +136,7 @@ class HourlyCountryRevenue:
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
         marks = every.select("loaded_at", (F.max("latest").over(earlier)
                                            - F.expr(f"INTERVAL {self.days} DAYS")).alias("watermark"))
-        fresh = first_arrivals(batch, t.read("seen", _LINE_SCHEMA, before=batch_id))
+        fresh = first_arrivals(batch, read_seen(t, batch_id))
         judged = (fresh.join(broadcast_if_small(marks, 1_000_000), fresh["arrival"] == marks["loaded_at"], "left")
                   .withColumn("_late", F.col("invoice_date").isNull()
                               | F.coalesce(F.col("invoice_date") < F.col("watermark"), F.lit(False))))
@@ -119,7 +145,7 @@ class HourlyCountryRevenue:
                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").alias("net_revenue")))
         t.put(on_time.select([F.col(f.name).cast(f.dataType) for f in _DELTAS.fields]), "deltas", batch_id)
         t.put(judged.agg(F.count_if("_late").alias("late_rows")), "late", batch_id)
-        t.put(fresh.select(*SOURCE_COLUMNS), "seen", batch_id)
+        put_seen(t, fresh, batch_id)
         t.put(arrivals, "arrivals", batch_id)
 
     def result(self) -> DataFrame:
@@ -162,11 +188,11 @@ class ShoppingSessions:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         t = self.tables
-        fresh = first_arrivals(batch, t.read("seen", _LINE_SCHEMA, before=batch_id))
+        fresh = first_arrivals(batch, read_seen(t, batch_id))
         points = (flag_lines(fresh.select(*SOURCE_COLUMNS))
                   .where(is_purchase(F.col("is_cancellation")) & F.col("invoice_date").isNotNull())
                   .select(*[f.name for f in _POINTS.fields]))
-        t.put(fresh.select(*SOURCE_COLUMNS), "seen", batch_id)
+        put_seen(t, fresh, batch_id)
         t.put(points, "points", batch_id)
         touched = broadcast_if_small(t.read("points", _POINTS).where(F.col("batch") == batch_id)
                                      .select("customer_id").distinct(), 1_000_000)
