@@ -366,7 +366,7 @@ def _input_key(data_dir: str) -> str:
     import hashlib
 
     digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{STATE_LAYOUT}-{digest}"
+    return f"{STATE_LAYOUT}_{digest}"
 
 
 def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,11 +109,11 @@ class StageStore:
 
     # -- catalog ----------------------------------------------------------------
     def qualified(self, table: str) -> str:
-        return f"{self.database}.{table}"
+        return f"`{self.database}`.`{table}`"
 
     def _register(self, table: str, path: str, description: str) -> None:
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         name = self.qualified(table)
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")

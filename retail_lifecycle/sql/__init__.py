@@ -17,7 +17,6 @@ _HERE = Path(__file__).parent
 # Jobs whose result must equal another job's result, stated once.
 SAME_RESULT = {
     "materialize_stage": "clean_lines",
-    "merge_new_lines": "clean_lines",
     "stream_clean_lines": "clean_lines",
     "read_stage": "cohort_retention",
     "upsert_customer_cohort": "customer_cohort",

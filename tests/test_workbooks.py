@@ -27,6 +27,8 @@ def aliases(spark):
 
 @pytest.fixture()
 def books(spark):
+    # Workbook sheets made up for the test: header variants, a serial date, an
+    # over-long invoice, a fractional customer id and an impossible date.
     standard = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
     shuffled = [" Customer ID", "Invoice ", "InvoiceDate", "StockCode", "Description", "Quantity", "Unit Price",
                 "Country", "Unnamed: 8"]

@@ -69,6 +69,7 @@ def _trim(cells):
 
 
 def test_small_workbook(spark, scratch_dir):
+    # A workbook made up for the test.
     folder = os.path.join(scratch_dir, "books")
     os.makedirs(folder)
     write_xlsx(os.path.join(folder, "till.xlsx"), {
