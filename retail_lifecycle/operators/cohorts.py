@@ -101,17 +101,19 @@ def headline_retention(retention: DataFrame, periods: Sequence[int] = (1, 3, 6))
                              "decimal(12,1)").alias("avg_retention_pct")))
 
 
-def retention_matrix(retention: DataFrame, periods: Sequence[int] | None = None) -> DataFrame:
+def retention_matrix(retention: DataFrame, periods: Sequence[int] | None = None,
+                     value: str = "retention_pct") -> DataFrame:
     """Long-to-wide: one row per cohort, one column per period, NULL where no row exists.
 
     With ``periods`` None every observed non-NULL period becomes a column
-    (Spark finds them with one small distinct query).
+    (Spark finds them with one small distinct query). ``value`` picks the
+    cell: the percentage or the active customer count.
     """
     dated = retention.where(F.col("period_number").isNotNull())
     grouped = dated.groupBy("cohort_month")
     wide = (grouped.pivot("period_number", list(periods)) if periods is not None
             else grouped.pivot("period_number"))
-    return wide.agg(F.first("retention_pct"))
+    return wide.agg(F.first(value))
 
 
 def cohort_labels(retention: DataFrame) -> DataFrame:
@@ -136,6 +138,20 @@ def retention_heatmap(retention: DataFrame, max_period: int = 12) -> DataFrame:
                     *[F.col(str(p)).cast("decimal(12,1)").alias(f"p{p}") for p in periods]))
 
 
+def retention_heatmap_counts(retention: DataFrame, max_period: int = 12) -> DataFrame:
+    """The heatmap with active customer counts in the cells instead of percentages.
+
+    Small cohorts read at their true size: 1 of 2 customers and 500 of 1000
+    are both 50% but carry very different weight.
+    """
+    periods = list(range(max_period + 1))
+    wide = retention_matrix(retention.where(F.col("period_number").between(0, max_period)), periods,
+                            "active_customers")
+    return (cohort_labels(retention).join(wide, "cohort_month", "left")
+            .select("cohort_month", "cohort_label",
+                    *[F.col(str(p)).cast("long").alias(f"p{p}") for p in periods]))
+
+
 def repeat_within_days(lines: DataFrame, cohorts: DataFrame, days: int = 90) -> DataFrame:
     """Share of each cohort whose next purchase invoice comes within ``days`` of the first.
 

@@ -83,8 +83,12 @@ def _month_end_metrics(raw: DataFrame) -> DataFrame:
                     F.when(F.col("_revenue_n") > 0, F.col("_revenue")).cast("decimal(20,2)").alias("monetary")))
 
 
-def monthly_segment_trend(raw: DataFrame) -> DataFrame:
-    """Segment sizes and value re-scored at every month end across the history."""
+def customer_segment_history(raw: DataFrame) -> DataFrame:
+    """Every customer's metrics, scores and segment at every month end of the history.
+
+    Each month is scored on its own over the customers present then, exactly
+    as the point-in-time segmentation would score it.
+    """
     metrics = _month_end_metrics(raw)
     by_month = ["snapshot_month"]
     cid = F.col("customer_id").asc()
@@ -92,12 +96,16 @@ def monthly_segment_trend(raw: DataFrame) -> DataFrame:
                                  by_month)
     scored = equal_count_buckets(scored, [F.col("frequency").asc_nulls_first(), cid], QUINTILES, "f_score", by_month)
     scored = equal_count_buckets(scored, [F.col("monetary").asc_nulls_last(), cid], QUINTILES, "m_score", by_month)
-    segmented = _segment(scored)
+    fm = F.floor((F.col("f_score") + F.col("m_score") + 1) / 2).cast("int")
+    return (scored.withColumn("fm_score", fm)
+            .withColumn("rfm_segment", segment_of(F.col("r_score"), F.col("fm_score")))
+            .select("snapshot_month", "customer_id", "recency_days", "frequency", "monetary",
+                    "r_score", "f_score", "m_score", "fm_score", "rfm_segment"))
+
+
+def monthly_segment_trend(raw: DataFrame) -> DataFrame:
+    """Segment sizes and value re-scored at every month end across the history."""
+    segmented = customer_segment_history(raw)
     return (segmented.groupBy("snapshot_month", "rfm_segment")
             .agg(F.count(F.lit(1)).cast("long").alias("customers"),
                  F.sum("monetary").cast("decimal(20,2)").alias("monetary_total")))
-
-
-def _segment(scored: DataFrame) -> DataFrame:
-    fm = F.floor((F.col("f_score") + F.col("m_score") + 1) / 2)
-    return scored.withColumn("rfm_segment", segment_of(F.col("r_score"), fm))

@@ -531,3 +531,14 @@ def probabilistic_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from retail_lifecycle.operators.probabilistic import probabilistic_clv
 
     return probabilistic_clv(_lines(spark, data_dir))
+
+
+def customer_segment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's RFM segment at every month end, scored month by month."""
+    from retail_lifecycle.operators.trends import customer_segment_history
+
+    return customer_segment_history(_raw(spark, data_dir))
+
+
+def retention_heatmap_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_heatmap_counts(_Derived(spark, data_dir).retention)
