@@ -44,5 +44,5 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     a, b = as_bag(spark_rows), as_bag(duck_rows)
     only_spark = list((a - b).elements())[:limit]
     only_duck = list((b - a).elements())[:limit]
-    return f"{sum(a.values())} spark rows vs {sum(b.values())} reference rows; " \
-           f"only in spark: {only_spark}; only in reference: {only_duck}"
+    return f"{sum(a.values())} spark rows vs {sum(b.values())} expected rows; " \
+           f"only in spark: {only_spark}; only expected: {only_duck}"
