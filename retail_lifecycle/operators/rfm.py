@@ -65,7 +65,8 @@ def customer_metrics(lines: DataFrame) -> DataFrame:
     dropped. Recency is NULL when no purchase is dated.
     """
     activity = _customer_activity(lines)
-    snapshot = activity.agg(F.date_add(F.to_date(F.max("last_line_at")), 1)).scalar()
+    # A global max: one scan of one column with a map-side partial max, run once as a scalar subquery.
+    snapshot = snapshot_date(lines).scalar()
     return (activity
             .where(F.col("frequency") > 0)
             .select("customer_id",
