@@ -84,10 +84,12 @@ def _stage_run(spark: SparkSession, data_dir: str) -> StageRun:
 # -- stage 2: cleaning --------------------------------------------------------------
 
 def dedupe_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with exact repeats collapsed (all eight source columns, NULLs equal)."""
     return cleaning.dedupe_lines(_raw(spark, data_dir))
 
 
 def filter_valid_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines, repeats kept, that name a customer, have a positive price and a product code."""
     return cleaning.filter_valid_lines(_raw(spark, data_dir))
 
 
@@ -108,14 +110,17 @@ def quarantine_invalid_lines_job(spark: SparkSession, data_dir: str) -> DataFram
 # -- stage 3: RFM -------------------------------------------------------------------
 
 def snapshot_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recency reference date: the day after the latest clean line."""
     return rfm.snapshot_date(_lines(spark, data_dir))
 
 
 def customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency in days, purchase invoices and net revenue per purchasing customer."""
     return rfm.customer_metrics(_lines(spark, data_dir))
 
 
 def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer metrics with their three equal-count 1-5 scores."""
     return rfm.rfm_scores(rfm.customer_metrics(_lines(spark, data_dir)))
 
 
@@ -125,28 +130,34 @@ def customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_as_of_job(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Segmentation using only lines dated before ``cutoff``, as it stood then."""
     return rfm.rfm_as_of(_raw(spark, data_dir), cutoff)
 
 
 # -- stage 4: cohorts ---------------------------------------------------------------
 
 def customer_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month of each customer's first purchase."""
     return cohorts.customer_cohort(_lines(spark, data_dir))
 
 
 def monthly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct months in which each customer bought."""
     return cohorts.monthly_activity(_lines(spark, data_dir))
 
 
 def cohort_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's active months as months since its cohort month."""
     return cohorts.cohort_activity(_lines(spark, data_dir))
 
 
 def cohort_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers acquired per cohort month."""
     return cohorts.cohort_sizes(cohorts.cohort_activity(_lines(spark, data_dir)))
 
 
 def period_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per cohort and months-since-acquisition cell."""
     return cohorts.period_counts(cohorts.cohort_activity(_lines(spark, data_dir)))
 
 
@@ -156,35 +167,42 @@ def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain mean of the cohorts' retention at months 1, 3 and 6."""
     return cohorts.headline_retention(_Derived(spark, data_dir).retention)
 
 
 def retention_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatmap rows: cohort label and retention for months 0-12."""
     return cohorts.retention_heatmap(_Derived(spark, data_dir).retention)
 
 
 def repeat_within_90_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cohort ordering again within ninety days of its first order."""
     d = _Derived(spark, data_dir)
     return cohorts.repeat_within_days(d.lines, d.cohorts, 90)
 
 
 def second_purchase_timing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort: customers with a second order, median days to it, and how many within 30 days."""
     d = _Derived(spark, data_dir)
     return cohorts.second_purchase_timing(d.lines, d.cohorts)
 
 
 def cohort_revenue_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per cohort and period, as a share of the cohort's first month."""
     d = _Derived(spark, data_dir)
     return customers.cohort_revenue_retention(d.lines, d.cohorts)
 
 
 def cohort_cumulative_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative net revenue per acquired customer by cohort and period."""
     d = _Derived(spark, data_dir)
     revenue = customers.cohort_revenue_retention(d.lines, d.cohorts)
     return customers.cohort_cumulative_revenue(revenue, cohorts.cohort_sizes(d.activity), d.lines)
 
 
 def retention_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention counted within each customer's main country."""
     d = _Derived(spark, data_dir)
     return customers.retention_by_country(d.activity, d.main_country)
 
@@ -192,14 +210,17 @@ def retention_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- stage 5: lifetime value --------------------------------------------------------
 
 def overall_retention_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size-weighted retention for months 1-12 across cohorts."""
     return _Derived(spark, data_dir).curve
 
 
 def expected_active_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected active months in the next year: the curve's percentages summed / 100."""
     return clv.expected_active_months(_Derived(spark, data_dir).curve)
 
 
 def customer_tenure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months from first to last purchase, inclusive."""
     d = _Derived(spark, data_dir)
     return clv.customer_tenure(d.lines, d.cohorts)
 
@@ -222,31 +243,37 @@ def refresh_all_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_priority_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bubble-chart rows per segment: position, size, colour index and label."""
     d = _Derived(spark, data_dir)
     return segments.segment_priority_matrix(segments.segment_summary(d.clv, d.rfm))
 
 
 def country_segment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment sizes and value by the customer's main country."""
     d = _Derived(spark, data_dir)
     return segments.country_segment_summary(d.rfm, d.main_country)
 
 
 def segment_clv_by_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average lifetime value by cohort and segment."""
     d = _Derived(spark, data_dir)
     return segments.segment_clv_by_cohort(d.clv, d.cohorts)
 
 
 def win_back_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most valuable At Risk customers."""
     d = _Derived(spark, data_dir)
     return segments.win_back_targets(d.rfm, d.clv)
 
 
 def top_products_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten products by net revenue within each segment."""
     d = _Derived(spark, data_dir)
     return segments.top_products_by_segment(d.lines, d.rfm)
 
 
 def segment_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net revenue, buyers and orders per current segment."""
     d = _Derived(spark, data_dir)
     return segments.segment_monthly_revenue(d.lines, d.rfm)
 
@@ -261,73 +288,89 @@ def segment_holdout_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per scored customer: segment, cohort, value, country, purchase dates."""
     d = _Derived(spark, data_dir)
     return customers.customer_profile(d.rfm, d.cohorts, d.clv, d.main_country, d.lines)
 
 
 def customer_main_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country each customer mostly buys from."""
     return _Derived(spark, data_dir).main_country
 
 
 # -- raw-line quality ---------------------------------------------------------------
 
 def load_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the raw lines: rows, missing customers, cancellation lines."""
     return quality.load_profile(_raw(spark, data_dir))
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every known defect in the raw lines."""
     return quality.data_quality_report(_raw(spark, data_dir))
 
 
 def duplicate_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines occurring more than once, with copies, files and loads."""
     return quality.duplicate_line_report(_raw(spark, data_dir))
 
 
 def load_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: rows, distinct rows, loads, missing customers, date range."""
     return quality.load_file_audit(_raw(spark, data_dir))
 
 
 def late_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines loaded more than three days after their invoice date."""
     return quality.late_line_report(_raw(spark, data_dir))
 
 
 def description_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes with several descriptions and the most used one."""
     return quality.description_variants(_raw(spark, data_dir))
 
 
 def non_product_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postage, fees and other non-product codes: lines, net value, customers."""
     return quality.non_product_codes(_raw(spark, data_dir))
 
 
 # -- trading reports ----------------------------------------------------------------
 
 def invoice_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-level totals per (invoice, customer)."""
     return sales.invoice_totals(_lines(spark, data_dir))
 
 
 def monthly_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net revenue, orders, active and new customers, order value, cancellations."""
     d = _Derived(spark, data_dir)
     return sales.monthly_kpis(d.lines, d.cohorts)
 
 
 def new_vs_returning_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly purchase revenue split between first-month and returning customers."""
     d = _Derived(spark, data_dir)
     return sales.new_vs_returning_revenue(d.lines, d.cohorts)
 
 
 def price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price range, units and average price per product."""
     return sales.price_history(_lines(spark, data_dir))
 
 
 def product_return_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and returned and the return rate per product."""
     return sales.product_return_rates(_lines(spark, data_dir))
 
 
 def cancellation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cancellations and their share of gross sales."""
     return sales.cancellation_summary(_lines(spark, data_dir))
 
 
 def inter_purchase_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and longest gap between consecutive orders per repeat customer."""
     return customers.inter_purchase_gaps(_lines(spark, data_dir))
 
 
@@ -335,6 +378,7 @@ def inter_purchase_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean lines as a stage table sorted by customer and date; read it back."""
+
     from retail_lifecycle.plans.pipeline import DESCRIPTIONS
 
     return materialize_stage(StageStore.for_session(spark), _lines(spark, data_dir), "clean_lines",
@@ -370,10 +414,12 @@ def _input_key(data_dir: str) -> str:
 
 
 def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook sheet: where each of the eight columns is, and what is missing or extra."""
     return workbooks.normalize_headers(*_sheets(spark, data_dir))
 
 
 def union_sheets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows of every usable sheet as eight text columns."""
     return workbooks.union_sheets(*_sheets(spark, data_dir))
 
 
@@ -387,6 +433,7 @@ def reject_invalid_sheet_rows_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def load_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks into the session's raw lines table; returns the loaded rows."""
+
     from retail_lifecycle.plans.loading import ensure_raw_table, load_workbook_batch
 
     store = StageStore.for_session(spark)
@@ -411,12 +458,16 @@ def resume_workbook_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- segments over time, exports and incremental upkeep ------------------------------
 
 def segment_migration_job(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Customers moving between segments from ``cutoff`` to now."""
+
     from retail_lifecycle.operators.trends import segment_migration
 
     return segment_migration(_raw(spark, data_dir), cutoff)
 
 
 def monthly_segment_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment sizes and value re-scored at every month end."""
+
     from retail_lifecycle.operators.trends import monthly_segment_trend
 
     return monthly_segment_trend(_raw(spark, data_dir))
@@ -424,6 +475,7 @@ def monthly_segment_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_segment_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one customer list per segment under the store's ``exports`` folder."""
+
     from retail_lifecycle.plans.exports import export_segment_lists
 
     d = _Derived(spark, data_dir)
@@ -433,6 +485,7 @@ def export_segment_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_customer_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored cohort table up to date with every load month of ``data_dir``."""
+
     from retail_lifecycle.plans.incremental import upsert_customer_cohort
 
     return upsert_customer_cohort(StageStore.for_session(spark), _raw(spark, data_dir),
@@ -456,6 +509,8 @@ def _stream_home(spark: SparkSession, data_dir: str, what: str) -> tuple[StageSt
 
 
 def stream_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines kept current from the load stream, each distinct line once."""
+
     from retail_lifecycle.streaming.lines import stream_clean_lines
 
     store, name, checkpoint = _stream_home(spark, data_dir, "stream_clean_lines")
@@ -463,6 +518,8 @@ def stream_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lines, net revenue and orders kept current from the load stream."""
+
     from retail_lifecycle.streaming.lines import stream_daily_revenue
 
     store, name, checkpoint = _stream_home(spark, data_dir, "stream_daily_revenue")
@@ -470,6 +527,8 @@ def stream_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first purchase, corrected when earlier lines arrive late."""
+
     from retail_lifecycle.streaming.lines import stream_first_purchases
 
     store, name, checkpoint = _stream_home(spark, data_dir, "stream_first_purchases")
@@ -477,6 +536,8 @@ def stream_first_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary inputs kept current from the load stream."""
+
     from retail_lifecycle.streaming.lines import stream_customer_metrics
 
     store, name, checkpoint = _stream_home(spark, data_dir, "stream_customer_metrics")
@@ -486,18 +547,24 @@ def stream_customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame
 # -- sketch-based estimates ---------------------------------------------------------
 
 def approx_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile scores from sketched cut values, for very large customer bases."""
+
     from retail_lifecycle.operators.approx import approx_rfm_scores
 
     return approx_rfm_scores(rfm.customer_metrics(_lines(spark, data_dir)))
 
 
 def approx_monthly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+
     from retail_lifecycle.operators.approx import approx_monthly_customers
 
     return approx_monthly_customers(_lines(spark, data_dir))
 
 
 def approx_order_value_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and estimated median and 90th percentile order value per segment."""
+
     from retail_lifecycle.operators.approx import approx_order_value_percentiles
 
     d = _Derived(spark, data_dir)
@@ -505,6 +572,8 @@ def approx_order_value_percentiles_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def stream_hourly_country_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue per country from the load stream, behind a load watermark."""
+
     from retail_lifecycle.streaming.arrivals import stream_hourly_country_revenue
 
     store, name, checkpoint = _stream_home(spark, data_dir, "stream_hourly_country_revenue")
@@ -512,6 +581,8 @@ def stream_hourly_country_revenue_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def stream_shopping_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopping sessions kept current from the load stream; late purchases merge them."""
+
     from retail_lifecycle.streaming.arrivals import stream_shopping_sessions
 
     store, name, checkpoint = _stream_home(spark, data_dir, "stream_shopping_sessions")
@@ -520,6 +591,7 @@ def stream_shopping_sessions_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def shopping_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping sessions over all clean purchase lines, computed in one batch."""
+
     from retail_lifecycle.operators.sessions import sessionize
 
     points = cohorts.purchases(_lines(spark, data_dir)).where(F.col("invoice_date").isNotNull())
@@ -528,6 +600,7 @@ def shopping_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probabilistic_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """BG/NBD and Gamma-Gamma forecast of every purchasing customer's next 52 weeks."""
+
     from retail_lifecycle.operators.probabilistic import probabilistic_clv
 
     return probabilistic_clv(_lines(spark, data_dir))
@@ -535,10 +608,12 @@ def probabilistic_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's RFM segment at every month end, scored month by month."""
+
     from retail_lifecycle.operators.trends import customer_segment_history
 
     return customer_segment_history(_raw(spark, data_dir))
 
 
 def retention_heatmap_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatmap rows with active customer counts for months 0-12."""
     return cohorts.retention_heatmap_counts(_Derived(spark, data_dir).retention)
