@@ -56,14 +56,20 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_line_report(raw: DataFrame) -> DataFrame:
-    """Raw lines that occur more than once, with copies, files and loads."""
-    return (raw.groupBy(*SOURCE_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("source_file").alias("files"),
-                 F.count_distinct("source_file", "loaded_at").alias("loads"))
-            .where(F.col("copies") > 1)
-            .select(*SOURCE_COLUMNS, F.col("copies").cast("long"), F.col("files").cast("long"),
-                    F.col("loads").cast("long")))
+    """Raw lines that occur more than once, with copies, files and loads.
+
+    Counted in three combinable steps (per load, per file, per line) rather
+    than with two distinct counts, which would expand every raw row once per
+    distinct measure before the shuffle.
+    """
+    per_load = (raw.groupBy(*SOURCE_COLUMNS, "source_file", "loaded_at")
+                .agg(F.count(F.lit(1)).alias("n")))
+    per_file = (per_load.groupBy(*SOURCE_COLUMNS, "source_file")
+                .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("loads")))
+    return (per_file.groupBy(*SOURCE_COLUMNS)
+            .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("files"),
+                 F.sum("loads").cast("long").alias("loads"))
+            .where(F.col("copies") > 1))
 
 
 def load_file_audit(raw: DataFrame) -> DataFrame:
