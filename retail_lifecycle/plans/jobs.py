@@ -402,7 +402,7 @@ def _sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # Version of the layout of resumable state (checkpoints, progress records,
 # incremental tables); part of every resumable target's name, so state written
 # under an older layout is never resumed by newer code.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def _input_key(data_dir: str) -> str:
