@@ -5,9 +5,9 @@ files up in arrival order and the checkpoint remembers which were read, so a
 restarted query continues where it stopped. Row-level de-duplication against
 everything seen before uses Structured Streaming's own de-duplication state
 (kept in the checkpoint); running aggregates use update mode, and their
-changed rows are upserted into versioned tables of the stage store by
-``foreachBatch``. Every write is keyed by the micro-batch id, so a batch that
-is replayed after a failure replaces rather than adds.
+changed rows are kept per micro-batch by ``foreachBatch``, the current table
+being the newest row of each key. Every write is keyed by the micro-batch id,
+so a batch that is replayed after a failure replaces rather than adds.
 
 The de-duplication state holds one key per distinct line ever seen; on a
 cluster use the RocksDB state store provider so it lives on local disk with
@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from retail_lifecycle.functions.calendar import month_start
@@ -51,35 +52,61 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 class UpsertSink:
-    """``foreachBatch`` target merging update-mode rows into a stored table by key."""
+    """``foreachBatch`` target keeping the latest row per key of an update-mode stream.
+
+    Each micro-batch writes only the rows it changed, into its own folder
+    (``updates/batch=<id>``, replaced if the batch is replayed), so the cost of
+    a batch follows the rows it touches, not the size of the table. The current
+    table is the newest row per key; every ``compact_every`` batches it is
+    written as a snapshot, and readers combine the latest snapshot with the
+    updates after it.
+    """
 
-    def __init__(self, store: StageStore, table: str, keys: Sequence[str], description: str):
-        self.store = store
-        self.table = table
+    def __init__(self, store: StageStore, table: str, keys: Sequence[str], description: str,
+                 compact_every: int = 50):
+        self.spark = store.spark
+        self.path = f"{store.root}/{table}"
         self.keys = list(keys)
         self.description = description
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_key = f"{self.table}@{batch_id:012d}"
-        if self.store.is_done(self.table, run_key):
-            # A batch replayed after a stop between our commit and the query's:
-            # the table already has it, but the stateful operators must still
-            # process the batch so their state is committed for it.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        current = self.store.latest(self.table)
-        if current is None:
-            merged = batch
+        batch.write.mode("overwrite").parquet(f"{self.path}/updates/batch={batch_id}")
+        if batch_id and batch_id % self.compact_every == 0:
+            latest = self._latest(batch.schema, upto=batch_id)
+            latest.write.mode("overwrite").parquet(f"{self.path}/snapshots/batch={batch_id}")
+
+    def _read(self, part: str, schema) -> DataFrame:
+        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+        try:
+            return self.spark.read.schema(full).parquet(f"{self.path}/{part}")
+        except Exception as err:  # nothing written yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], full)
+            raise
+
+    def _latest(self, schema, upto: int | None = None) -> DataFrame:
+        snapshots = self._read("snapshots", schema)
+        updates = self._read("updates", schema)
+        if upto is not None:
+            # A snapshot taken at batch ``upto`` starts from earlier snapshots
+            # only, so recomputing it after a replay gives the same table.
+            snapshots = snapshots.where(F.col("batch") < upto)
+            updates = updates.where(F.col("batch") <= upto)
+        base_id = snapshots.agg(F.max("batch")).first()[0]
+        if base_id is not None:
+            rows = snapshots.where(F.col("batch") == base_id).unionByName(updates.where(F.col("batch") > base_id))
         else:
-            stored = self.store.spark.read.parquet(current["path"])
-            merged = stored.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        self.store.write(merged, self.table, self.description, self.keys, run_key)
+            rows = updates
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        newest = F.max_by(F.struct(*values), F.col("batch"))
+        return (rows.groupBy(*self.keys).agg(newest.alias("_row"))
+                .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]))
 
     def result(self, schema: str) -> DataFrame:
-        entry = self.store.latest(self.table)
-        if entry is None:
-            return self.store.spark.createDataFrame([], schema)
-        return self.store.spark.read.parquet(entry["path"])
+        """The current table: the newest row of every key."""
+        struct = self.spark.createDataFrame([], schema).schema
+        return self._latest(struct).select(*struct.fieldNames())
 
 
 def stream_clean_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str,

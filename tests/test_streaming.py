@@ -115,3 +115,19 @@ def test_replayed_batch_after_stop_between_commits(spark, scratch_dir, ordered_l
     again = lines.stream_customer_metrics(spark, landing, StageStore(spark, f"{scratch_dir}/tables", "stream_tests"),
                                           "metrics", checkpoint)
     assert sorted(again.collect()) == want
+
+
+def test_upsert_sink_keeps_newest_row_per_key_across_snapshots(spark, scratch_dir):
+    sink = lines.UpsertSink(StageStore(spark, f"{scratch_dir}/tables", "stream_tests"), "t", ["k"], "test",
+                            compact_every=2)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id % 3, 6, 2)]
+        for k, v in rows:
+            expected[k] = v
+        sink(spark.createDataFrame(rows, "k int, v int"), batch_id)
+    got = {r.k: r.v for r in sink.result("k int, v int").collect()}
+    assert got == expected
+    # A replayed batch (same rows again) leaves the table as it was.
+    sink(spark.createDataFrame([(k, 60 + k) for k in range(0, 6, 2)], "k int, v int"), 6)
+    assert {r.k: r.v for r in sink.result("k int, v int").collect()} == expected
