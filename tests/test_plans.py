@@ -50,3 +50,21 @@ def test_segment_holdout_counts(spark, data_root):
         assert row.h == (row.n * 10 + 50) // 100
     again = segments.segment_holdout_groups(scored.repartition(3))
     assert sorted(groups.collect()) == sorted(again.collect())
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, data_root):
+    from retail_lifecycle.operators import cohorts
+
+    lines = cleaning.clean_lines(read_invoice_lines(spark, str(data_root / "sf0.001")))
+    scored = rfm.customer_rfm(rfm.rfm_scores(rfm.customer_metrics(lines)))
+    for df in (segments.top_products_by_segment(lines, scored),
+               cohorts.second_purchase_timing(lines, cohorts.customer_cohort(lines))):
+        plan = _plan(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_customer_metrics_spread_large_accounts_over_invoices(spark, data_root):
+    lines = cleaning.clean_lines(read_invoice_lines(spark, str(data_root / "sf0.001")))
+    plan = _plan(rfm.customer_metrics(lines))
+    # The first shuffle is keyed by (customer, invoice), the second by customer alone.
+    assert "hashpartitioning(customer_id" in plan and ", invoice" in plan
