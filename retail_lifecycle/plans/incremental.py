@@ -39,12 +39,34 @@ def _same_line(left: str, right: str):
     return cond
 
 
+# Stored clean lines are partitioned by invoice month (undated lines under a
+# fixed placeholder month), so a merge reads only the months its batch touches.
+MONTH_COLUMN = "invoice_month"
+UNDATED_MONTH = "1900-01-01"
+
+
+def invoice_month() -> F.Column:
+    return F.coalesce(month_start(F.col("invoice_date")), F.lit(UNDATED_MONTH).cast("date"))
+
+
+def write_clean_store(lines: DataFrame, path: str) -> None:
+    """Start a stored clean-lines table at ``path``, partitioned by invoice month."""
+    lines.withColumn(MONTH_COLUMN, invoice_month()).write.partitionBy(MONTH_COLUMN).parquet(path)
+
+
 def new_clean_rows(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """Cleaned, distinct batch rows whose eight columns are not in ``stored``."""
-    batch = clean_lines(batch_raw)
-    probe = broadcast_if_small(batch.select(*SOURCE_COLUMNS), BROADCAST_BATCH_ROWS)
-    already = (stored.select(*SOURCE_COLUMNS).alias("s")
-               .join(probe.alias("b"), _same_line("s", "b"), "left_semi"))
+    """Cleaned, distinct batch rows whose eight columns are not in ``stored``.
+
+    The rows already stored are found by probing the stored table with the
+    batch's (size-checked, broadcast) rows on invoice month and the eight
+    columns, so the stored table is never shuffled and, partitioned by month,
+    only the batch's months are read (dynamic partition pruning).
+    """
+    batch = clean_lines(batch_raw).withColumn(MONTH_COLUMN, invoice_month())
+    probe = broadcast_if_small(batch.select(MONTH_COLUMN, *SOURCE_COLUMNS), BROADCAST_BATCH_ROWS)
+    same_month = F.col(f"s.{MONTH_COLUMN}") == F.col(f"b.{MONTH_COLUMN}")
+    already = (stored.select(MONTH_COLUMN, *SOURCE_COLUMNS).alias("s")
+               .join(probe.alias("b"), same_month & _same_line("s", "b"), "left_semi"))
     return (batch.alias("x").join(already.alias("a"), _same_line("x", "a"), "left_anti")
             .select(*batch.columns))
 
@@ -52,12 +74,15 @@ def new_clean_rows(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
 def merge_new_lines(spark: SparkSession, stored_path: str, batch_raw: DataFrame) -> DataFrame:
     """Append the new clean rows of ``batch_raw`` to the clean lines stored at ``stored_path``.
 
-    Stored rows are never rewritten. Rerunning the same merge inserts nothing,
-    and a merge stopped before its commit left no rows behind.
+    The store is a Parquet table partitioned by invoice month (see
+    :func:`write_clean_store`). Stored rows are never rewritten: new rows are
+    appended as new files. Rerunning the same merge inserts nothing, and a
+    merge stopped before its commit left no rows behind.
     """
     stored = spark.read.parquet(stored_path)
-    new_clean_rows(stored, batch_raw).write.mode("append").parquet(stored_path)
-    return spark.read.parquet(stored_path)
+    (new_clean_rows(stored, batch_raw)
+     .write.mode("append").partitionBy(MONTH_COLUMN).parquet(stored_path))
+    return spark.read.parquet(stored_path).drop(MONTH_COLUMN)
 
 
 def load_month_cohorts(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from retail_lifecycle.operators.cleaning import clean_lines
 from retail_lifecycle.operators.cohorts import customer_cohort
-from retail_lifecycle.plans.incremental import merge_new_lines, upsert_customer_cohort
+from retail_lifecycle.plans.incremental import merge_new_lines, upsert_customer_cohort, write_clean_store
 from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.sources.tables import read_invoice_lines
 from tests.compare import as_bag
@@ -16,9 +16,11 @@ def test_merge_new_lines_equals_full_cleaning(spark, data_root, scratch_dir):
     raw = read_invoice_lines(spark, str(data_root / "odd"))
     cutoff = F.lit("2023-07-01 00:00:00").cast("timestamp_ntz")
     stored = f"{scratch_dir}/clean"
-    clean_lines(raw.where(F.col("loaded_at") < cutoff)).write.parquet(stored)
+    write_clean_store(clean_lines(raw.where(F.col("loaded_at") < cutoff)), stored)
     batch = raw.where(F.col("loaded_at") >= cutoff)
-    merged = merge_new_lines(spark, stored, batch).collect()
+    merged_df = merge_new_lines(spark, stored, batch)
+    assert merged_df.columns == clean_lines(raw).columns
+    merged = merged_df.collect()
     assert as_bag(merged) == as_bag(clean_lines(raw).collect())
     again = merge_new_lines(spark, stored, batch).collect()
     assert as_bag(again) == as_bag(merged)
