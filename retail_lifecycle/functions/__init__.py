@@ -1,0 +1 @@
+"""Column helpers: exact ratios, calendar months, row rules, join sizing."""

@@ -1,0 +1 @@
+"""Readers and writers: typed tables, workbooks, and the versioned stage store."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over invoice-line files as they land."""
