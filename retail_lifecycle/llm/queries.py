@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from retail_lifecycle.llm.chat import format_chats, learned_text, read_chats
 from retail_lifecycle.llm.decontamination import find_matches, matched_words
+from retail_lifecycle.llm.licenses import find_licenses
+from retail_lifecycle.llm.near_duplicates import MinHash, find_groups
+from retail_lifecycle.llm.neighbours import nearest
 from retail_lifecycle.llm.packing import pack, token_pieces
+from retail_lifecycle.llm.quality import fit_quality, held_out, score_quality
+from retail_lifecycle.llm.repeats import remove_repeats
 from retail_lifecycle.llm.tokens import tokenizer_path
 from retail_lifecycle.llm.warc import read_records, write_archives
 from retail_lifecycle.llm.wavelet import read_token_files, write_token_files
 
+#: Documents with a lower quality score are rejected.
+KEPT_FROM = 0.3
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -55,3 +63,34 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' token ids written to wavelet files in id order and read back."""
     files = write_token_files(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=0)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: texts that share four fifths of their four-word shingles."""
+    groups = find_groups(table(spark, folder, "documents"), MinHash(threshold=0.8, shingle=4))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of passages of twenty words that start earlier in the corpus."""
+    cleaned, (n_words, n_removed) = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), window=20)
+    kept = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return cleaned.select("doc_id", n_words, n_removed, F.sha2(F.trim(kept).cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), top=20)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored, score = score_quality(docs, fit_quality(docs, table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score, (F.col(score) >= KEPT_FROM).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    return find_licenses(table(spark, folder, "documents"))
