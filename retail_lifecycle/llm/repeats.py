@@ -29,9 +29,9 @@ from retail_lifecycle.llm.words import SPACES, Words, runs_of, words
 from retail_lifecycle.operators.ranking import cut_lineage
 
 #: Text in a block, in bytes; a longer document has one to itself.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Windows in a range of fingerprints, about.
-RANGE_WINDOWS = 3_000_000
+RANGE_WINDOWS = 1_500_000
 
 
 def _write_blocks(docs: DataFrame, text: str) -> DataFrame:
