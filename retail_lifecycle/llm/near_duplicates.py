@@ -8,12 +8,13 @@ so few bits, and the full sets confirm it.
 Large groups never expand into pairs. Equal sets are one node. Of each band bucket the
 least member is the hub; every node is first held against its most similar hub. The
 components of these links leave few buckets that hold several components, and only there
-nodes outside the bucket's main component are held against the rest.
+nodes outside the bucket's main component are held against the rest, in blocks that give
+back links alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,10 @@ from retail_lifecycle.llm.words import SPACES, mix, shingles, words
 from retail_lifecycle.operators.ranking import cut_lineage
 
 
+#: Nodes of a component that one task holds others against.
+BLOCK_NODES = 500
+
+
 @dataclass(frozen=True)
 class MinHash:
     """``bands`` of ``rows`` minima; of each minimum ``bits`` low bits are kept.
@@ -138,6 +143,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(hold, "a long, b long")
 
 
+def _links_between(how: MinHash) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each node on the left, one link to each other component on the right that has any."""
+    per, chance, share = how.size // 64, 2.0**-how.bits, round(how.threshold * 1_000_000)
+
+    def planes(table: pa.Table) -> np.ndarray:
+        return table.column("signature").combine_chunks().flatten().to_numpy().reshape(table.num_rows, how.bits, per)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        out: dict[str, list[int]] = {"a": [], "b": []}
+        if left.num_rows and right.num_rows:
+            signatures, components_of, nodes = planes(right), right.column("component").to_numpy(), right.column("node").to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in right.column("shingles")]
+            for node, component, signature, own in zip(left.column("node").to_pylist(), left.column("component").to_pylist(), planes(left), left.column("shingles"), strict=True):
+                own, linked = np.frombuffer(own.as_buffer(), np.uint64), {component}
+                differ = np.bitwise_count(np.bitwise_or.reduce(signatures ^ signature, axis=1)).sum(1, dtype=np.int64)
+                similar = (1 - differ / how.size - chance) / (1 - chance)
+                for k in np.argsort(-similar, kind="stable")[: np.count_nonzero(similar >= how.least_estimate)].tolist():
+                    if components_of[k] in linked or min(len(own), len(sets[k])) < how.threshold * max(len(own), len(sets[k])) - 1e-6:
+                        continue
+                    at = np.minimum(np.searchsorted(own, sets[k]), len(own) - 1)
+                    same = int(np.count_nonzero(own[at] == sets[k]))
+                    if 1_000_000 * same >= share * (len(own) + len(sets[k]) - same):
+                        linked.add(components_of[k])
+                        out["a"].append(node)
+                        out["b"].append(int(nodes[k]))
+        return pa.table(out, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    return run
+
+
 def find_groups(docs: DataFrame, how: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document: doc_id, n_shingles, component_id (the least id that links reach).
 
@@ -166,11 +201,13 @@ def find_groups(docs: DataFrame, how: MinHash = MinHash(), doc_id: str = "doc_id
     known = shared.select("band", "node", "signature").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = known.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
-    open_nodes = cut_lineage(known.join(mixed, "band"))
-    outside = open_nodes.where("component <> main").select("band", F.col("node").alias("a"), F.col("signature").alias("one"), F.col("component").alias("of_a"))
-    others = open_nodes.select("band", F.col("node").alias("b"), F.col("signature").alias("two"), F.col("component").alias("of_b"), (F.col("component") == F.col("main")).alias("in_main"))
-    apart = outside.join(others, (outside["band"] == others["band"]) & (F.col("of_a") != F.col("of_b")) & (F.col("in_main") | (F.col("a") < F.col("b"))) & (estimate("one", "two", how) >= how.least_estimate))
-    more = _confirmed(apart.select("a", "b").distinct(), sets, how.threshold)
+    opened = known.join(mixed, "band")
+    of_main = cut_lineage(opened.groupBy("main", "node", "component").agg(F.first("signature").alias("signature")).join(sets, "node"))
+    blocks = of_main.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("blocks"))
+    of_main = of_main.join(blocks, "main")
+    outside = of_main.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    others = of_main.select(*(F.col(c).alias(c) for c in outside.columns if c != "block"), F.pmod("node", "blocks").alias("block"))
+    more = outside.groupBy("main", "block").cogroup(others.groupBy("main", "block")).applyInArrow(_links_between(how), "a long, b long")
     final = components(links.unionByName(more))
 
     ids = nodes.select("node", "doc_id").join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
