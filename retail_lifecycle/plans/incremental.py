@@ -22,12 +22,9 @@ from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_cancellation, is_purchase
-from retail_lifecycle.functions.joins import broadcast_if_small
 from retail_lifecycle.operators.cleaning import clean_lines, valid_line
 from retail_lifecycle.sources.stages import StageStore
 
-# Largest batch (distinct clean rows) probed against the stored table by broadcast.
-BROADCAST_BATCH_ROWS = 5_000_000
 
 
 def _same_line(left: str, right: str):
@@ -58,12 +55,12 @@ def new_clean_rows(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
     """Cleaned, distinct batch rows whose eight columns are not in ``stored``.
 
     The rows already stored are found by probing the stored table with the
-    batch's (size-checked, broadcast) rows on invoice month and the eight
-    columns, so the stored table is never shuffled and, partitioned by month,
-    only the batch's months are read (dynamic partition pruning).
+    batch's rows on invoice month and the eight
+    columns, and adaptive execution picks the join by measured size. Where it broadcasts
+    the batch, only the batch's months are read (dynamic partition pruning).
     """
     batch = clean_lines(batch_raw).withColumn(MONTH_COLUMN, invoice_month())
-    probe = broadcast_if_small(batch.select(MONTH_COLUMN, *SOURCE_COLUMNS), BROADCAST_BATCH_ROWS)
+    probe = batch.select(MONTH_COLUMN, *SOURCE_COLUMNS)
     same_month = F.col(f"s.{MONTH_COLUMN}") == F.col(f"b.{MONTH_COLUMN}")
     already = (stored.select(MONTH_COLUMN, *SOURCE_COLUMNS).alias("s")
                .join(probe.alias("b"), same_month & _same_line("s", "b"), "left_semi"))
@@ -113,8 +110,9 @@ def upsert_customer_cohort(store: StageStore, raw: DataFrame, table: str = "cust
     Each month's contribution comes from one pass over the raw lines, frozen
     in the shared checkpoint folder partitioned by load month, so applying a
     batch reads only its own partition. Every applied batch is a committed
-    version of the table recorded with its month; a restart resumes after the
-    last one. The list of load months is bounded by the calendar and comes to
+    version of the table recorded with its month; a restart applies the
+    last one again, as more loads of that month may have come since; the minimum of
+    two months makes that harmless. The list of load months is bounded by the calendar and comes to
     the driver.
     """
     spark = raw.sparkSession
@@ -125,7 +123,7 @@ def upsert_customer_cohort(store: StageStore, raw: DataFrame, table: str = "cust
     last_applied = dt.date.fromisoformat(applied.split("@", 1)[1]) if applied else None
     current = store.read(table, run_key=applied) if applied else None
     for month in batches:
-        if last_applied is not None and month <= last_applied:
+        if last_applied is not None and month < last_applied:
             continue
         fresh = contributions.where(F.col("load_month") == F.lit(month)).select("customer_id", "new_month")
         if current is None:

@@ -9,7 +9,6 @@ are read-only reports over the raw lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +30,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Derived:
     """Lazily built customer tables over one set of clean lines, shared by a job.
 
-    The clean lines feed several separately executed steps of a report (the
-    ranking's checkpoints, tenure, cohorts), so they are persisted (memory,
-    spilling to disk) the first time they are computed instead of being
-    de-duplicated again for every step; a lost block is recomputed from the
-    raw files.
+    Nothing is cached: each table is a plan over the files as they are when it
+    runs, so a later job in the same session sees newly landed files, and Spark
+    drops the de-duplication wherever repeats can't change a result.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.lines = _lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        self.lines = _lines(spark, data_dir)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_lifecycle.functions.joins import broadcast_if_small
 from retail_lifecycle.operators.quality import load_profile
 from retail_lifecycle.sources import workbooks
 from retail_lifecycle.sources.stages import StageStore
@@ -105,8 +104,8 @@ def resume_workbook_load(spark: SparkSession, sheet_rows: DataFrame, aliases: Da
     progress = f"{target.rstrip('/')}_progress"
     files = sheet_rows.select("file_name").distinct()
     done = _finished(spark, progress).select("file_name").distinct()
-    pending = files.join(broadcast_if_small(done, 1_000_000), "file_name", "left_anti")
-    pending_rows = sheet_rows.join(broadcast_if_small(pending, 1_000_000), "file_name", "left_semi")
+    pending = files.join(done, "file_name", "left_anti")
+    pending_rows = sheet_rows.join(pending, "file_name", "left_semi")
     loaded = workbooks.load_workbooks(pending_rows, aliases)
     stamp = ntz_literal(loaded_at or now_ntz())
     (workbooks.as_raw_lines(loaded, stamp)

@@ -115,7 +115,12 @@ class StageStore:
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         name = self.qualified(table)
-        if spark.catalog.tableExists(name):
+        known = spark.catalog.tableExists(name)
+        if known and spark.table(name).dtypes != spark.read.parquet(path).dtypes:
+            # Only the catalog entry goes; the files of an external table stay.
+            spark.sql(f"DROP TABLE {name}")
+            known = False
+        if known:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
             spark.sql(f"REFRESH TABLE {name}")
         else:

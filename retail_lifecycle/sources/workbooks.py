@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.codes import SOURCE_COLUMNS
-from retail_lifecycle.functions.joins import broadcast_if_small
 
 # Longest text each typed column can hold (characters).
 MAX_LENGTH = {"invoice": 20, "stock_code": 20, "country": 50}
@@ -73,12 +72,13 @@ def union_sheets(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Data rows of every sheet that has all eight columns, as eight text columns."""
     headers = normalize_headers(sheet_rows, aliases).where(F.col("missing_columns") == 0)
     data = _distinct_rows(sheet_rows).where(F.col("row_no") > 1)
-    joined = data.join(broadcast_if_small(headers, 1_000_000), _SHEET, "inner")
+    joined = data.join(headers, _SHEET, "inner")
     return joined.select(*_SHEET, "row_no", *[_cell(f"pos_{c}").alias(c) for c in SOURCE_COLUMNS])
 
 
 _INTEGRAL = r"^\s*[+-]?([0-9]+)(\.[0-9]*)?\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+_EXPONENT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+\s*$"
 _DATE_TEXT = r"^\s*([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\s*$"
 _SERIAL = r"^\s*([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
@@ -104,7 +104,9 @@ def _timestamp(text: Column) -> Column:
 
 def _price(text: Column) -> Column:
     """A number rounded half away from zero to cents; NULL when not a number or too large."""
-    number = F.when(text.rlike(_NUMBER), F.trim(text).try_cast("decimal(38,10)"))
+    # The third decimal alone decides, so further ones are cut off and nothing is rounded twice.
+    plain = F.regexp_extract(text, r"([+-]?[0-9]*(\.[0-9]{0,3})?)[0-9]*\s*$", 1).try_cast("decimal(38,3)")
+    number = F.when(text.rlike(_NUMBER), plain).when(text.rlike(_EXPONENT), F.trim(text).try_cast("decimal(38,20)"))
     cents = F.round(number, 2)
     return F.when(F.abs(cents) < F.lit(10**10), cents.cast("decimal(12,2)"))
 

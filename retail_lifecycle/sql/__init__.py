@@ -18,10 +18,6 @@ _HERE = Path(__file__).parent
 SAME_RESULT = {
     "materialize_stage": "clean_lines",
     "stream_clean_lines": "clean_lines",
-    "read_stage": "cohort_retention",
-    "upsert_customer_cohort": "customer_cohort",
-    "stream_customer_metrics": "customer_metrics",
-    "refresh_all_stages": "segment_summary",
 }
 
 

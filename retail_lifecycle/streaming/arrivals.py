@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_purchase
-from retail_lifecycle.functions.joins import broadcast_if_small
 from retail_lifecycle.operators.cleaning import flag_lines, valid_line
 from retail_lifecycle.operators.sessions import sessionize
 from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA
 from retail_lifecycle.streaming.lines import read_line_stream, run_available
 
 WATERMARK_DAYS = 3
-BROADCAST_BATCH_ROWS = 5_000_000
 
 
 class BatchTables:
@@ -97,8 +95,7 @@ def first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """
     fresh = (batch.where(valid_line())
              .groupBy(*SOURCE_COLUMNS).agg(F.min("loaded_at").alias("arrival")))
-    probe = broadcast_if_small(fresh.select(*SOURCE_COLUMNS).withColumn("invoice_month", _invoice_month()),
-                               BROADCAST_BATCH_ROWS)
+    probe = fresh.select(*SOURCE_COLUMNS).withColumn("invoice_month", _invoice_month())
     same_month = F.col("s.invoice_month") == F.col("b.invoice_month")
     already = (seen.select(*SOURCE_COLUMNS, "invoice_month").alias("s")
                .join(probe.alias("b"), same_month & _same("s", "b"), "left_semi")
@@ -137,7 +134,7 @@ class HourlyCountryRevenue:
         marks = every.select("loaded_at", (F.max("latest").over(earlier)
                                            - F.expr(f"INTERVAL {self.days} DAYS")).alias("watermark"))
         fresh = first_arrivals(batch, read_seen(t, batch_id))
-        judged = (fresh.join(broadcast_if_small(marks, 1_000_000), fresh["arrival"] == marks["loaded_at"], "left")
+        judged = (fresh.join(marks, fresh["arrival"] == marks["loaded_at"], "left")
                   .withColumn("_late", F.col("invoice_date").isNull()
                               | F.coalesce(F.col("invoice_date") < F.col("watermark"), F.lit(False))))
         on_time = (flag_lines(judged.where(~F.col("_late")).select(*SOURCE_COLUMNS))
@@ -194,8 +191,7 @@ class ShoppingSessions:
                   .select(*[f.name for f in _POINTS.fields]))
         put_seen(t, fresh, batch_id)
         t.put(points, "points", batch_id)
-        touched = broadcast_if_small(t.read("points", _POINTS).where(F.col("batch") == batch_id)
-                                     .select("customer_id").distinct(), 1_000_000)
+        touched = t.read("points", _POINTS).where(F.col("batch") == batch_id).select("customer_id").distinct()
         history = t.read("points", _POINTS).where(F.col("batch") <= batch_id).drop("batch")
         sessions = sessionize(history.join(touched, "customer_id", "left_semi"))
         t.put(sessions.select(*[f.name for f in _SESSIONS.fields]), "sessions", batch_id)

@@ -30,13 +30,13 @@ from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA
 
 
-def read_line_stream(spark: SparkSession, folder: str, file_glob: str = "invoice_lines*.parquet",
+def read_line_stream(spark: SparkSession, folder: str, names: str = "invoice_lines*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the invoice-line Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("pathGlobFilter", file_glob)
+    """Stream the invoice-line Parquet files landing in ``folder``, or in tables of part files there."""
+    reader = spark.readStream.schema(INVOICE_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{names}")
 
 
 def clean_stream(lines: DataFrame) -> DataFrame:

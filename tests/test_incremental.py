@@ -35,5 +35,7 @@ def test_upsert_cohort_equals_full_cohort_and_resumes(spark, data_root, scratch_
     final = upsert_customer_cohort(store, raw, key="k").collect()
     assert as_bag(final) == as_bag(customer_cohort(clean_lines(raw)).collect())
     months = raw.select(F.trunc(F.to_date("loaded_at"), "month")).distinct().count()
-    assert store.entries("customer_cohort_current").count() == months
+    # Each month has a version, and the last one before the stop was applied again.
+    entries = store.entries("customer_cohort_current")
+    assert (entries.select("run_key").distinct().count(), entries.count()) == (months, months + 1)
     assert applied < months

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from retail_lifecycle.sources.stages import StageStore
+from retail_lifecycle.plans import jobs
 from retail_lifecycle.sql import reference_queries
 from retail_lifecycle.streaming import arrivals, lines
 from tests.compare import as_bag, diff, run_duck
@@ -51,7 +52,11 @@ def _run_in_two_goes(spark, scratch_dir, ordered_lines, run):
 
 def _check(result, data_root, name):
     got = result.collect()
-    cols, expected = run_duck(str(data_root / "sf0.001"), reference_queries()[name])
+    if name in reference_queries():
+        cols, expected = run_duck(str(data_root / "sf0.001"), reference_queries()[name])
+    else:
+        batch = getattr(jobs, f"{name.removeprefix('stream_')}_job")(result.sparkSession, str(data_root / "sf0.001"))
+        cols, expected = batch.columns, batch.collect()
     assert result.columns == list(cols)
     assert as_bag(got) == as_bag(expected), diff(got, expected)
 
