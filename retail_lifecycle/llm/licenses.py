@@ -53,15 +53,18 @@ class _Group:
     names: list[str]
     sets: list[np.ndarray]
 
-    def minima(self) -> list[dict[int, list[int]]]:
-        """For each band: the notices with a minimum."""
-        out = []
+    def bands(self) -> tuple[list[dict[int, list[int]]], np.ndarray]:
+        """For each band the notices with a minimum, and all shingles that are minima."""
+        out, lowest = [], set()
         for seed in _SEEDS:
             band = defaultdict(list)
             for k, found in enumerate(self.sets):
-                band[int((found * seed).min())].append(k)
+                spread = found * seed
+                at = spread.argmin()
+                band[int(spread[at])].append(k)
+                lowest.add(int(found[at]))
             out.append(dict(band))
-        return out
+        return out, np.array(sorted(lowest), np.uint64)
 
 
 def _groups(notices: Sequence[tuple[str, str]], shingle: int) -> list[_Group]:
@@ -75,26 +78,28 @@ def _groups(notices: Sequence[tuple[str, str]], shingle: int) -> list[_Group]:
     return [_Group(size, step, *map(list, zip(*found, strict=True))) for (size, step), found in sorted(groups.items())]
 
 
-def _matches(found: np.ndarray, first: np.ndarray, group: _Group, minima: list[dict[int, list[int]]], least: float) -> Iterator[tuple[int, str, float, int]]:
+def _windows(found: np.ndarray, first: np.ndarray, step: int, lowest: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(row, start, shingles) of each window with a shingle of ``lowest``; no other can share a minimum."""
+    likely = np.zeros(1 << 16, bool)
+    likely[lowest >> np.uint64(48)] = True
+    at = np.flatnonzero(likely[found >> np.uint64(48)])
+    at = at[np.isin(found[at], lowest)]
+    row = np.searchsorted(first, at, "right") - 1
+    start = at - (at - first[row]) % step
+    for begin in np.unique(np.concatenate([start, (start - step)[start > first[row]]])).tolist():
+        of = int(np.searchsorted(first, begin, "right")) - 1
+        yield of, begin - int(first[of]), found[begin : min(begin + 2 * step, first[of + 1])]
+
+
+def _matches(found: np.ndarray, first: np.ndarray, group: _Group, bands: list[dict[int, list[int]]], lowest: np.ndarray, least: float) -> Iterator[tuple[int, str, float, int]]:
     """(row, license, share of the notice, first word) of each window that holds a notice."""
-    blocks = -(-np.diff(first) // group.step)
-    starts = np.repeat(first[:-1], blocks) + group.step * (np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-    if not len(starts):
-        return
-    row = np.repeat(np.arange(len(first) - 1), blocks)
-    follows = np.append(row[1:] == row[:-1], False)
-    pairs = set()
-    for seed, band in zip(_SEEDS, minima, strict=True):
-        low = np.minimum.reduceat(found * seed, starts)
-        both = np.where(follows, np.minimum(low, np.append(low[1:], low[-1:])), low)
-        for at in np.flatnonzero(np.isin(both, np.fromiter(band, np.uint64, len(band)))).tolist():
-            pairs.update((at, k) for k in band[int(both[at])])
-    for at, k in pairs:
-        window = found[starts[at] : min(starts[at] + 2 * group.step, first[row[at] + 1])]
-        inside = np.isin(window, group.sets[k])
-        share = len(np.unique(window[inside])) / len(group.sets[k])
-        if share >= least:
-            yield int(row[at]), group.names[k], share, int(starts[at] - first[row[at]] + inside.argmax())
+    for row, start, window in _windows(found, first, group.step, lowest):
+        minima = (window[:, None] * _SEEDS).min(0).tolist()
+        for k in {k for band, low in zip(bands, minima, strict=True) for k in band.get(low, ())}:
+            inside = np.isin(window, group.sets[k])
+            share = len(np.unique(window[inside])) / len(group.sets[k])
+            if share >= least:
+                yield row, group.names[k], share, start + int(inside.argmax())
 
 
 def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, least: float = 0.8, shingle: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,16 +111,16 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     a shingle must occur word for word. Documents without a notice, null and empty texts
     have no row; rows that repeat an id are scanned one by one.
     """
-    groups = [(g, g.minima()) for g in _groups(notices, shingle)]
+    groups = [(g, *g.bands()) for g in _groups(notices, shingle)]
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
             parsed, best = words(batch.column("text"), PUNCTUATION, lower=True), {}
-            for group, minima in groups:
+            for group, bands, lowest in groups:
                 enough = parsed.counts >= group.words
                 found, first = shingles(parsed, group.words)
-                for row, name, share, at in _matches(found, first, group, minima, least):
+                for row, name, share, at in _matches(found, first, group, bands, lowest, least):
                     if enough[row]:
                         old = best.get((row, name), (0.0, at))
                         best[row, name] = max(old[0], share), min(old[1], at)
