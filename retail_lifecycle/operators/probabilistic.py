@@ -7,21 +7,22 @@ days. Both models are fitted by maximum likelihood, and every customer's
 expected purchases, probability of being active and expected spend over the
 next weeks are then computed as Spark column expressions.
 
-The fits need only sufficient statistics: the BG/NBD likelihood depends on a
-customer only through (x, t_x, T), and the Gamma-Gamma likelihood through
-(x, total repeat spend). Spark groups customers on those values (times in
-days, spend on a fine logarithmic grid) and counts them; the grouped table is
-bounded by the calendar and the grid, not by the number of customers, and its
-size is checked before it is brought to the driver. If it is too large the
-time grain is coarsened (weeks, then months). The optimisation itself runs on
-that small table with numpy.
+The BG/NBD likelihood depends on a customer only through (x, t_x, T), and the
+Gamma-Gamma likelihood through (x, mean spend). Spark groups customers on those
+values (times in days, spend on a fine logarithmic grid), and every evaluation of
+a likelihood is a sum over all groups on the executors. The driver sees one number
+for each set of parameters that it tries, however many customers there are.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,12 @@ from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.operators.ranking import cut_lineage
 
 HORIZON_WEEKS = 52
-MAX_SUMMARY_ROWS = 2_000_000
 SPEND_BINS_PER_DECADE = 200   # spend grid: 200 bins per factor of ten, about 1.2% wide
 SERIES_TERMS = 400             # terms of the hypergeometric series in the forecast
 
+# The likelihoods run in Python workers that may not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # -- customer summaries ---------------------------------------------------------------
 
@@ -57,7 +60,7 @@ def repeat_buying_summary(lines: DataFrame) -> DataFrame:
                       "mean_value")
 
 
-# -- numerics on the driver (small tables only) ----------------------------------------
+# -- likelihoods, summed on the executors ----------------------------------------------
 
 # Lanczos approximation of log-gamma (g = 7, nine coefficients), accurate to
 # about 1e-15 for positive arguments.
@@ -79,36 +82,65 @@ def lgamma(z: np.ndarray) -> np.ndarray:
     return np.where(small, out - np.log(z), out)
 
 
-def nelder_mead(f, x0: np.ndarray, iters: int = 2000, tol: float = 1e-10) -> np.ndarray:
-    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex method."""
-    n = len(x0)
-    simplex = [np.asarray(x0, float)] + [np.asarray(x0, float) + np.eye(n)[i] * 0.5 for i in range(n)]
-    values = [f(p) for p in simplex]
-    for _ in range(iters):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
+def mean_over(groups: DataFrame, columns: list[str],
+              score: Callable[..., np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function of many parameter sets: for each the mean of ``score``, weighted by column ``n``.
+
+    ``score`` takes a parameter set and the ``columns`` as arrays. All sets are scored in
+    one pass over ``groups``. A set with an undefined mean gets minus infinity.
+    """
+    weight = groups.agg(F.sum("n")).first()[0]
+
+    def means(points: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(len(points))
+            for batch in batches:
+                n, *values = (batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ["n", *columns])
+                with np.errstate(all="ignore"):
+                    totals += [np.sum(n * score(point, *values)) for point in points]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(points)), pa.int32()), pa.array(totals)],
+                                             names=["point", "total"])
+
+        sums = (groups.select("n", *columns).mapInArrow(add_up, "point int, total double")
+                .groupBy("point").agg(F.sum("total").alias("total")))
+        out = np.full(len(points), -np.inf)
+        for row in sums.collect():
+            out[row.point] = row.total / weight
+        return np.where(np.isfinite(out), out, -np.inf)
+
+    return means
+
+
+def maximise(means: Callable[[np.ndarray], np.ndarray], start: np.ndarray,
+             steps: int = 100, tol: float = 1e-10, h: float = 1e-3) -> np.ndarray:
+    """The best point from ``start`` by damped Newton steps; ``means`` scores many points at once.
+
+    Slope and curvature come from one call on a small grid around the point, and steps of
+    several lengths are tried in a second one.
+    """
+    size = len(start)
+    unit = np.eye(size) * h
+    first, second = np.triu_indices(size, 1)
+    around = np.concatenate([np.zeros((1, size)), unit, -unit, unit[first] + unit[second], -unit[first] - unit[second]])
+    damping = 10.0 ** np.arange(-8, 3)
+    now = np.asarray(start, float)
+    for _ in range(steps):
+        value = means(now + around)
+        here, up, down = value[0], value[1:size + 1], value[size + 1:2 * size + 1]
+        both_up, both_down = np.split(value[2 * size + 1:], 2)
+        slope = (up - down) / (2 * h)
+        curve = np.diag(up - 2 * here + down)
+        curve[first, second] = curve[second, first] = (
+            both_up + both_down - up[first] - up[second] - down[first] - down[second] + 2 * here) / 2
+        bend, axes = np.linalg.eigh(curve / h**2)
+        moves = np.stack([axes @ (axes.T @ slope / (np.abs(bend) + d)) for d in damping])
+        moves /= np.maximum(1.0, np.abs(moves).max(axis=1, keepdims=True) / 2)
+        tried = means(now + moves)
+        best = int(np.argmax(tried))
+        if not tried[best] > here + tol * (abs(here) + tol):
             break
-        centroid = np.mean(simplex[:-1], axis=0)
-        reflected = centroid + (centroid - simplex[-1])
-        fr = f(reflected)
-        if fr < values[0]:
-            expanded = centroid + 2.0 * (centroid - simplex[-1])
-            fe = f(expanded)
-            simplex[-1], values[-1] = (expanded, fe) if fe < fr else (reflected, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = reflected, fr
-        else:
-            contracted = centroid + 0.5 * (simplex[-1] - centroid)
-            fc = f(contracted)
-            if fc < values[-1]:
-                simplex[-1], values[-1] = contracted, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (p - best) for p in simplex[1:]]
-                values = [values[0]] + [f(p) for p in simplex[1:]]
-    return simplex[int(np.argmin(values))]
+        now = now + moves[best]
+    return now
 
 
 def _rising_log(base: float, counts: np.ndarray) -> np.ndarray:
@@ -118,40 +150,33 @@ def _rising_log(base: float, counts: np.ndarray) -> np.ndarray:
     return table[counts]
 
 
-def fit_bgnbd(x: np.ndarray, t_x: np.ndarray, T: np.ndarray, weight: np.ndarray) -> dict:
-    """Maximum-likelihood BG/NBD parameters r, alpha, a, b from grouped summaries."""
-    xi = x.astype(int)
+def _bgnbd_likelihood(log_params: np.ndarray, x: np.ndarray, t_x: np.ndarray, T: np.ndarray) -> np.ndarray:
+    r, alpha, a, b = np.exp(log_params)
+    counts = x.astype(int)
+    first = -(r + x) * np.log(alpha + T)
+    second = np.where(x > 0, np.log(a) - np.log(np.maximum(b + x - 1, 1e-300)) - (r + x) * np.log(alpha + t_x), -np.inf)
+    return (_rising_log(r, counts) + r * np.log(alpha) + _rising_log(b, counts) - _rising_log(a + b, counts)
+            + np.logaddexp(first, second))
 
-    def nll(log_params):
-        r, alpha, a, b = np.exp(log_params)
-        ll = (_rising_log(r, xi) + r * math.log(alpha)
-              + _rising_log(b, xi) - _rising_log(a + b, xi))
-        first = -(r + x) * np.log(alpha + T)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            second = np.where(x > 0, np.log(a) - np.log(np.maximum(b + x - 1, 1e-300))
-                              - (r + x) * np.log(alpha + t_x), -np.inf)
-        top = np.maximum(first, second)
-        ll = ll + top + np.log(np.exp(first - top) + np.exp(second - top))
-        value = -np.sum(weight * ll) / max(weight.sum(), 1.0)
-        return value if np.isfinite(value) else 1e300
 
-    r, alpha, a, b = np.exp(nelder_mead(nll, np.log([1.0, max(float(np.average(T, weights=weight)), 1.0), 1.0, 1.0])))
-    return {"r": float(r), "alpha": float(alpha), "a": float(a), "b": float(b)}
+def fit_bgnbd(groups: DataFrame) -> dict:
+    """Maximum-likelihood BG/NBD parameters r, alpha, a, b from groups (x, t_x, T) of n customers."""
+    age = groups.agg(F.sum(F.col("T") * F.col("n")) / F.sum("n")).first()[0]
+    best = maximise(mean_over(groups, ["x", "t_x", "T"], _bgnbd_likelihood), np.log([1.0, max(age, 1.0), 1.0, 1.0]))
+    return dict(zip(("r", "alpha", "a", "b"), np.exp(best).tolist()))
 
 
-def fit_gamma_gamma(x: np.ndarray, spend: np.ndarray, weight: np.ndarray) -> dict:
-    """Maximum-likelihood Gamma-Gamma parameters p, q, gamma from (x, mean spend) groups."""
-    total = x * spend
+def _gamma_gamma_likelihood(log_params: np.ndarray, x: np.ndarray, spend: np.ndarray) -> np.ndarray:
+    p, q, g = np.exp(log_params)
+    return (lgamma(p * x + q) - lgamma(p * x) - lgamma(np.full_like(x, q)) + q * np.log(g)
+            + (p * x - 1) * np.log(spend) + p * x * np.log(x) - (p * x + q) * np.log(g + x * spend))
 
-    def nll(log_params):
-        p, q, g = np.exp(log_params)
-        ll = (lgamma(p * x + q) - lgamma(p * x) - lgamma(np.full_like(x, q)) + q * math.log(g)
-              + (p * x - 1) * np.log(spend) + p * x * np.log(x) - (p * x + q) * np.log(g + total))
-        value = -np.sum(weight * ll) / max(weight.sum(), 1.0)
-        return value if np.isfinite(value) else 1e300
 
-    p, q, g = np.exp(nelder_mead(nll, np.log([1.0, 2.0, max(float(np.average(spend, weights=weight)), 1.0)])))
-    return {"p": float(p), "q": float(q), "gamma": float(g)}
+def fit_gamma_gamma(groups: DataFrame) -> dict:
+    """Maximum-likelihood Gamma-Gamma parameters p, q, gamma from groups (x, spend) of n customers."""
+    spend = groups.agg(F.sum(F.col("spend") * F.col("n")) / F.sum("n")).first()[0]
+    best = maximise(mean_over(groups, ["x", "spend"], _gamma_gamma_likelihood), np.log([1.0, 2.0, max(spend, 1.0)]))
+    return dict(zip(("p", "q", "gamma"), np.exp(best).tolist()))
 
 
 # -- forecasts as Spark expressions ------------------------------------------------------
@@ -188,12 +213,15 @@ def bgnbd_columns(params: dict, horizon_weeks: float = HORIZON_WEEKS) -> dict[st
     return {"p_alive": p_alive, "expected_purchases": expected}
 
 
-def expected_spend(params: dict, population_mean: float) -> Column:
+def expected_spend(params: dict | None, population_mean: float) -> Column:
     """Gamma-Gamma conditional expected value of a purchase day.
 
     The mean is taken over all ``x + 1`` purchase days, so that is the count
-    the spend model sees; one-day customers get the population mean.
+    the spend model sees; one-day customers get the population mean. Without repeat
+    buyers there is no model (``params`` is None) and everyone is a one-day customer.
     """
+    if params is None:
+        return F.lit(population_mean)
     p, q, g = params["p"], params["q"], params["gamma"]
     x = F.col("x").cast("double") + 1
     m = F.col("mean_value")
@@ -203,44 +231,23 @@ def expected_spend(params: dict, population_mean: float) -> Column:
 
 # -- the job -----------------------------------------------------------------------------
 
-def _grouped(summary: DataFrame, grain_days: int) -> DataFrame:
-    return (summary.groupBy("x", F.floor(F.col("t_x_days") / grain_days).alias("tb"),
-                            F.floor(F.col("T_days") / grain_days).alias("Tb"))
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("t_x_days") / 7.0).alias("t_x"),
-                 F.avg(F.col("T_days") / 7.0).alias("T")))
-
-
-def _bounded_collect(df: DataFrame, limit: int):
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
 def probabilistic_clv(lines: DataFrame, horizon_weeks: int = HORIZON_WEEKS) -> DataFrame:
     """Fit both models and forecast every purchasing customer's next ``horizon_weeks``."""
     summary = cut_lineage(repeat_buying_summary(lines))
-    rows = None
-    for grain in (1, 7, 30, 91):
-        rows = _bounded_collect(_grouped(summary, grain), MAX_SUMMARY_ROWS)
-        if rows is not None:
-            break
-    if not rows:
+    buying = cut_lineage(summary.groupBy("x", "t_x_days", "T_days").agg(F.count(F.lit(1)).alias("n"))
+                         .select("x", (F.col("t_x_days") / 7.0).alias("t_x"), (F.col("T_days") / 7.0).alias("T"), "n"))
+    if buying.isEmpty():
         return lines.sparkSession.createDataFrame(
             [], "customer_id int, x int, t_x_weeks double, T_weeks double, mean_value double, p_alive double, "
                 "expected_purchases double, expected_value double, predicted_clv double")
-    arr = np.array([(r["x"], r["t_x"], r["T"], r["n"]) for r in rows], dtype=float)
-    bg = fit_bgnbd(arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3])
+    bg = fit_bgnbd(buying)
 
     log_spend = F.floor(F.log10("mean_value") * SPEND_BINS_PER_DECADE)
-    spend_groups = _bounded_collect(
-        summary.where((F.col("x") > 0) & (F.col("mean_value") > 0))
-        .groupBy("x", log_spend.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.avg("mean_value").alias("m")),
-        MAX_SUMMARY_ROWS) or []
+    spending = cut_lineage(summary.where((F.col("x") > 0) & (F.col("mean_value") > 0))
+                           .groupBy((F.col("x") + 1).alias("x"), log_spend.alias("bin"))
+                           .agg(F.count(F.lit(1)).alias("n"), F.avg("mean_value").alias("spend")))
     population_mean = summary.where(F.col("mean_value") > 0).agg(F.avg("mean_value")).first()[0] or 0.0
-    if spend_groups:
-        s = np.array([(r["x"] + 1, r["m"], r["n"]) for r in spend_groups], dtype=float)
-        gg = fit_gamma_gamma(s[:, 0], s[:, 1], s[:, 2])
-    else:
-        gg = {"p": 1.0, "q": 2.0, "gamma": float(population_mean)}
+    gg = None if spending.isEmpty() else fit_gamma_gamma(spending)
 
     weeks = summary.select("customer_id", "x", (F.col("t_x_days") / 7.0).alias("t_x"),
                            (F.col("T_days") / 7.0).alias("T"), "mean_value")

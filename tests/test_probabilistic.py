@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def test_hypergeometric_series(spark):
         assert row.f == pytest.approx(-math.log(1 - z) / z, rel=1e-9)
 
 
-def test_bgnbd_fit_recovers_simulated_parameters():
+def test_bgnbd_fit_recovers_simulated_parameters(spark):
     # Simulated buyers (made up for the test) from known BG/NBD parameters.
     rng = np.random.default_rng(5)
     r, alpha, a, b = 0.8, 6.0, 0.9, 3.0
@@ -45,13 +46,26 @@ def test_bgnbd_fit_recovers_simulated_parameters():
             t_x[i] = t
             if rng.random() < p[i]:
                 break
-    fit = P.fit_bgnbd(x, t_x, T, np.ones(n))
+    buyers = pd.DataFrame({"x": x, "t_x": t_x, "T": T, "n": 1})
+    fit = P.fit_bgnbd(spark.createDataFrame(buyers))
     assert fit["r"] == pytest.approx(r, rel=0.25)
     assert fit["alpha"] == pytest.approx(alpha, rel=0.3)
     assert fit["a"] == pytest.approx(a, rel=0.35)
     assert fit["b"] == pytest.approx(b, rel=0.4)
 
 
+def test_gamma_gamma_fit_recovers_simulated_parameters(spark):
+    # Simulated spend (made up for the test) from known Gamma-Gamma parameters.
+    rng = np.random.default_rng(6)
+    p, q, gamma, n = 5.0, 4.0, 20.0, 20000
+    x = rng.integers(2, 12, n)
+    spend = rng.gamma(p * x, 1 / (x * rng.gamma(q, 1 / gamma, n)))
+    fit = P.fit_gamma_gamma(spark.createDataFrame(pd.DataFrame({"x": x, "spend": spend, "n": 1})))
+    assert fit["p"] == pytest.approx(p, rel=0.1)
+    assert fit["q"] == pytest.approx(q, rel=0.1)
+    assert fit["gamma"] == pytest.approx(gamma, rel=0.15)
+
+
 def test_holdout_purchases_are_forecast(spark, data_root):
     """Fit on lines before a cutoff; the forecast total of repeat purchase days in
     the following 26 weeks is close to what the held-out lines show."""
