@@ -48,7 +48,7 @@ def invoice_month() -> F.Column:
 
 def write_clean_store(lines: DataFrame, path: str) -> None:
     """Start a stored clean-lines table at ``path``, partitioned by invoice month."""
-    lines.withColumn(MONTH_COLUMN, invoice_month()).write.partitionBy(MONTH_COLUMN).parquet(path)
+    lines.withColumn(MONTH_COLUMN, invoice_month()).hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def new_clean_rows(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
@@ -78,6 +78,7 @@ def merge_new_lines(spark: SparkSession, stored_path: str, batch_raw: DataFrame)
     """
     stored = spark.read.parquet(stored_path)
     (new_clean_rows(stored, batch_raw)
+     .hint("rebalance", MONTH_COLUMN)  # files follow the data's size, not tasks times months
      .write.mode("append").partitionBy(MONTH_COLUMN).parquet(stored_path))
     return spark.read.parquet(stored_path).drop(MONTH_COLUMN)
 

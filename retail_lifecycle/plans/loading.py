@@ -2,7 +2,8 @@
 
 ``load_workbook_batch`` is one load: it types the sheets, writes the
 quarantine list and the batch profile to the stage store, and appends the
-loaded rows to the raw table. ``resume_workbook_load`` is the restart-safe
+loaded rows to the raw table. ``load_workbook_files`` does the same from the
+workbook files themselves. ``resume_workbook_load`` is the restart-safe
 form: each workbook's rows land in their own partition of the target folder,
 replaced whole at job commit, and finished workbooks are recorded, so a rerun
 after any stop skips them and never loads a workbook twice or in part.
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_lifecycle.operators.quality import load_profile
+from retail_lifecycle.operators.ranking import cut_lineage
 from retail_lifecycle.sources import workbooks
 from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA, conform
+from retail_lifecycle.sources.xlsx import parse_workbooks, readable_rows
 
 RAW_TABLE_DESCRIPTION = (
     "One row per invoice line as loaded, before cleaning: repeats, cancellations, lines "
@@ -71,6 +74,22 @@ def load_workbook_batch(store: StageStore, sheet_rows: DataFrame, aliases: DataF
     return batch
 
 
+def load_workbook_files(store: StageStore, files: DataFrame, aliases: DataFrame, raw_table: str,
+                        loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Load workbooks, given as (file_name, content), into the raw table; return the appended rows.
+
+    Each workbook is parsed once. The stage table ``unreadable_workbooks`` lists those that
+    can't be read, and ``workbook_rejects`` the sheets and rows that can't be loaded; they
+    stop nothing else. :func:`retail_lifecycle.sources.xlsx.workbook_files` lists a folder.
+    """
+    loaded_at = loaded_at or now_ntz()
+    parsed = cut_lineage(parse_workbooks(files))
+    store.write(parsed.where(F.col("unreadable").isNotNull()).select("file_name", F.col("unreadable").alias("reason")),
+                "unreadable_workbooks", "Workbooks of the latest load that could not be read, with the reason.")
+    batch = load_workbook_batch(store, readable_rows(parsed), aliases, raw_table, loaded_at)
+    return workbooks.as_raw_lines(batch, ntz_literal(loaded_at))
+
+
 _PROGRESS_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("finished_at", T.StringType()),
@@ -110,6 +129,7 @@ def resume_workbook_load(spark: SparkSession, sheet_rows: DataFrame, aliases: Da
     stamp = ntz_literal(loaded_at or now_ntz())
     (workbooks.as_raw_lines(loaded, stamp)
      .withColumn("workbook", workbook_key(F.col("source_file")))
+     .hint("rebalance", "workbook")  # few files for each workbook, however many tasks there are
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("workbook").parquet(target))
     finished_now = pending.select("file_name", F.lit(dt.datetime.now(dt.timezone.utc).isoformat())

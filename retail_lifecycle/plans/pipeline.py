@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retail_lifecycle.operators import clv as clv_ops
 from retail_lifecycle.operators import cohorts as cohort_ops
@@ -118,6 +119,17 @@ class StageRun:
         return stored.orderBy(*segment_ops.summary_order())
 
 
+def unfinished_run_key(store: StageStore, raw: DataFrame, name: str) -> str:
+    """Key of the run ``name`` over the rows that ``raw`` has now: the stopped run's, if there is one.
+
+    A finished run, or lines loaded since, give a new key, so that every stage is rebuilt.
+    """
+    rows, latest = raw.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
+    prefix = f"{name}@{rows}@{latest}@"
+    finished = store.entries(STAGE_ORDER[-1]).where(F.col("run_key").startswith(prefix)).select("run_key").distinct()
+    return f"{prefix}{finished.count()}"
+
+
 def refresh_all_stages(store: StageStore, raw: DataFrame, run_key: str | None = None) -> DataFrame:
     """Rebuild every stage in lineage order; return the stored segment summary."""
     return StageRun(store, raw, run_key).summary()

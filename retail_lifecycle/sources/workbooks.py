@@ -35,17 +35,11 @@ def normalized_header(cell: Column) -> Column:
     return F.lower(F.regexp_replace(trimmed, " ", ""))
 
 
-def _distinct_rows(sheet_rows: DataFrame) -> DataFrame:
-    """One row per (file, sheet, row number); rows sharing those are copies."""
-    return sheet_rows.dropDuplicates(["file_name", "sheet_name", "row_no"])
-
-
 def normalize_headers(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per sheet, the 0-based position of each of the eight columns, plus counts
     of missing columns and of header cells that map to nothing."""
-    rows = _distinct_rows(sheet_rows)
-    sheets = rows.select(*_SHEET).distinct()
-    cells = (rows.where(F.col("row_no") == 1)
+    sheets = sheet_rows.select(*_SHEET).distinct()
+    cells = (sheet_rows.where(F.col("row_no") == 1)
              .select(*_SHEET, F.posexplode("cells").alias("pos", "cell"))
              .withColumn("key", normalized_header(F.col("cell"))))
     alias_map = F.broadcast(aliases.select(F.col("alias").alias("key"), F.col("column_name").alias("aliased")))
@@ -68,12 +62,25 @@ def _cell(pos_col: str) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
+def _days_from_1900(text: Column, day_offset: Column) -> Column:
+    """A day number as one of the 1900 date system; any other text as it is."""
+    day = F.when(text.rlike(_SERIAL) | text.rlike(_EXPONENT), F.trim(text).try_cast("decimal(20,10)"))
+    return F.when((day_offset != 0) & day.isNotNull(), (day + day_offset).cast("string")).otherwise(text)
+
+
 def union_sheets(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Data rows of every sheet that has all eight columns, as eight text columns."""
+    """Data rows of every sheet that has all eight columns, as eight text columns.
+
+    ``sheet_rows`` may have a column ``day_offset``, the days by which a workbook's day
+    numbers are behind those of the 1900 date system; without it they are none.
+    """
     headers = normalize_headers(sheet_rows, aliases).where(F.col("missing_columns") == 0)
-    data = _distinct_rows(sheet_rows).where(F.col("row_no") > 1)
+    data = sheet_rows.where(F.col("row_no") > 1)
     joined = data.join(headers, _SHEET, "inner")
-    return joined.select(*_SHEET, "row_no", *[_cell(f"pos_{c}").alias(c) for c in SOURCE_COLUMNS])
+    cells = {c: _cell(f"pos_{c}") for c in SOURCE_COLUMNS}
+    if "day_offset" in sheet_rows.columns:
+        cells["invoice_date"] = _days_from_1900(cells["invoice_date"], F.col("day_offset"))
+    return joined.select(*_SHEET, "row_no", *[cell.alias(c) for c, cell in cells.items()])
 
 
 _INTEGRAL = r"^\s*[+-]?([0-9]+)(\.[0-9]*)?\s*$"
@@ -84,8 +91,8 @@ _SERIAL = r"^\s*([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def _integer(text: Column) -> Column:
-    """An integral number ('13085' or '13085.0') as int; NULL when it is not one."""
-    number = F.when(text.rlike(_INTEGRAL), F.trim(text).try_cast("decimal(38,10)"))
+    """An integral number ('13085', '13085.0' or '1.3085E4') as int; NULL when it is not one."""
+    number = F.when(text.rlike(_INTEGRAL) | text.rlike(_EXPONENT), F.trim(text).try_cast("decimal(38,10)"))
     whole = F.when(number == F.floor(number), number)
     return F.when(whole.between(-2147483648, 2147483647), whole.cast("int"))
 
@@ -99,7 +106,7 @@ def _timestamp(text: Column) -> Column:
     seconds = F.round(serial * 86400, 0).cast("long")
     from_serial = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
     return (F.when(text.rlike(_DATE_TEXT), from_text)
-            .when(text.rlike(_SERIAL) & (serial < 2958466), from_serial))
+            .when((text.rlike(_SERIAL) | text.rlike(_EXPONENT)) & serial.between(0, 2958465.9999999999), from_serial))
 
 
 def _price(text: Column) -> Column:

@@ -9,18 +9,21 @@ as stored (numbers and date serials as their digits, shared and inline strings
 resolved) and NULL for empty cells.
 
 A workbook cannot be split, so parallelism comes from many files; rows leave
-each task in batches rather than as one frame per workbook. Date cells are
-serial numbers of the 1900 date system; workbooks using the 1904 system are
-not shifted.
+each task in batches rather than as one frame per workbook. Date cells are day
+numbers as stored. Workbooks count them from 1900 or from 1904, so every row
+also says how many days its workbook's numbers are behind (``day_offset``). A
+workbook that can't be read gives no rows, only one that says why.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -37,6 +40,22 @@ SHEET_ROWS_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType()), False),
 ])
 
+PARSED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("sheet_name", T.StringType()),
+    T.StructField("row_no", T.IntegerType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("day_offset", T.IntegerType()),
+    T.StructField("unreadable", T.StringType()),
+])
+
+# Days from the first day of the 1900 date system to that of the 1904 system.
+DAYS_TO_1904 = 1462
+
+# What reading a damaged, encrypted or incomplete workbook can raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, IndexError, ValueError,
+              AttributeError, EOFError, OSError, RuntimeError, NotImplementedError)
+
 # XML namespaces of the workbook parts.
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -58,7 +77,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(element) -> str:
-    return "".join(t.text or "" for t in element.iter(f"{{{MAIN_NS}}}t"))
+    """Text of a string item: plain, or in formatted runs; reading aids beside it don't count."""
+    texts = element.findall(f"{{{MAIN_NS}}}t") + element.findall(f"{{{MAIN_NS}}}r/{{{MAIN_NS}}}t")
+    return "".join(t.text or "" for t in texts)
 
 
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
@@ -73,8 +94,8 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
-    """(sheet name, part path) in workbook order."""
+def _sheets(book: zipfile.ZipFile) -> tuple[int, list[tuple[str, str]]]:
+    """The workbook's day offset, and (sheet name, part path) in workbook order."""
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{{{PKG_REL_NS}}}Relationship")}
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
@@ -83,7 +104,9 @@ def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
         target = targets[sheet.get(f"{{{REL_NS}}}id")]
         path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         out.append((sheet.get("name"), path))
-    return out
+    settings = workbook.find(f"{{{MAIN_NS}}}workbookPr")
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    return DAYS_TO_1904 if from_1904 else 0, out
 
 
 def _cell_value(cell, shared: list[str]) -> str | None:
@@ -101,12 +124,13 @@ def _cell_value(cell, shared: list[str]) -> str | None:
     return value.text
 
 
-def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, list]]:
-    """Yield (file, sheet, row number, cells) for every non-empty row of a workbook."""
+def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, list, int, None]]:
+    """Yield one tuple in the layout of ``PARSED_SCHEMA`` for every non-empty row of a workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
-        for sheet_name, path in _sheets(book):
-            width_hint = 0
+        day_offset, sheets = _sheets(book)
+        for sheet_name, path in sheets:
+            width_hint = row_no = 0
             with book.open(path) as part:
                 for _, el in ElementTree.iterparse(part):
                     if el.tag == f"{{{MAIN_NS}}}dimension":
@@ -123,31 +147,48 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, li
                         col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
                         cells[col] = _cell_value(cell, shared)
                         next_col = col + 1
-                    row_no = int(el.get("r"))
+                    # The number is optional: a row without one follows the row before it.
+                    row_no = int(el.get("r") or row_no + 1)
                     el.clear()
                     if all(v is None for v in cells.values()):
                         continue
                     # Rows span the sheet's used range, as a spreadsheet reader returns them.
                     width = max(max(cells) + 1, width_hint)
-                    yield name, sheet_name, row_no, [cells.get(i) for i in range(width)]
+                    yield name, sheet_name, row_no, [cells.get(i) for i in range(width)], day_offset, None
+
+
+def _frames(name: str, content: bytes) -> list[pd.DataFrame]:
+    """A workbook's rows in frames of bounded length, or one row that says why it can't be read."""
+    rows = workbook_rows(name, content)
+    frames = []
+    try:
+        while part := list(itertools.islice(rows, BATCH_ROWS)):
+            frames.append(pd.DataFrame(part, columns=PARSED_SCHEMA.names))
+    except UNREADABLE as err:
+        reason = f"{type(err).__name__}: {err}"
+        return [pd.DataFrame([(name, None, None, None, None, reason)], columns=PARSED_SCHEMA.names)]
+    return frames
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    buffer: list[tuple] = []
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in workbook_rows(path, content):
-                buffer.append(row)
-                if len(buffer) >= BATCH_ROWS:
-                    yield pd.DataFrame(buffer, columns=["file_name", "sheet_name", "row_no", "cells"])
-                    buffer = []
-    if buffer:
-        yield pd.DataFrame(buffer, columns=["file_name", "sheet_name", "row_no", "cells"])
+        for name, content in zip(batch["file_name"], batch["content"], strict=True):
+            yield from _frames(name, content)
 
 
-def read_workbooks(spark: SparkSession, folder: str, file_glob: str = "*.xlsx",
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """Sheet rows of workbooks given as (file_name, content), parsed on the executors.
+
+    Columns: those of sheet rows; ``day_offset``, the days to add to the workbook's day
+    numbers; and ``unreadable``. A workbook that can't be read to its end gives a single
+    row, with only ``file_name`` and the reason in ``unreadable``.
+    """
+    return files.select("file_name", "content").mapInPandas(_parse, PARSED_SCHEMA)
+
+
+def workbook_files(spark: SparkSession, folder: str, file_glob: str = "*.xlsx",
                    relative_names: bool = True) -> DataFrame:
-    """Every row of every sheet of the workbooks under ``folder``, parsed on the executors.
+    """The workbooks under ``folder`` as (file_name, content).
 
     With ``relative_names`` the file name is the path below ``folder`` (for
     example ``store000/legacy/till_2021_01.xlsx``), which stays the same
@@ -155,9 +196,20 @@ def read_workbooks(spark: SparkSession, folder: str, file_glob: str = "*.xlsx",
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
              .option("recursiveFileLookup", "true").load(folder))
-    rows = files.select("path", "content").mapInPandas(_parse, SHEET_ROWS_SCHEMA)
-    if not relative_names:
-        return rows
-    root = re.escape(folder.rstrip("/").split(":", 1)[-1].lstrip("/"))
-    relative = F.regexp_extract(F.col("file_name"), f"{root}/(.*)$", 1)
-    return rows.withColumn("file_name", relative)
+    name = F.col("path")
+    if relative_names:
+        root = re.escape(folder.rstrip("/").split(":", 1)[-1].lstrip("/"))
+        name = F.regexp_extract(name, f"{root}/(.*)$", 1)
+    return files.select(name.alias("file_name"), "content")
+
+
+def readable_rows(parsed: DataFrame) -> DataFrame:
+    """The sheet rows among parsed workbook rows."""
+    return parsed.where(F.col("unreadable").isNull()).select(*SHEET_ROWS_SCHEMA.names, "day_offset")
+
+
+def read_workbooks(spark: SparkSession, folder: str, file_glob: str = "*.xlsx",
+                   relative_names: bool = True) -> DataFrame:
+    """Every row of every sheet of the readable workbooks under ``folder``."""
+    parsed = parse_workbooks(workbook_files(spark, folder, file_glob, relative_names))
+    return readable_rows(parsed).drop("day_offset")
