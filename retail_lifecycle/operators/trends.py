@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import is_purchase
-from retail_lifecycle.operators.cleaning import clean_lines
+from retail_lifecycle.operators.cleaning import clean_lines, valid_line
 from retail_lifecycle.operators.ranking import equal_count_buckets
 from retail_lifecycle.operators.rfm import QUINTILES, customer_rfm_from_raw, rfm_as_of, segment_of
 
@@ -103,6 +103,25 @@ def customer_segment_history(raw: DataFrame) -> DataFrame:
                     "r_score", "f_score", "m_score", "fm_score", "rfm_segment"))
 
 
+def segment_transition_rates(raw: DataFrame) -> DataFrame:
+    """Share of a segment's customers that are in each segment one month later.
+
+    ``moves`` counts customers over all pairs of consecutive month ends, staying included;
+    a NULL ``from_segment`` stands for customers not scored a month before. The
+    probabilities of one ``from_segment`` add up to 1.
+    """
+    history = customer_segment_history(raw).select("customer_id", "snapshot_month", "rfm_segment")
+    first_month = raw.where(valid_line()).agg(F.min(month_start(F.col("invoice_date")))).scalar()
+    # Once scored, a customer is scored at every later month end: the row before is the month before.
+    by_customer = Window.partitionBy("customer_id").orderBy("snapshot_month")
+    moves = (history.withColumn("from_segment", F.lag("rfm_segment").over(by_customer))
+             .where(F.col("snapshot_month") > first_month)
+             .groupBy("from_segment", F.col("rfm_segment").alias("to_segment"))
+             .agg(F.count(F.lit(1)).alias("moves")))
+    # At most one row per pair of segments is left.
+    return moves.withColumn("probability", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_segment")))
+
+
 def monthly_segment_trend(raw: DataFrame) -> DataFrame:
     """Segment sizes and value re-scored at every month end across the history."""
     segmented = customer_segment_history(raw)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lifecycle.operators import cleaning, clv, cohorts, customers, quality, rfm, sales, segments
-from retail_lifecycle.plans.pipeline import StageRun
+from retail_lifecycle.plans.pipeline import StageRun, refresh_all_stages, unfinished_run_key
 from retail_lifecycle.sources.stages import StageStore, materialize_stage, read_stage
 from retail_lifecycle.sources import workbooks
 from retail_lifecycle.sources.tables import read_invoice_lines, read_table
@@ -235,8 +235,9 @@ def segment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every stage table in lineage order; returns the segment summary."""
-    return _stage_run(spark, data_dir).summary()
+    """Rebuild every stage table in lineage order, resuming a stopped run; returns the segment summary."""
+    store, raw = StageStore.for_session(spark), _raw(spark, data_dir)
+    return refresh_all_stages(store, raw, unfinished_run_key(store, raw, f"refresh-{_input_key(data_dir)}"))
 
 
 def segment_priority_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,6 +471,22 @@ def monthly_segment_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_segment_trend(_raw(spark, data_dir))
 
 
+def segment_transition_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month probability of moving from each segment to each other."""
+
+    from retail_lifecycle.operators.trends import segment_transition_rates
+
+    return segment_transition_rates(_raw(spark, data_dir))
+
+
+def clv_calibration_job(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Both lifetime value forecasts made at ``cutoff`` against the revenue of the year that followed."""
+
+    from retail_lifecycle.operators.calibration import clv_calibration
+
+    return clv_calibration(_raw(spark, data_dir), cutoff)
+
+
 def export_segment_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one customer list per segment under the store's ``exports`` folder."""
 
