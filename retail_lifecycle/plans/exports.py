@@ -23,5 +23,6 @@ def export_segment_lists(spark: SparkSession, rfm: DataFrame, clv: DataFrame, ta
     holding a third of all customers is still written in parallel.
     """
     (segment_lists(rfm, clv)
-     .write.mode("overwrite").partitionBy("rfm_segment").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")  # vanished segments go too
+     .partitionBy("rfm_segment").parquet(target))
     return spark.read.parquet(target).select(*EXPORT_COLUMNS)
