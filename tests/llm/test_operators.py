@@ -131,3 +131,21 @@ def test_licenses(spark, before):
     docs = [(1, f"{numbered(0, before)} released UNDER the MIT license. {numbered(0, 9)}", "a"), (2, "All rights\nreserved", "a"), (3, "the MIT license", "a"), *ODD]
     rows = find_licenses(spark.createDataFrame(docs, DOCS)).collect()
     assert sorted((r.doc_id, r.license_id, r.first_word) for r in rows) == [(1, "MIT", before), (2, "All-Rights-Reserved", 0)]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("Licensed under CC BY 4.0", {"CC-BY-4.0"}),
+    ("Licensed under CC BY-NC-SA 3.0.", {"CC-BY-NC-SA-3.0"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", {"CC-BY-SA-4.0"}),
+    ("This work is licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+    ("distributed under the GNU Lesser General Public Licence, version 2.1", {"LGPL-2.1"}),
+    ("it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or", {"AGPL-3.0"}),
+    ("it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or", {"GPL-2.0"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+    ("# SPDX-License-Identifier: (gpl-2.0-or-later WITH Classpath-exception-2.0) OR EUPL-1.2 */", {"GPL-2.0", "EUPL-1.2"}),
+    ("Licensed under the Apache License, Version 2.0", {"Apache-2.0"}),
+])
+def test_license_versions(spark, text, expected):
+    docs = [(1, f"{numbered(0, 7)} {text} {numbered(0, 9)}", "a"), (2, text, "a")]
+    found = find_licenses(spark.createDataFrame(docs, DOCS)).collect()
+    assert {(r.doc_id, r.license_id) for r in found} == {(d, name) for d in (1, 2) for name in expected}
