@@ -1,10 +1,15 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-Vectors are scaled into the unit ball and lifted by one coordinate onto the sphere, where
-the largest inner product is the least distance. In each hash table a vector lies in the
-bucket of its cells along a few random Gaussian directions. A query visits buckets in the
-order of the probability that a neighbour at distance ``reach`` has moved there, until the
-visited ones add up to ``mass``. Candidates of all tables are ranked exactly.
+Vectors are hashed by direction alone, so that no length crowds the others into few
+buckets. In each hash table a vector lies in the bucket of its cells along a few random
+Gaussian directions. A query visits buckets in the order of the probability that a
+neighbour at distance ``reach`` has moved there, until the visited ones add up to
+``mass``. Candidates of all tables are ranked exactly.
+
+Long vectors can have a large inner product with queries of quite another direction, so
+the longest ones are compared with every query. A shorter vector that still beats them
+must lie in nearly the query's direction, where hashing finds it. Queries for which
+hashing finds too few candidates are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from retail_lifecycle.operators.ranking import cut_lineage
 
 #: Vectors, and queries, that one task compares at once.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 5_000
+#: About as many of the longest vectors are compared with every query.
+LONGEST = 5_000
 
 
 @dataclass(frozen=True)
@@ -86,9 +93,10 @@ def _compare(top: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             at = np.searchsorted(bucket, wanted := np.sort(codes.values.to_numpy()))
             at = at[(at < len(bucket)) & (bucket[np.minimum(at, len(bucket) - 1)] == wanted)]
             some = np.concatenate([np.arange(begin[k], end[k]) for k in at]) if len(at) else at
-            some = some[ids[some] != query]
+            rough = (own[begin[at[0]] : end[at[0]]] if len(at) == 1 else own[some]) @ vector
+            other = ids[some] != query
+            some, rough = some[other], rough[other]
             if len(some) > top:
-                rough = own[some] @ vector
                 some = some[rough >= np.partition(rough, -top)[-top] - 1e-9 * np.abs(rough).max()]
             if len(some):
                 # Summed in one order for every row, so that equal vectors get equal scores.
@@ -100,6 +108,18 @@ def _compare(top: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
+def _meet(queries: DataFrame, vectors: DataFrame, top: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+    """The best vectors for each query in each cell that both have; cells of many rows are split, and each part meets all parts of the other side."""
+    parts = lambda df, name, most: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / most).alias(name))
+    both = parts(vectors, "v_parts", BLOCK_VECTORS).join(parts(queries, "q_parts", block_queries), "cell")
+    both = F.broadcast(both)
+    every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+    left = queries.join(both, "cell").withColumn("q", F.pmod(F.xxhash64("id"), "q_parts")).withColumn("v", every("v_parts"))
+    right = vectors.join(both, "cell").withColumn("v", F.pmod(F.xxhash64("id"), "v_parts")).withColumn("q", every("q_parts"))
+    keys = ["cell", "q", "v"]
+    return left.select(*keys, "id", "vector", "codes").groupBy(*keys).cogroup(right.select(*keys, "id", "vector", "code").groupBy(*keys)).applyInArrow(_compare(top), "query_id long, vec_id long, score double")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, how: Hashing = Hashing(), vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each query its ``top`` best candidates: query_id, rank (from 1), vec_id, score.
 
@@ -113,10 +133,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, how: Hashing
     valid = F.forall(entry, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(entry, lambda x: x != 0)
     read = lambda df: df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")).where(F.col("id").isNotNull() & entry.isNotNull() & valid).distinct()
     usable = read(vectors)
-    sizes = usable.groupBy(F.size("v").alias("n")).agg(F.count(F.lit(1)).alias("rows"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)).alias("norm"))
-    most = sizes.orderBy(F.desc("rows"), "n").first()
-    dimensions, longest = (most["n"], most["norm"] ** 0.5) if most else (1, 1.0)
-    directions, shift = how.projections(dimensions + 1)
+    most = usable.groupBy(F.size("v").alias("n")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "n").first()
+    dimensions = most["n"] if most else 1
+    directions, shift = how.projections(dimensions)
     # Of equal vectors the smallest ids win every tie; one more, as a query isn't its own candidate.
     kept = (usable.where(F.size("v") == dimensions).groupBy("v", F.pmod("id", F.lit(64)).alias("part")).agg(F.slice(F.sort_array(F.collect_set("id")), 1, top + 1).alias("ids"))
             .groupBy("v").agg(F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, top + 1).alias("ids")).select(F.explode("ids").alias("id"), "v"))
@@ -124,11 +143,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, how: Hashing
     def place(batches: Iterator[pa.RecordBatch], search: bool) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
             own = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, dimensions)
-            norm = np.linalg.norm(own, axis=1, keepdims=True)
-            lifted = np.hstack([own / norm, np.zeros_like(norm)]) if search else np.hstack([own / longest, np.sqrt(np.maximum(0, 1 - (norm / longest) ** 2))])
+            unit = own / np.abs(own).max(1, keepdims=True)
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             packed = pa.array([x.tobytes() for x in own], pa.binary())
             for table in range(how.tables):
-                where = (lifted @ directions[table] + shift[table]) / how.width
+                where = (unit @ directions[table] + shift[table]) / how.width
                 if not search:
                     code = _codes(np.floor(where).astype(np.int64))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(code), table << 16) + (code >> 8 * (how.directions - 2))), batch.column("id"), packed, pa.array(code)], names=["cell", "id", "vector", "code"])
@@ -142,15 +161,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, how: Hashing
                     cell, name, value, codes = zip(*rows[k : k + 5000], strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(name), pa.array(value, pa.binary()), pa.array(codes, pa.list_(pa.int64()))], names=["cell", "id", "vector", "codes"])
 
-    index = cut_lineage(kept.mapInArrow(lambda b: place(b, False), "cell long, id long, vector binary, code long"))
-    asked = cut_lineage(read(queries).where(F.size("v") == dimensions).mapInArrow(lambda b: place(b, True), "cell long, id long, vector binary, codes array<long>"))
-    # Cells of many vectors or queries are split, and each part meets all parts of the other side.
-    parts = lambda df, name, most: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / most).alias(name))
-    both = parts(index, "v_parts", BLOCK_VECTORS).join(parts(asked, "q_parts", BLOCK_QUERIES), "cell")
-    every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
-    left = asked.join(both, "cell").withColumn("q", F.pmod(F.xxhash64("id"), "q_parts")).withColumn("v", every("v_parts"))
-    right = index.join(both, "cell").withColumn("v", F.pmod(F.xxhash64("id"), "v_parts")).withColumn("q", every("q_parts"))
-    keys = ["cell", "q", "v"]
-    found = left.select(*keys, "id", "vector", "codes").groupBy(*keys).cogroup(right.select(*keys, "id", "vector", "code").groupBy(*keys)).applyInArrow(_compare(top), "query_id long, vec_id long, score double")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All in one cell and bucket, where every query meets every vector."""
+        for batch in (b for b in batches if b.num_rows):
+            own = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, dimensions)
+            none = pa.array(np.zeros(len(own), np.int64))
+            yield pa.RecordBatch.from_arrays([none, batch.column("id"), pa.array([x.tobytes() for x in own], pa.binary()), none, pa.array([[0]] * len(own), pa.list_(pa.int64()))], names=["cell", "id", "vector", "code", "codes"])
+
+    together = lambda df: df.select("id", "v").mapInArrow(gather, "cell long, id long, vector binary, code long, codes array<long>")
+    kept, wanted = cut_lineage(kept), cut_lineage(read(queries).where(F.size("v") == dimensions))
+    # Equal lengths are told apart by a trace of the id's hash, so that a limit falls between them too.
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)) * (1 + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * 1e-12)
+    rows, asking = kept.count(), wanted.count()
+    block = min(BLOCK_QUERIES, max(50, asking // 64))
+    if rows <= LONGEST:
+        found = _meet(together(wanted), together(kept), top, block)
+    else:
+        limit = kept.agg(F.percentile_approx(length, 1 - LONGEST / rows, 100_000)).first()[0]
+        index = cut_lineage(kept.mapInArrow(lambda b: place(b, False), "cell long, id long, vector binary, code long"))
+        asked = cut_lineage(wanted.mapInArrow(lambda b: place(b, True), "cell long, id long, vector binary, codes array<long>"))
+        hashed = cut_lineage(_meet(asked, index, top).distinct())
+        enough = hashed.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= top)
+        found = (hashed.unionByName(_meet(together(wanted), together(kept.where(length >= limit)), top, block))
+                 .unionByName(_meet(together(wanted.join(enough, "id", "left_anti")), together(kept), top, block)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

@@ -117,6 +117,26 @@ def test_nearest_vectors(spark):
     assert set(rows) == set(best) and np.mean([len(set(rows[q]) & set(best[q])) / 5 for q in best]) >= 0.9
 
 
+@pytest.mark.parametrize("rows, lengths", [(21, "equal"), (6000, "one long"), (6000, "spread")])
+def test_nearest_vectors_of_unlike_lengths(spark, rows, lengths):
+    rng = np.random.default_rng(3)
+    own = rng.normal(size=(rows, 64))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    if lengths == "one long":
+        own[7] *= 1000
+    elif lengths == "spread":
+        own *= rng.lognormal(sigma=1.5, size=(rows, 1))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(own)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest(frame, frame.where("vec_id % 20 = 0")).collect():
+        found[r.query_id].add(r.vec_id)
+    scores = own[::20] @ own.T
+    scores[np.arange(len(scores)), np.arange(0, rows, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert all(len(found[q]) == 20 for q in range(0, rows, 20))
+    assert np.mean([len(found[20 * k] & set(b.tolist())) / 20 for k, b in enumerate(best)]) >= 0.9
+
+
 def test_quality(spark):
     docs = spark.createDataFrame([(i, numbered(i, i + 60) + "." if i % 3 else "### %%% " * 30, "a") for i in range(600)] + ODD, DOCS)
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)] + [(7, None), (None, 1)], "doc_id long, quality int")
