@@ -8,8 +8,8 @@ so few bits, and the full sets confirm it.
 Large groups never expand into pairs. Equal sets are one node. Of each band bucket the
 least member is the hub; every node is first held against its most similar hub. The
 components of these links leave few buckets that hold several components, and only there
-nodes outside the bucket's main component are held against the rest, in blocks that give
-back links alone.
+nodes outside the bucket's main component are held against the rest, in blocks of both
+that give back links alone.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from retail_lifecycle.llm.columns import free_name, in_pieces, list_column
 from retail_lifecycle.llm.components import components
@@ -28,7 +29,7 @@ from retail_lifecycle.llm.words import SPACES, mix, shingles, words
 from retail_lifecycle.operators.ranking import cut_lineage
 
 
-#: Nodes of a component that one task holds others against.
+#: Nodes on either side that one task holds against each other.
 BLOCK_NODES = 500
 
 
@@ -173,6 +174,19 @@ def _links_between(how: MinHash) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
+def _between(of_main: DataFrame, most: int) -> PandasCogroupedOps:
+    """Blocks of about ``most`` nodes outside each main component, each with every block of about ``most`` of all its nodes."""
+    outer = F.col("component") != F.col("main")
+    blocks = of_main.groupBy("main").agg(F.ceil(F.count_if(outer) / most).alias("lefts"), F.ceil(F.count(F.lit(1)) / most).alias("rights"))
+    dealt, every = of_main.join(blocks, "main"), lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+    part = lambda name: F.pmod(F.xxhash64("node"), name)
+    left = dealt.where(outer).withColumn("left", part("lefts")).withColumn("right", every("rights"))
+    right = dealt.where("lefts > 0").withColumn("right", part("rights")).withColumn("left", every("lefts"))
+    keys, columns = ["main", "left", "right"], [*of_main.columns, "left", "right"]
+    # Aliases tell the columns of both sides apart.
+    return left.select(columns).groupBy(*keys).cogroup(right.select(*(F.col(c).alias(c) for c in columns)).groupBy(*keys))
+
+
 def find_groups(docs: DataFrame, how: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document: doc_id, n_shingles, component_id (the least id that links reach).
 
@@ -203,11 +217,7 @@ def find_groups(docs: DataFrame, how: MinHash = MinHash(), doc_id: str = "doc_id
     mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
     opened = known.join(mixed, "band")
     of_main = cut_lineage(opened.groupBy("main", "node", "component").agg(F.first("signature").alias("signature")).join(sets, "node"))
-    blocks = of_main.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("blocks"))
-    of_main = of_main.join(blocks, "main")
-    outside = of_main.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-    others = of_main.select(*(F.col(c).alias(c) for c in outside.columns if c != "block"), F.pmod("node", "blocks").alias("block"))
-    more = outside.groupBy("main", "block").cogroup(others.groupBy("main", "block")).applyInArrow(_links_between(how), "a long, b long")
+    more = _between(of_main, BLOCK_NODES).applyInArrow(_links_between(how), "a long, b long")
     final = components(links.unionByName(more))
 
     ids = nodes.select("node", "doc_id").join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retail_lifecycle.llm.chat import format_chats, learned_text, read_chats
 from retail_lifecycle.llm.licenses import find_licenses
-from retail_lifecycle.llm.near_duplicates import MinHash, drop_near_duplicates, find_groups
+from retail_lifecycle.llm.near_duplicates import MinHash, _between, drop_near_duplicates, find_groups
 from retail_lifecycle.llm.neighbours import nearest
 from retail_lifecycle.llm.packing import best_fit, least_sequences, pack, token_pieces
 from retail_lifecycle.llm.quality import fit_quality, held_out, score_quality
@@ -38,6 +39,18 @@ def test_near_duplicates(spark):
     assert find_groups(frame.limit(0)).count() == 0
 
 
+def test_near_duplicate_blocks_are_bounded_and_whole(spark):
+    nodes = spark.range(300).selectExpr("0L main", "id node", "if(id < 100, 0L, id) component")
+
+    def pairs(left, right):
+        assert max(left.num_rows, right.num_rows) <= 60
+        a, b = (x.column("node").to_numpy() for x in (left, right))
+        return pa.table({"a": np.repeat(a, len(b)), "b": np.tile(b, len(a))})
+
+    found = _between(nodes, 30).applyInArrow(pairs, "a long, b long")
+    assert found.count() == found.distinct().count() == 200 * 300
+
+
 def test_repeated_passages(spark):
     docs = [(1, f"a  {numbered(0, 30)}", "a"), (2, f"b\n{numbered(5, 25)} c", "a"), (3, numbered(0, 19), "a"), (4, f"{numbered(40, 60)} {numbered(40, 60)}", "a"), *ODD]
     frame = spark.createDataFrame(docs, DOCS)
