@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from retail_lifecycle.llm.chat import format_chats, learned_text, read_chats
 from retail_lifecycle.llm.decontamination import find_matches, matched_words
 from retail_lifecycle.llm.licenses import find_licenses
+from retail_lifecycle.llm.mixing import mix_sources
 from retail_lifecycle.llm.near_duplicates import MinHash, find_groups
 from retail_lifecycle.llm.neighbours import nearest
 from retail_lifecycle.llm.packing import pack, token_pieces
 from retail_lifecycle.llm.quality import fit_quality, held_out, score_quality
 from retail_lifecycle.llm.repeats import remove_repeats
+from retail_lifecycle.llm.search import search
 from retail_lifecycle.llm.tokens import tokenizer_path
 from retail_lifecycle.llm.warc import read_records, write_archives
 from retail_lifecycle.llm.wavelet import read_token_files, write_token_files
+from retail_lifecycle.llm.whitening import fit_whitening, whiten
+from retail_lifecycle.operators.ranking import exact_rank
 
 #: Documents with a lower quality score are rejected.
 KEPT_FROM = 0.3
@@ -94,3 +98,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in every document."""
     return find_licenses(table(spark, folder, "documents"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=50)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn, in the order of their names."""
+    docs = table(spark, folder, "documents")
+    sources = exact_rank(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], "place")
+    mix = mix_sources(docs, sources.select("source", ((F.col("place") - 1) % 3 + 1).alias("weight")))
+    taken = mix.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+    return mix.documents.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along their sixteen leading principal components, each scaled to variance 1."""
+    entry_ok = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+    vectors = table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & F.forall("embedding", entry_ok))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    fit = fit_whitening(whole, components=16)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*[F.lit(float(e)) for e in fit.explained])
+    return (whiten(whole, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+                    shares[F.col("at")].alias("explained"), F.lit(fit.identity_error).alias("identity_error")))
