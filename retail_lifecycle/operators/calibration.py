@@ -37,13 +37,15 @@ def clv_calibration(raw: DataFrame, cutoff: dt.date | str = "2023-01-01") -> Dat
     start = F.to_timestamp_ntz(F.lit(str(cutoff)))
     year = (F.col("invoice_date") >= start) & (F.col("invoice_date") < start + F.expr("INTERVAL 12 MONTHS"))
     followed = clean_lines(raw.where(year)).groupBy("customer_id").agg(F.sum("line_revenue").alias("revenue"))
-    compared = (_forecasts(clean_lines(rfm.lines_before(raw, cutoff))).join(followed, "customer_id", "left")
-                .withColumn("actual", F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)")))
+    compared = cut_lineage(_forecasts(clean_lines(rfm.lines_before(raw, cutoff))).join(followed, "customer_id", "left")
+                           .withColumn("actual", F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)")))
 
     def error(forecast: str):
         return exact_mean(F.abs(F.col(forecast) - F.col("actual")), 2, 2, "decimal(20,2)")
 
-    return (compared.rollup("rfm_segment")
-            .agg(F.count(F.lit(1)).alias("customers"),
-                 *[F.sum(c).cast("decimal(20,2)").alias(f"{c}_revenue") for c in ("actual", "projected", "model")],
-                 error("projected").alias("projected_mean_error"), error("model").alias("model_mean_error")))
+    measures = [F.count(F.lit(1)).alias("customers"),
+                *[F.sum(c).cast("decimal(20,2)").alias(f"{c}_revenue") for c in ("actual", "projected", "model")],
+                error("projected").alias("projected_mean_error"), error("model").alias("model_mean_error")]
+    # Unlike a rollup, the total has its row without customers too.
+    total = compared.agg(*measures).withColumn("rfm_segment", F.lit(None).cast("string"))
+    return compared.groupBy("rfm_segment").agg(*measures).unionByName(total)

@@ -75,13 +75,15 @@ def period_counts(activity: DataFrame) -> DataFrame:
             .agg(F.count_distinct("customer_id").alias("active_customers")))
 
 
-def retention_from_counts(counts: DataFrame, sizes: DataFrame, keys: Sequence[str] = ("cohort_month",)) -> DataFrame:
-    """Join cell counts to cohort sizes and add the retention percentage.
+def retention_from_counts(counts: DataFrame, keys: Sequence[str] = ("cohort_month",)) -> DataFrame:
+    """Add each cohort's size and the retention percentage to its cell counts.
 
-    Both inputs have one row per cohort cell, bounded by months squared, so the
-    sizes side is broadcast.
+    A cohort's size is its count in period 0, so the lines are read once, for the counts.
+    A cohort has at most as many cells as there are months of trading.
     """
-    return (counts.join(F.broadcast(sizes), list(keys), "inner")
+    size = F.max(F.when(F.col("period_number") == 0, F.col("active_customers")))
+    return (counts.where(F.col("cohort_month").isNotNull())
+            .withColumn("cohort_size", size.over(Window.partitionBy(*keys))).where(F.col("cohort_size").isNotNull())
             .select(*keys, F.col("period_number").cast("int").alias("period_number"),
                     F.col("active_customers").cast("long").alias("active_customers"),
                     F.col("cohort_size").cast("long").alias("cohort_size"),
@@ -90,7 +92,7 @@ def retention_from_counts(counts: DataFrame, sizes: DataFrame, keys: Sequence[st
 
 def cohort_retention(activity: DataFrame) -> DataFrame:
     """Retention table: one row per (cohort month, period) with an active customer."""
-    return retention_from_counts(period_counts(activity), cohort_sizes(activity))
+    return retention_from_counts(period_counts(activity))
 
 
 def headline_retention(retention: DataFrame, periods: Sequence[int] = (1, 3, 6)) -> DataFrame:

@@ -76,11 +76,13 @@ def merge_new_lines(spark: SparkSession, stored_path: str, batch_raw: DataFrame)
     appended as new files. Rerunning the same merge inserts nothing, and a
     merge stopped before its commit left no rows behind.
     """
-    stored = spark.read.parquet(stored_path)
+    # The schema is given, as a store to which nothing was written yet has no files to tell it.
+    schema = clean_lines(batch_raw).withColumn(MONTH_COLUMN, invoice_month()).schema
+    stored = spark.read.schema(schema).parquet(stored_path)
     (new_clean_rows(stored, batch_raw)
      .hint("rebalance", MONTH_COLUMN)  # files follow the data's size, not tasks times months
      .write.mode("append").partitionBy(MONTH_COLUMN).parquet(stored_path))
-    return spark.read.parquet(stored_path).drop(MONTH_COLUMN)
+    return spark.read.schema(schema).parquet(stored_path).drop(MONTH_COLUMN)
 
 
 def load_month_cohorts(raw: DataFrame) -> DataFrame:
@@ -148,4 +150,4 @@ def cut_lineage_partitioned(df: DataFrame, column: str) -> DataFrame:
 
     path = f"{shared_folder(df.sparkSession)}/lineage/{uuid.uuid4().hex}"
     df.write.partitionBy(column).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

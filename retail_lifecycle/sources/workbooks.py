@@ -62,28 +62,20 @@ def _cell(pos_col: str) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
-def _days_from_1900(text: Column, day_offset: Column) -> Column:
-    """A day number as one of the 1900 date system; any other text as it is."""
-    day = F.when(text.rlike(_SERIAL) | text.rlike(_EXPONENT), F.trim(text).try_cast("decimal(20,10)"))
-    return F.when((day_offset != 0) & day.isNotNull(), (day + day_offset).cast("string")).otherwise(text)
-
-
 def union_sheets(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Data rows of every sheet that has all eight columns, as eight text columns.
 
     ``sheet_rows`` may have a column ``day_offset``, the days by which a workbook's day
-    numbers are behind those of the 1900 date system; without it they are none.
+    numbers are behind those of the 1900 date system. It is kept, as the cells are.
     """
     headers = normalize_headers(sheet_rows, aliases).where(F.col("missing_columns") == 0)
     data = sheet_rows.where(F.col("row_no") > 1)
     joined = data.join(headers, _SHEET, "inner")
-    cells = {c: _cell(f"pos_{c}") for c in SOURCE_COLUMNS}
-    if "day_offset" in sheet_rows.columns:
-        cells["invoice_date"] = _days_from_1900(cells["invoice_date"], F.col("day_offset"))
-    return joined.select(*_SHEET, "row_no", *[cell.alias(c) for c, cell in cells.items()])
+    offset = [c for c in sheet_rows.columns if c == "day_offset"]
+    return joined.select(*_SHEET, "row_no", *[_cell(f"pos_{c}").alias(c) for c in SOURCE_COLUMNS], *offset)
 
 
-_INTEGRAL = r"^\s*[+-]?([0-9]+)(\.[0-9]*)?\s*$"
+_PARTS = r"^\s*[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 _EXPONENT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+\s*$"
 _DATE_TEXT = r"^\s*([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\s*$"
@@ -92,17 +84,21 @@ _SERIAL = r"^\s*([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 def _integer(text: Column) -> Column:
     """An integral number ('13085', '13085.0' or '1.3085E4') as int; NULL when it is not one."""
-    number = F.when(text.rlike(_INTEGRAL) | text.rlike(_EXPONENT), F.trim(text).try_cast("decimal(38,10)"))
-    whole = F.when(number == F.floor(number), number)
-    return F.when(whole.between(-2147483648, 2147483647), whole.cast("int"))
+    digits, decimals = F.regexp_extract(text, _PARTS, 1), F.regexp_extract(text, _PARTS, 2)
+    exponent = F.when(text.rlike(_EXPONENT), F.regexp_extract(text, _PARTS, 3).try_cast("int")).otherwise(0)
+    # The last digit other than 0 must not stand behind the point, however far behind.
+    used = F.length(F.regexp_replace(F.concat(digits, decimals), "0+$", ""))
+    whole = (text.rlike(_NUMBER) | text.rlike(_EXPONENT)) & ((used == 0) | (used <= F.length(digits) + exponent))
+    number = F.when(whole, F.trim(text).try_cast("decimal(38,10)"))
+    return F.when(number.between(-2147483648, 2147483647), number.cast("int"))
 
 
-def _timestamp(text: Column) -> Column:
+def _timestamp(text: Column, day_offset: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or a serial day number, to the nearest second."""
     def part(i):
         return F.regexp_extract(text, _DATE_TEXT, i).try_cast("int")
     from_text = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"))
-    serial = F.trim(text).try_cast("decimal(20,10)")
+    serial = F.trim(text).try_cast("decimal(20,10)") + day_offset
     seconds = F.round(serial * 86400, 0).cast("long")
     from_serial = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
     return (F.when(text.rlike(_DATE_TEXT), from_text)
@@ -118,23 +114,24 @@ def _price(text: Column) -> Column:
     return F.when(F.abs(cents) < F.lit(10**10), cents.cast("decimal(12,2)"))
 
 
-def typed_columns() -> dict[str, Column]:
+def typed_columns(text_rows: DataFrame) -> dict[str, Column]:
     """Typed value of each of the eight text columns (NULL when empty or invalid)."""
+    day_offset = F.col("day_offset") if "day_offset" in text_rows.columns else F.lit(0)
     return {
         "invoice": F.col("invoice"),
         "stock_code": F.col("stock_code"),
         "description": F.col("description"),
         "quantity": _integer(F.col("quantity")),
-        "invoice_date": _timestamp(F.col("invoice_date")),
+        "invoice_date": _timestamp(F.col("invoice_date"), day_offset),
         "price": _price(F.col("price")),
         "customer_id": _integer(F.col("customer_id")),
         "country": F.col("country"),
     }
 
 
-def failure_reasons() -> dict[str, Column]:
+def failure_reasons(text_rows: DataFrame) -> dict[str, Column]:
     """Why a non-empty cell of each column cannot be typed, or NULL when it can."""
-    typed = typed_columns()
+    typed = typed_columns(text_rows)
     reasons = {}
     for name in SOURCE_COLUMNS:
         text = F.col(name)
@@ -153,7 +150,7 @@ def failure_reasons() -> dict[str, Column]:
 
 
 def _with_first_failure(text_rows: DataFrame) -> DataFrame:
-    reasons = failure_reasons()
+    reasons = failure_reasons(text_rows)
     first_col = F.lit(None).cast("string")
     first_reason = F.lit(None).cast("string")
     for name in reversed(SOURCE_COLUMNS):
@@ -165,7 +162,7 @@ def _with_first_failure(text_rows: DataFrame) -> DataFrame:
 def load_workbooks(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed rows of every usable sheet; rows with any cell that fails its type are left out."""
     checked = _with_first_failure(union_sheets(sheet_rows, aliases))
-    typed = typed_columns()
+    typed = typed_columns(checked)
     return (checked.where(F.col("_bad_column").isNull())
             .select(*_SHEET, "row_no", *[typed[c].alias(c) for c in SOURCE_COLUMNS]))
 

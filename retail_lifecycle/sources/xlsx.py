@@ -56,10 +56,10 @@ DAYS_TO_1904 = 1462
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, IndexError, ValueError,
               AttributeError, EOFError, OSError, RuntimeError, NotImplementedError)
 
-# XML namespaces of the workbook parts.
-MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+# Namespaces of the relationship ids in a workbook's sheet list: those of its usual and its strict
+# form. Elements have other names in each form too, and are matched without their namespace.
+REL_NS = ("http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+          "http://purl.oclc.org/ooxml/officeDocument/relationships")
 
 BATCH_ROWS = 10_000
 
@@ -76,9 +76,13 @@ def _column_index(letters: str) -> int:
     return index - 1
 
 
+def _is(element, name: str) -> bool:
+    return element.tag.rpartition("}")[2] == name
+
+
 def _text_of(element) -> str:
     """Text of a string item: plain, or in formatted runs; reading aids beside it don't count."""
-    texts = element.findall(f"{{{MAIN_NS}}}t") + element.findall(f"{{{MAIN_NS}}}r/{{{MAIN_NS}}}t")
+    texts = element.findall("{*}t") + element.findall("{*}r/{*}t")
     return "".join(t.text or "" for t in texts)
 
 
@@ -88,7 +92,7 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     out = []
     with book.open("xl/sharedStrings.xml") as part:
         for _, el in ElementTree.iterparse(part):
-            if el.tag == f"{{{MAIN_NS}}}si":
+            if _is(el, "si"):
                 out.append(_text_of(el))
                 el.clear()
     return out
@@ -97,14 +101,16 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
 def _sheets(book: zipfile.ZipFile) -> tuple[int, list[tuple[str, str]]]:
     """The workbook's day offset, and (sheet name, part path) in workbook order."""
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{{{PKG_REL_NS}}}Relationship")}
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("{*}Relationship")}
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
     out = []
-    for sheet in workbook.iter(f"{{{MAIN_NS}}}sheet"):
-        target = targets[sheet.get(f"{{{REL_NS}}}id")]
+    for sheet in workbook.findall("{*}sheets/{*}sheet"):
+        target = targets[next(filter(None, (sheet.get(f"{{{ns}}}id") for ns in REL_NS)), None)]
         path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         out.append((sheet.get("name"), path))
-    settings = workbook.find(f"{{{MAIN_NS}}}workbookPr")
+    if not out:
+        raise ValueError("no sheets")
+    settings = workbook.find("{*}workbookPr")
     from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
     return DAYS_TO_1904 if from_1904 else 0, out
 
@@ -112,15 +118,19 @@ def _sheets(book: zipfile.ZipFile) -> tuple[int, list[tuple[str, str]]]:
 def _cell_value(cell, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        inline = cell.find(f"{{{MAIN_NS}}}is")
+        inline = cell.find("{*}is")
         return _text_of(inline) if inline is not None else None
-    value = cell.find(f"{{{MAIN_NS}}}v")
+    value = cell.find("{*}v")
     if value is None or value.text is None:
         return None
     if kind == "s":
         return shared[int(value.text)]
     if kind == "b":
         return "TRUE" if value.text == "1" else "FALSE"
+    if kind == "d":
+        # An ISO 8601 date: '2021-01-02T07:51:00.000' or '2021-01-02'.
+        day, _, time = value.text.strip().removesuffix("Z").partition("T")
+        return f"{day} {time.split('.')[0] or '00:00:00'}"
     return value.text
 
 
@@ -133,16 +143,16 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, li
             width_hint = row_no = 0
             with book.open(path) as part:
                 for _, el in ElementTree.iterparse(part):
-                    if el.tag == f"{{{MAIN_NS}}}dimension":
+                    if _is(el, "dimension"):
                         last = (el.get("ref") or "").split(":")[-1]
                         match = _CELL_REF.match(last)
                         width_hint = _column_index(match.group(1)) + 1 if match else 0
                         continue
-                    if el.tag != f"{{{MAIN_NS}}}row":
+                    if not _is(el, "row"):
                         continue
                     cells: dict[int, str | None] = {}
                     next_col = 0
-                    for cell in el.iter(f"{{{MAIN_NS}}}c"):
+                    for cell in el.findall("{*}c"):
                         ref = cell.get("r")
                         col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
                         cells[col] = _cell_value(cell, shared)

@@ -39,3 +39,12 @@ def test_upsert_cohort_equals_full_cohort_and_resumes(spark, data_root, scratch_
     entries = store.entries("customer_cohort_current")
     assert (entries.select("run_key").distinct().count(), entries.count()) == (months, months + 1)
     assert applied < months
+
+
+def test_merge_and_upsert_into_empty_stores(spark, data_root, scratch_dir):
+    raw = read_invoice_lines(spark, str(data_root / "sf0.001"))
+    write_clean_store(clean_lines(raw.limit(0)), f"{scratch_dir}/clean")
+    assert merge_new_lines(spark, f"{scratch_dir}/clean", raw.limit(0)).count() == 0
+    assert as_bag(merge_new_lines(spark, f"{scratch_dir}/clean", raw).collect()) == as_bag(clean_lines(raw).collect())
+    cohorts = upsert_customer_cohort(StageStore(spark, f"{scratch_dir}/stages", "upsert_tests"), raw.limit(0), key="none")
+    assert cohorts.columns == ["customer_id", "cohort_month"] and cohorts.count() == 0

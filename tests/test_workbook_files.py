@@ -12,7 +12,12 @@ import pytest
 
 from retail_lifecycle.plans.loading import ensure_raw_table, load_workbook_files
 from retail_lifecycle.sources.stages import StageStore
-from retail_lifecycle.sources.xlsx import MAIN_NS, PKG_REL_NS, REL_NS, read_workbooks, workbook_files
+from retail_lifecycle.sources.xlsx import read_workbooks, workbook_files
+
+# XML namespaces of a workbook's parts.
+MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
 ALIASES = [("stockcode", "stock_code"), ("invoicedate", "invoice_date"), ("customerid", "customer_id")]
