@@ -182,6 +182,36 @@ def repeat_within_days(lines: DataFrame, cohorts: DataFrame, days: int = 90) ->
                     percent(F.col("repeat_customers"), F.col("customers")).alias("repeat_pct")))
 
 
+def first_two_purchases(lines: DataFrame) -> DataFrame:
+    """Per purchasing customer: the day of its first invoice and the days from it to the second, if there is one."""
+    inv = (purchases(lines).where(F.col("invoice_date").isNotNull())
+           .groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("t")))
+    w = Window.partitionBy("customer_id").orderBy("t", "invoice")
+    return (inv.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
+            .groupBy("customer_id")
+            .agg(F.to_date(F.min(F.when(F.col("_r") == 1, F.col("t")))).alias("first_day"),
+                 F.to_date(F.min(F.when(F.col("_r") == 2, F.col("t")))).alias("second_day"))
+            .select("customer_id", "first_day", F.datediff("second_day", "first_day").alias("days_to_second")))
+
+
+def second_purchase_survival(lines: DataFrame) -> DataFrame:
+    """Share of customers still without a second order, by days since their first.
+
+    The Kaplan-Meier estimate: customers who haven't ordered again count for as long as they
+    have been observed, up to the last day with a line, and then leave without lowering the
+    share. There is one row a day of waiting, however many customers there are.
+    """
+    last_day = lines.agg(F.to_date(F.max("invoice_date"))).scalar()
+    waited = F.coalesce("days_to_second", F.datediff(last_day, F.col("first_day")))
+    per_day = (first_two_purchases(lines).groupBy(waited.alias("days"))
+               .agg(F.count(F.lit(1)).alias("customers"), F.count("days_to_second").alias("second_buyers")))
+    # At most one row a day of trading from here on.
+    at_least = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    up_to = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_day.withColumn("at_risk", F.sum("customers").over(at_least)).where(F.col("second_buyers") > 0)
+            .select("days", "at_risk", "second_buyers", F.product(1 - F.col("second_buyers") / F.col("at_risk")).over(up_to).alias("share_waiting")))
+
+
 def second_purchase_timing(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Days from first to second purchase invoice, summarised per cohort.
 
@@ -190,15 +220,7 @@ def second_purchase_timing(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
     bounded by the calendar, it comes from a per-cohort histogram rather than
     a sort of all customers.
     """
-    inv = (purchases(lines).where(F.col("invoice_date").isNotNull())
-           .groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("t")))
-    w = Window.partitionBy("customer_id").orderBy("t", "invoice")
-    two = (inv.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
-           .groupBy("customer_id")
-           .agg(F.min(F.when(F.col("_r") == 1, F.col("t"))).alias("t1"),
-                F.min(F.when(F.col("_r") == 2, F.col("t"))).alias("t2"))
-           .where(F.col("t2").isNotNull())
-           .select("customer_id", F.datediff(F.to_date("t2"), F.to_date("t1")).alias("days")))
+    two = first_two_purchases(lines).where(F.col("days_to_second").isNotNull()).withColumnRenamed("days_to_second", "days")
     per_day = (two.join(cohorts.where(F.col("cohort_month").isNotNull()), "customer_id", "inner")
                .groupBy("cohort_month", "days").agg(F.count(F.lit(1)).alias("n")))
     cum = Window.partitionBy("cohort_month").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)

@@ -631,3 +631,88 @@ def customer_segment_history_job(spark: SparkSession, data_dir: str) -> DataFram
 def retention_heatmap_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatmap rows with active customer counts for months 0-12."""
     return cohorts.retention_heatmap_counts(_Derived(spark, data_dir).retention)
+
+
+# -- products bought together, returns, campaigns and daily monitoring -----------------
+
+def product_bundles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best partners of each product by how far their orders overlap."""
+
+    from retail_lifecycle.operators.bundles import product_bundles
+
+    return product_bundles(_lines(spark, data_dir))
+
+
+def recommend_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer to buy next, from partners of those it has."""
+
+    from retail_lifecycle.operators.bundles import product_bundles, recommend_products
+
+    lines = _lines(spark, data_dir)
+    return recommend_products(lines, product_bundles(lines))
+
+
+def match_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned product with the latest earlier purchase of it by the same customer."""
+
+    from retail_lifecycle.operators.returns import match_returns
+
+    return match_returns(_lines(spark, data_dir))
+
+
+def segment_campaign_test_job(spark: SparkSession, data_dir: str, start: str = "2023-01-01", days: int = 90) -> DataFrame:
+    """Buyers and revenue of each segment's campaign customers against its holdout.
+
+    Customers with a number divisible by ten are the holdout.
+    """
+
+    from retail_lifecycle.operators.campaigns import segment_campaign_test
+
+    segments_then = rfm.rfm_as_of(_raw(spark, data_dir), start)
+    return segment_campaign_test(segments_then, F.col("customer_id") % 10 == 0, _lines(spark, data_dir), start, days)
+
+
+def second_purchase_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still waiting for a second order by days since their first."""
+    return cohorts.second_purchase_survival(_lines(spark, data_dir))
+
+
+def unusual_sales_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's net revenue, what is usual for its weekday, and whether it is far from that."""
+
+    from retail_lifecycle.operators.daily import unusual_sales_days
+
+    return unusual_sales_days(_lines(spark, data_dir))
+
+
+def customers_in_date_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's buyers; estimate distinct buyers of every range of months from them."""
+
+    from retail_lifecycle.operators.daily import customers_in_date_range, daily_customers, month_ranges
+
+    stored = StageStore.for_session(spark).write(
+        daily_customers(_lines(spark, data_dir)), "daily_customers", "One sketch a day of its distinct buying customers; they can be merged.", ("sales_day",))
+    return customers_in_date_range(stored, month_ranges(stored))
+
+
+def churn_risk_job(spark: SparkSession, data_dir: str, start: str = "2023-01-01", days: int = 90) -> DataFrame:
+    """Each customer's chance of buying nothing in the ``days`` from ``start``, and what came of it."""
+
+    import datetime as dt
+
+    from retail_lifecycle.operators.churn import churn_risk
+
+    return churn_risk(_lines(spark, data_dir), rfm.rfm_as_of(_raw(spark, data_dir), start), dt.date.fromisoformat(start), days)
+
+
+def refresh_from_order_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages for a shop with tables of customers, orders and order lines; returns its segment summary.
+
+    Accounts 2n and 2n + 1 belong to one person. The stages are stored in a database of their own.
+    """
+
+    from retail_lifecycle.sources.orders import order_table_lines
+
+    customer, orders, lineitem = (read_table(spark, data_dir, name) for name in ("customer", "orders", "lineitem"))
+    lines = order_table_lines(customer, orders, lineitem, F.shiftright("c_custkey", 1))
+    return StageRun(StageStore.for_session(spark, "retail_orders"), lines, clean=lambda ready: ready).summary()

@@ -67,11 +67,16 @@ STAGE_ORDER = ("clean_lines", "customer_rfm", "cohort_retention", "customer_clv"
 
 
 class StageRun:
-    """One pass of the pipeline against a store, resumable by ``run_key``."""
+    """One pass of the pipeline against a store, resumable by ``run_key``.
 
-    def __init__(self, store: StageStore, raw: DataFrame, run_key: str | None = None):
+    ``clean`` makes clean lines of ``raw``; shops with other tables give their own.
+    """
+
+    def __init__(self, store: StageStore, raw: DataFrame, run_key: str | None = None,
+                 clean: Callable[[DataFrame], DataFrame] = clean_lines):
         self.store = store
         self.raw = raw
+        self.clean_raw = clean
         # A run without a key is new: nothing of it can have been committed yet.
         self.resumable = run_key is not None
         self.run_key = run_key or f"run-{uuid.uuid4().hex}"
@@ -88,7 +93,7 @@ class StageRun:
         return self.tables[name]
 
     def clean(self) -> DataFrame:
-        return self._table("clean_lines", lambda: clean_lines(self.raw))
+        return self._table("clean_lines", lambda: self.clean_raw(self.raw))
 
     def rfm(self) -> DataFrame:
         lines = self.clean()
@@ -122,10 +127,10 @@ class StageRun:
 def unfinished_run_key(store: StageStore, raw: DataFrame, name: str) -> str:
     """Key of the run ``name`` over the rows that ``raw`` has now: the stopped run's, if there is one.
 
-    A finished run, or lines loaded since, give a new key, so that every stage is rebuilt.
+    A finished run, or lines loaded or corrected since, give a new key, so that every stage is rebuilt.
     """
-    rows, latest = raw.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
-    prefix = f"{name}@{rows}@{latest}@"
+    rows, content = raw.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    prefix = f"{name}@{rows}@{content}@"
     finished = store.entries(STAGE_ORDER[-1]).where(F.col("run_key").startswith(prefix)).select("run_key").distinct()
     return f"{prefix}{finished.count()}"
 
