@@ -10,6 +10,7 @@ the blended frequency/monetary score names one of nine segments.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +76,11 @@ def customer_metrics(lines: DataFrame) -> DataFrame:
                     F.col("monetary").cast("decimal(20,2)").alias("monetary")))
 
 
-def rfm_scores(metrics: DataFrame, buckets: int = QUINTILES) -> DataFrame:
-    """Three global equal-count scores; ties are split by ascending customer id.
+def rfm_scores(metrics: DataFrame, buckets: int = QUINTILES, by: Sequence[str] = ()) -> DataFrame:
+    """Three equal-count scores; ties are split by ascending customer id.
+
+    Customers are scored against all others, or with ``by`` (for example a month) against
+    those with the same values there.
 
     Recency orders descending with NULL first (long ago or unknown scores 1),
     frequency ascending, monetary ascending with NULL last.
@@ -87,8 +91,8 @@ def rfm_scores(metrics: DataFrame, buckets: int = QUINTILES) -> DataFrame:
     and one frozen numbering serve all three scores. A final aggregation by
     customer puts the three scores back on one row.
     """
-    base = cut_lineage(metrics.select("customer_id", "recency_days", "frequency", "monetary"))
-    carried = [F.col(c) for c in ("customer_id", "recency_days", "frequency", "monetary")]
+    base = cut_lineage(metrics.select(*by, "customer_id", "recency_days", "frequency", "monetary"))
+    carried = [F.col(c) for c in (*by, "customer_id", "recency_days", "frequency", "monetary")]
 
     def measure(kind: str, nulls_after: Column, value: Column) -> DataFrame:
         return base.select(*carried, F.lit(kind).alias("_measure"),
@@ -98,12 +102,12 @@ def rfm_scores(metrics: DataFrame, buckets: int = QUINTILES) -> DataFrame:
             .unionByName(measure("f", F.lit(False), F.col("frequency")))               # ascending
             .unionByName(measure("m", F.col("monetary").isNull(), F.col("monetary"))))  # ascending, NULL last
     order = [F.col("_nulls_after").asc(), F.col("_value").asc_nulls_first(), F.col("customer_id").asc()]
-    ranked = equal_count_buckets(long, order, buckets, "_score", ["_measure"])
+    ranked = equal_count_buckets(long, order, buckets, "_score", ["_measure", *by])
 
     def score(kind: str) -> Column:
         return F.max(F.when(F.col("_measure") == kind, F.col("_score"))).cast("int")
 
-    return (ranked.groupBy("customer_id")
+    return (ranked.groupBy(*by, "customer_id")
             .agg(F.first("recency_days").alias("recency_days"), F.first("frequency").alias("frequency"),
                  F.first("monetary").alias("monetary"),
                  score("r").alias("r_score"), score("f").alias("f_score"), score("m").alias("m_score")))

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.operators.cleaning import clean_lines, valid_line
-from retail_lifecycle.operators.ranking import equal_count_buckets
-from retail_lifecycle.operators.rfm import QUINTILES, customer_rfm_from_raw, rfm_as_of, segment_of
+from retail_lifecycle.operators.rfm import customer_rfm_from_raw, rfm_as_of, rfm_scores, segment_of
 
 
 def segment_migration(raw: DataFrame, cutoff: dt.date | str = "2023-01-01") -> DataFrame:
@@ -89,13 +88,7 @@ def customer_segment_history(raw: DataFrame) -> DataFrame:
     Each month is scored on its own over the customers present then, exactly
     as the point-in-time segmentation would score it.
     """
-    metrics = _month_end_metrics(raw)
-    by_month = ["snapshot_month"]
-    cid = F.col("customer_id").asc()
-    scored = equal_count_buckets(metrics, [F.col("recency_days").desc_nulls_first(), cid], QUINTILES, "r_score",
-                                 by_month)
-    scored = equal_count_buckets(scored, [F.col("frequency").asc_nulls_first(), cid], QUINTILES, "f_score", by_month)
-    scored = equal_count_buckets(scored, [F.col("monetary").asc_nulls_last(), cid], QUINTILES, "m_score", by_month)
+    scored = rfm_scores(_month_end_metrics(raw), by=["snapshot_month"])
     fm = F.floor((F.col("f_score") + F.col("m_score") + 1) / 2).cast("int")
     return (scored.withColumn("fm_score", fm)
             .withColumn("rfm_segment", segment_of(F.col("r_score"), F.col("fm_score")))

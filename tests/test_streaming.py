@@ -16,9 +16,9 @@ import pytest
 
 from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.plans import jobs
-from retail_lifecycle.sql import reference_queries
 from retail_lifecycle.streaming import arrivals, lines
-from tests.compare import as_bag, diff, run_duck
+from tests.compare import as_bag, diff
+from tests.test_reports import REPORTS, Shop
 
 PARTS = 4
 
@@ -51,13 +51,13 @@ def _run_in_two_goes(spark, scratch_dir, ordered_lines, run):
 
 
 def _check(result, data_root, name):
-    got = result.collect()
-    if name in reference_queries():
-        cols, expected = run_duck(str(data_root / "sf0.001"), reference_queries()[name])
+    got, folder = result.collect(), str(data_root / "sf0.001")
+    if name in REPORTS:
+        expected = [tuple(r) for r in REPORTS[name](Shop(result.sparkSession, folder))]
     else:
-        batch = getattr(jobs, f"{name.removeprefix('stream_')}_job")(result.sparkSession, str(data_root / "sf0.001"))
-        cols, expected = batch.columns, batch.collect()
-    assert result.columns == list(cols)
+        batch = getattr(jobs, f"{name.removeprefix('stream_')}_job")(result.sparkSession, folder)
+        assert result.columns == batch.columns
+        expected = batch.collect()
     assert as_bag(got) == as_bag(expected), diff(got, expected)
 
 
