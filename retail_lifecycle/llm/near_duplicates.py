@@ -31,6 +31,8 @@ from retail_lifecycle.operators.ranking import cut_lineage
 
 #: Nodes on either side that one task holds against each other.
 BLOCK_NODES = 500
+#: Tasks over which the members of one component are spread when they are dealt into blocks.
+COPIES = 64
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,14 @@ def _minima(found: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _placed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Documents with a key by which to find them again, whatever rows repeat an id or have none."""
+    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    return plain.withColumn("place", F.xxhash64("doc_id", "text"))
+
+
 def sign(docs: DataFrame, how: MinHash, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each document: doc_id, n_shingles, node (a fingerprint of its set), bands, signature.
+    """For each document: doc_id, place (of its id and text), n_shingles, node (a fingerprint of its set), bands, signature.
 
     Documents without words have a null node and no bands. A signature is one array of
     longs: for each kept bit the bits of all minima.
@@ -103,15 +111,14 @@ def sign(docs: DataFrame, how: MinHash, doc_id: str = "doc_id", text: str = "tex
             band = mix(band + np.arange(how.bands, dtype=np.uint64))
             planes = np.packbits(np.stack([minima >> np.uint32(b) & np.uint32(1) for b in range(how.bits)], 1).astype(bool), axis=2) if len(minima) else np.zeros((0, how.bits, how.size // 8), np.uint8)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(counts), pa.array(node.astype(np.int64), mask=~some),
+                batch.column("doc_id"), batch.column("place"), pa.array(counts), pa.array(node.astype(np.int64), mask=~some),
                 list_column(pa.array(band.reshape(-1).view(np.int64)), some * how.bands),
                 list_column(pa.array(np.ascontiguousarray(planes).reshape(-1).view(np.int64)), some * (how.bits * how.size // 64)),
-            ], names=["doc_id", "n_shingles", "node", "bands", "signature"])
+            ], names=["doc_id", "place", "n_shingles", "node", "bands", "signature"])
 
     if how.size % 64:
         raise ValueError("bands * rows must be a multiple of 64")
-    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return plain.mapInArrow(run, "doc_id long, n_shingles long, node long, bands array<long>, signature array<long>")
+    return _placed(docs, doc_id, text).mapInArrow(run, "doc_id long, place long, n_shingles long, node long, bands array<long>, signature array<long>")
 
 
 def estimate(one: str, two: str, how: MinHash) -> Column:
@@ -149,7 +156,8 @@ def _links_between(how: MinHash) -> Callable[[pa.Table, pa.Table], pa.Table]:
     per, chance, share = how.size // 64, 2.0**-how.bits, round(how.threshold * 1_000_000)
 
     def planes(table: pa.Table) -> np.ndarray:
-        return table.column("signature").combine_chunks().flatten().to_numpy().reshape(table.num_rows, how.bits, per)
+        # Unsigned, as numpy counts the bits of a negative number's absolute value.
+        return table.column("signature").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(table.num_rows, how.bits, per)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         out: dict[str, list[int]] = {"a": [], "b": []}
@@ -178,7 +186,10 @@ def _between(of_main: DataFrame, most: int) -> PandasCogroupedOps:
     """Blocks of about ``most`` nodes outside each main component, each with every block of about ``most`` of all its nodes."""
     outer = F.col("component") != F.col("main")
     blocks = of_main.groupBy("main").agg(F.ceil(F.count_if(outer) / most).alias("lefts"), F.ceil(F.count(F.lit(1)) / most).alias("rights"))
-    dealt, every = of_main.join(blocks, "main"), lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+    # Each main component's row is copied, so that the members of a large one join in many tasks.
+    copies = blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    dealt = of_main.withColumn("copy", F.pmod(F.xxhash64("node"), F.lit(COPIES)).cast("int")).join(copies, ["main", "copy"]).drop("copy")
+    every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
     part = lambda name: F.pmod(F.xxhash64("node"), name)
     left = dealt.where(outer).withColumn("left", part("lefts")).withColumn("right", every("rights"))
     right = dealt.where("lefts > 0").withColumn("right", part("rights")).withColumn("left", every("lefts"))
@@ -195,15 +206,14 @@ def find_groups(docs: DataFrame, how: MinHash = MinHash(), doc_id: str = "doc_id
     that repeat an id are documents of their own with that id. An empty table stays empty.
     """
     signed = cut_lineage(sign(docs, how, doc_id, text))
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
-    members = nodes.select("node", "doc_id", "signature", F.explode("bands").alias("band"))
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("place").alias("place"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+    members = nodes.select("node", "doc_id", "place", "signature", F.explode("bands").alias("band"))
     full = members.groupBy("band").agg(F.min(F.struct("doc_id", "node", "signature")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = cut_lineage(members.join(full.select("band", "hub"), "band"))
 
     # The full sets of all nodes that share a bucket, each from the document that stands for it.
-    wanted = shared.select("node", F.col("doc_id").alias("wanted_id")).distinct()
-    texts = docs.select(F.col(doc_id).cast("long").alias("wanted_id"), F.col(text).cast("string").alias("text"))
-    sets = cut_lineage(_full_sets(texts.join(wanted, "wanted_id").select("node", "text"), how.shingle))
+    wanted = shared.select("node", "place").distinct()
+    sets = cut_lineage(_full_sets(_placed(docs, doc_id, text).join(wanted, "place").select("node", "text"), how.shingle))
 
     near = F.col("estimate") >= how.least_estimate
     first = (shared.where("node <> hub.node").withColumn("hub_signature", F.col("hub.signature")).withColumn("estimate", estimate("signature", "hub_signature", how)).where(near)
