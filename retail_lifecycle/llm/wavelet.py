@@ -31,6 +31,8 @@ from retail_lifecycle.operators.ranking import cut_lineage
 MAGIC = b"WMTX"
 #: Token ids that a shard holds before the next one begins; a longer document has one to itself.
 SHARD_TOKENS = 4_000_000
+#: Stands for a null id in the files.
+NO_ID = -(2**63)
 #: Tasks that read files, at most; each then reads several.
 MOST_TASKS = 20_000
 _WORD = 512
@@ -191,7 +193,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, doc_id:
                 if not held:
                     sum_held = 0
                 sum_held += int(b - a + 1)
-                names.append(batch.column("doc_id")[i].as_py() or 0)
+                names.append(NO_ID if (name := batch.column("doc_id")[i].as_py()) is None else name)
                 held.append(np.append(found.ids[a:b], np.uint32(end_id)))
         if held:
             yield flush()
@@ -216,7 +218,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 for k in range(0, len(ends), 2000):
                     part = slice(k, k + 2000)
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": shard.doc_ids[part], "start": start + begins[part], "n_tokens": (ends - begins)[part],
+                        "doc_id": pa.array(shard.doc_ids[part], pa.int64(), mask=shard.doc_ids[part] == NO_ID), "start": start + begins[part], "n_tokens": (ends - begins)[part],
                         "ids": pa.array([tokens[a:b].astype("<u4").tobytes() for a, b in zip(begins[part], ends[part], strict=True)], pa.binary())})
 
     tasks = min(max(1, files.count()), MOST_TASKS)
