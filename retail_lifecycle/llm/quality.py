@@ -136,11 +136,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
             found = statistics(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([x.tobytes() for x in found], pa.binary())], names=["id", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([x.tobytes() for x in found], pa.binary()), batch.column("label")], names=["id", "found", "label"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    found = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(run, f"id {kind}, found binary")
-    rows = found.join(chosen, F.col("id") == F.col("labelled")).select("id", "found", "label").dropDuplicates(["id"]).orderBy("id").collect()
+    # The chosen labels are ``sample`` at most, so every task can hold them and measure only their documents.
+    read = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
+    found = read.select("id", "text", "label").mapInArrow(run, f"id {kind}, found binary, label int")
+    rows = found.dropDuplicates(["id"]).orderBy("id").collect()
     if not rows:
         return fit_trees(np.zeros((0, 1)), np.zeros(0))
     return fit_trees(np.frombuffer(b"".join(r["found"] for r in rows), np.float32).reshape(len(rows), -1), np.array([r["label"] for r in rows], float))
