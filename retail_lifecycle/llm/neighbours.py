@@ -27,8 +27,8 @@ from retail_lifecycle.operators.ranking import cut_lineage
 
 #: Vectors, and queries, that one task compares at once.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 5_000
-#: About as many of the longest vectors are compared with every query.
-LONGEST = 5_000
+#: Share of all vectors, the longest ones, that are compared with every query.
+LONGEST = 0.02
 
 
 @dataclass(frozen=True)
@@ -168,21 +168,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, how: Hashing
             none = pa.array(np.zeros(len(own), np.int64))
             yield pa.RecordBatch.from_arrays([none, batch.column("id"), pa.array([x.tobytes() for x in own], pa.binary()), none, pa.array([[0]] * len(own), pa.list_(pa.int64()))], names=["cell", "id", "vector", "code", "codes"])
 
+    def _hashed(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+        """The best vectors in the buckets that each query visits."""
+        index = cut_lineage(vectors.mapInArrow(lambda b: place(b, False), "cell long, id long, vector binary, code long"))
+        asked = cut_lineage(queries.mapInArrow(lambda b: place(b, True), "cell long, id long, vector binary, codes array<long>"))
+        return _meet(asked, index, top).distinct()
+
     together = lambda df: df.select("id", "v").mapInArrow(gather, "cell long, id long, vector binary, code long, codes array<long>")
     kept, wanted = cut_lineage(kept), cut_lineage(read(queries).where(F.size("v") == dimensions))
     # Equal lengths are told apart by a trace of the id's hash, so that a limit falls between them too.
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)) * (1 + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * 1e-12)
-    rows, asking = kept.count(), wanted.count()
-    block = min(BLOCK_QUERIES, max(50, asking // 64))
-    if rows <= LONGEST:
-        found = _meet(together(wanted), together(kept), top, block)
-    else:
-        limit = kept.agg(F.percentile_approx(length, 1 - LONGEST / rows, 100_000)).first()[0]
-        index = cut_lineage(kept.mapInArrow(lambda b: place(b, False), "cell long, id long, vector binary, code long"))
-        asked = cut_lineage(wanted.mapInArrow(lambda b: place(b, True), "cell long, id long, vector binary, codes array<long>"))
-        hashed = cut_lineage(_meet(asked, index, top).distinct())
-        enough = hashed.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= top)
-        found = (hashed.unionByName(_meet(together(wanted), together(kept.where(length >= limit)), top, block))
-                 .unionByName(_meet(together(wanted.join(enough, "id", "left_anti")), together(kept), top, block)))
+    block = min(BLOCK_QUERIES, max(50, wanted.count() // 64))
+    limit = kept.agg(F.coalesce(F.percentile_approx(length, 1 - LONGEST, 100_000), F.lit(0.0))).first()[0]
+    hashed = cut_lineage(_hashed(kept, wanted))
+    enough = hashed.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= top)
+    found = (hashed.unionByName(_meet(together(wanted), together(kept.where(length >= limit)), top, block))
+             .unionByName(_meet(together(wanted.join(enough, "id", "left_anti")), together(kept), top, block)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
