@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_lifecycle.llm.columns import in_pieces
+from retail_lifecycle.llm.columns import free_name, in_pieces
 from retail_lifecycle.llm.tokens import SharedTokenizer
 from retail_lifecycle.operators.ranking import cut_lineage
 
@@ -72,13 +72,13 @@ def least_sequences(lengths: np.ndarray, capacity: int) -> int:
     return int((large + -(-middle // capacity)).max())
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best-fit decreasing: each piece's sequence and offset, and the room left in each sequence."""
+def best_fit(lengths: np.ndarray, capacity: int, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best-fit decreasing, or in another order: each piece's sequence and offset, and the room left in each sequence."""
     open_at: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set while a sequence has room for exactly r more
     left: list[int] = []
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    for i in np.argsort(-lengths, kind="stable").tolist():
+    for i in (np.argsort(-lengths, kind="stable") if order is None else order).tolist():
         length = int(lengths[i])
         fitting = rooms >> length
         if fitting:
@@ -97,19 +97,50 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset, np.array(left, np.int64)
 
 
-def _placer(capacity: int, length: str, most: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Packs a group. Unless certified or last, its emptiest sequences stay open, ``most`` pieces in all."""
+def repack(lengths: np.ndarray, capacity: int, sequence: np.ndarray, offset: np.ndarray, left: np.ndarray,
+           rounds: int = 30, taken: int = 300) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A packing with fewer sequences where exchanges find one, until it meets the lower bound.
+
+    Each round takes the emptiest sequences and as many others at random, and packs their
+    pieces anew, roughly by falling length. What needs more sequences is undone.
+    """
+    rng, least = np.random.default_rng(len(lengths)), least_sequences(lengths, capacity)
+    for _ in range(rounds):
+        if len(left) <= least:
+            break
+        some = np.unique(np.concatenate([np.argsort(-left, kind="stable")[:taken], rng.integers(0, len(left), taken)]))
+        own = np.flatnonzero(np.isin(sequence, some))
+        at, place, room = best_fit(lengths[own], capacity, np.argsort(-lengths[own] * rng.uniform(0.8, 1, len(own)), kind="stable"))
+        if len(room) <= len(some):
+            sequence, offset = sequence.copy(), offset.copy()
+            # Its sequences take the numbers of those taken apart, and the last ones move up.
+            number = np.arange(len(left))
+            number[np.setdiff1d(number, some)] = np.arange(len(left) - len(some))
+            sequence = number[sequence]
+            sequence[own], offset[own] = len(left) - len(some) + at, place
+            left = np.concatenate([np.delete(left, some), room])
+    return sequence, offset, left
+
+
+def _placer(capacity: int, length: str, most: int, level: int, last: bool, group: str, settled: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Packs a group until the bound certifies it.
+
+    What a group can't certify goes on with others: its emptiest sequences stay open, ``most``
+    pieces in all. The last group has no others and exchanges pieces among its own sequences.
+    """
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = frame[length].to_numpy(np.int64)
         sequence, offset, left = best_fit(lengths, capacity)
+        if last:
+            sequence, offset, left = repack(lengths, capacity, sequence, offset, left)
         reopened = np.zeros(len(left), bool)
         if not last and len(left) > least_sequences(lengths, capacity):
             emptiest = np.argsort(-left, kind="stable")
             taken = np.cumsum(np.bincount(sequence, minlength=len(left))[emptiest])
             reopened[emptiest[(taken <= most) & (left[emptiest] > 0)]] = True
-        group = int(frame["group"].iloc[0])
-        return frame.assign(sequence_id=(level << 58) + (group << 32) + sequence, offset=offset, group=group // MERGED, settled=~reopened[sequence])
+        number = int(frame[group].iloc[0])
+        return frame.assign(**{"sequence_id": (level << 58) + (number << 32) + sequence, "offset": offset, group: number // MERGED, settled: ~reopened[sequence]})
 
     return place
 
@@ -119,26 +150,26 @@ def pack(pieces: DataFrame, capacity: int = 4096, length: str = "length", group_
 
     Lengths lie between 1 and ``capacity``. Offsets in a sequence run from 0 without
     gaps. Keep large columns out and join them later. Repeated rows get places of their
-    own. An empty table stays empty. The columns group, settled, sequence_id and offset of
-    the input, if any, are replaced.
+    own. An empty table stays empty. The columns sequence_id and offset of the input, if
+    any, are replaced.
     """
-    rest = pieces.drop("group", "settled", "sequence_id", "offset")
+    rest = pieces.drop("sequence_id", "offset")
+    group, settled = free_name(rest, "group"), free_name(rest, "settled")
     # Frozen with a number for each row, so that a task that runs again deals alike.
-    rest = cut_lineage(rest.withColumn("group", F.monotonically_increasing_id()))
+    rest = cut_lineage(rest.withColumn(group, F.monotonically_increasing_id()))
     groups = max(1, -(-rest.count() // group_pieces))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema) + ", sequence_id long, offset long, settled boolean"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema) + f", sequence_id long, offset long, `{settled}` boolean"
     done, level = [], 0
-    now = rest.withColumn("group", F.pmod(F.xxhash64("group"), F.lit(groups)))
+    now = rest.withColumn(group, F.pmod(F.xxhash64(group), F.lit(groups)))
     while True:
         last = groups == 1
-
-        placed = cut_lineage(now.groupBy("group").applyInPandas(_placer(capacity, length, group_pieces // MERGED, level, last), schema))
-        done.append(placed.where("settled"))
-        now = placed.where("not settled").drop("sequence_id", "offset", "settled")
+        placed = cut_lineage(now.groupBy(group).applyInPandas(_placer(capacity, length, group_pieces // MERGED, level, last, group, settled), schema))
+        done.append(placed.where(F.col(settled)))
+        now = placed.where(~F.col(settled)).drop("sequence_id", "offset", settled)
         if last or now.isEmpty():
             break
         groups, level = -(-groups // MERGED), level + 1
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.drop("group", "settled")
+    return out.drop(group, settled)
