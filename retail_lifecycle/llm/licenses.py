@@ -65,7 +65,7 @@ class _Notice:
 
     def gives_way(self, other: _Notice) -> bool:
         """Whether the other one, found in the same place, says more: a version, or more words."""
-        return self.name != other.name and (other.name.startswith(f"{self.name}-") or self.text in other.text)
+        return self.name != other.name and (other.name.startswith(f"{self.name}-") or self.text != other.text and self.text in other.text)
 
 
 @dataclass(frozen=True)
@@ -139,6 +139,12 @@ def _share(found: Words, row: int, start: int, window: np.ndarray, notice: _Noti
     return best
 
 
+def _denied(found: Words, row: int, at: int) -> bool:
+    """Whether the word before a notice says that it doesn't hold."""
+    before = int(found.first[row]) + at - 1
+    return at > 0 and found.text[found.start[before] : found.end[before]].tobytes().lower() in (b"not", b"never")
+
+
 def _matches(parsed: Words, group: _Group, bands: list[dict[int, list[int]]], lowest: np.ndarray, least: float) -> Iterator[tuple[int, _Notice, float, int]]:
     """(row, notice, share of the notice, first word) of each window that holds a notice."""
     found, first = shingles(parsed, group.words)
@@ -180,7 +186,7 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     letters, digits and non-ASCII characters, with A-Z as a-z; "released", "distributed"
     and the like count as "licensed". Notices of fewer words than a shingle must occur
     word for word, and so must version numbers and conditions in any notice. A notice
-    without a version, or within a longer one, gives way to the fuller notice found there. Licenses
+    right after "not" or "never" doesn't count. One without a version, or within a longer one, gives way to the fuller notice found there. Licenses
     in SPDX-License-Identifier lines are found whether ``notices`` has them or not; "only"
     and "or later" are no part of an id. Documents without a notice, null and empty texts
     have no row; rows that repeat an id are scanned one by one.
@@ -193,7 +199,8 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
             parsed, best, of_row = _parsed(batch.column("text")), {}, defaultdict(list)
             for group, bands, lowest in _prepared(notices, shingle):
                 for row, notice, share, at in _matches(parsed, group, bands, lowest, least):
-                    of_row[row].append((notice, share, at, at + notice.size + group.words - 1))
+                    if not _denied(parsed, row, at):
+                        of_row[row].append((notice, share, at, at + notice.size + group.words - 1))
             found = [(row, notice.name, share, at) for row, own in of_row.items() for notice, share, at, end in own
                      if not any(a < end and at < b and notice.gives_way(other) for other, _, a, b in own)]
             for row, name, share, at in [*found, *((row, name, 1.0, at) for row, name, at in _tags(batch.column("text"), parsed))]:

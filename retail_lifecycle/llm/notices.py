@@ -64,6 +64,10 @@ _STANDARD = (
 )
 
 
+#: Licenses that are often offered side by side.
+_TOGETHER = (("MIT", "MIT"), ("GPL", "GPL"), ("LGPL", "LGPL"), ("BSD", "BSD"), ("MPL", "MPL"), ("Apache-2.0", "Apache 2.0"), ("GPL-2.0", "GPLv2"), ("GPL-3.0", "GPLv3"))
+
+
 def _numbers(version: str) -> set[str]:
     return {version, version.removesuffix(".0")}
 
@@ -90,6 +94,12 @@ def common_notices() -> tuple[tuple[str, str], ...]:
     found = dict.fromkeys(_STANDARD)
     for name, way in _names():
         found |= dict.fromkeys((name, f"Licensed under {put}{way}") for put in ("", "the ", "a ", "the terms of the "))
+        found |= dict.fromkeys((name, notice) for notice in (f"is {way} licensed", f"License: {way}"))
+    for name, (way, *short) in _NAMED:
+        found |= dict.fromkeys((name, f"The {way} ({x})") for x in short)
+    for one, first in _TOGETHER:
+        found |= dict.fromkeys((name, f"licensed under {put}{first} {joint} {second}") for other, second in _TOGETHER if second != first
+                               for name in (one, other) for put in ("", "the ") for joint in ("and", "or", "and the", "or the"))
     for family, name, _, versions in _VERSIONED[:5]:
         published = "as published by the Free Software Foundation"
         found[family, f"under the terms of the {name} {published}"] = None

@@ -1,11 +1,10 @@
-"""Substring de-duplication by relative Lempel-Ziv parsing.
+"""Substring de-duplication: words in windows that start earlier in the corpus are removed.
 
 Documents are written to blocks, and each block's windows of n consecutive words form an
-index. Every document is parsed against the index of every block, its own included: a
-factor is the longest stretch of words all of whose windows start earlier in the corpus.
-Parsing by single longest copies would miss windows that run over the end of one copy
-into the next; a factor here goes on over such boundaries as long as the window across
-them is known.
+index. Every document is held against the index of every block, its own included, and a
+duplicate span is the longest stretch of words all of whose windows start earlier. This is
+not a Lempel-Ziv parse, which follows one copy at a time and misses windows that run over
+the end of one copy into the next.
 
 To compare each block with every other, blocks send their distinct windows as sorted
 64-bit fingerprints, dealt by ranges of fingerprints. Each range tells each block which of

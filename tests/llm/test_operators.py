@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from retail_lifecycle.llm.chat import format_chats, learned_text, read_chats
 from retail_lifecycle.llm.licenses import find_licenses
 from retail_lifecycle.llm.near_duplicates import MinHash, _between, drop_near_duplicates, find_groups
 from retail_lifecycle.llm.neighbours import nearest
-from retail_lifecycle.llm.packing import best_fit, least_sequences, pack, token_pieces
+from retail_lifecycle.llm.packing import best_fit, least_sequences, pack, repack, token_pieces
 from retail_lifecycle.llm.quality import fit_quality, held_out, score_quality
 from retail_lifecycle.llm.repeats import remove_repeats
 from retail_lifecycle.llm.tokens import tokenizer_path
@@ -39,6 +40,33 @@ def test_near_duplicates(spark):
     assert find_groups(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_near_duplicates_equal_comparing_all(spark, seed):
+    rng, docs = random.Random(seed), []
+    for group in range(40):
+        own = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([1, 3, 12, 60, 200]))]
+        for _ in range(rng.choice([1, 2, 6])):
+            copy = list(own)
+            for _ in range(rng.choice([0, 0, 1, 2, 5])):
+                copy[rng.randrange(len(copy))] = f"x{rng.randrange(50)}"
+            docs.append((len(docs), " ".join(copy)))
+    # Unlike texts under one id, and texts without an id, are documents of their own.
+    docs += [(3, docs[20][1]), (3, docs[60][1] + " y"), (None, docs[9][1] + " z"), (None, docs[30][1])]
+    sets = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} for w in (text.lower().split() for _, text in docs)]
+    least = [d for d, _ in docs]
+    links = [(i, j) for i in range(len(docs)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    changed = True
+    while changed:
+        changed = False
+        for i, j in links:
+            known = [x for x in (least[i], least[j]) if x is not None]
+            if known and (least[i], least[j]) != (min(known),) * 2:
+                least[i] = least[j] = min(known)
+                changed = True
+    found = find_groups(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), MinHash(shingle=4)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == Counter((d, len(s), c) for (d, _), s, c in zip(docs, sets, least, strict=True))
+
+
 def test_near_duplicate_blocks_are_bounded_and_whole(spark):
     nodes = spark.range(300).selectExpr("0L main", "id node", "if(id < 100, 0L, id) component")
 
@@ -83,6 +111,18 @@ def test_bound_and_best_fit():
     assert len(left) == 2 and left.sum() == 0 and sorted(offset) == [0, 0, 6, 7]
 
 
+def test_exchanges_reach_the_bound():
+    # Best-fit decreasing puts 4 with 5 first, and then needs a sequence more than the bound.
+    lengths = np.array([5, 4, 3, 3, 3, 2] * 40 + [1] * 0)
+    before = best_fit(lengths, 10)
+    sequence, offset, left = repack(lengths, 10, *before, taken=5)
+    assert least_sequences(lengths, 10) <= len(left) <= len(before[2])
+    for k in range(len(left)):
+        own = np.flatnonzero(sequence == k)
+        order = own[np.argsort(offset[own])]
+        assert offset[order].tolist() == [0, *np.cumsum(lengths[order])[:-1]] and lengths[own].sum() == 10 - left[k]
+
+
 def test_archives(spark):
     pages = [(4, "http://b.example.org/x", "same"), (2, "http://a.example.org/y?q=1#z", "same"), (7, None, None), (8, "no url\n", ""), (9, "http://a.example.org/y?q=1", "é"), (9, "http://a.example.org/y?q=1", "é")]
     index = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), "2024-01-01T00:00:00Z")
@@ -100,10 +140,10 @@ def test_token_files(spark):
     assert matrix.decode().tolist() == values.tolist() == [matrix.access(i) for i in range(700)]
     places = np.flatnonzero(values == 5)
     assert matrix.rank(5, 600, 100) == np.count_nonzero(values[100:600] == 5) and matrix.select(5, 7) == places[7] and matrix.select(5, 700) == -1
-    docs = [(i, numbered(0, i), "a") for i in range(20, 0, -1)] + ODD[:4]
+    docs = [(i, numbered(0, i), "a") for i in range(20, 0, -1)] + [(0, "zero", "a"), *ODD]
     files = write_token_files(spark.createDataFrame(docs, DOCS), path := tokenizer_path("byte_bpe_50k.json"), shard_tokens=50)
     tokenizer, at = Tokenizer.from_file(path), 0
-    for row, (doc_id, text, _) in zip(sorted(read_token_files(files).collect(), key=lambda r: r.start), sorted(docs, key=lambda d: d[0]), strict=True):
+    for row, (doc_id, text, _) in zip(sorted(read_token_files(files).collect(), key=lambda r: r.start), sorted(docs, key=lambda d: -1 if d[0] is None else d[0]), strict=True):
         expected = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert (row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) == (doc_id, at, expected)
         at += len(expected)
@@ -130,7 +170,7 @@ def test_nearest_vectors(spark):
     assert set(rows) == set(best) and np.mean([len(set(rows[q]) & set(best[q])) / 5 for q in best]) >= 0.9
 
 
-@pytest.mark.parametrize("rows, lengths", [(21, "equal"), (6000, "one long"), (6000, "spread")])
+@pytest.mark.parametrize("rows, lengths", [(21, "equal"), (500, "equal"), (2000, "equal"), (6000, "equal"), (6000, "one long"), (6000, "alike"), (6000, "spread")])
 def test_nearest_vectors_of_unlike_lengths(spark, rows, lengths):
     rng = np.random.default_rng(3)
     own = rng.normal(size=(rows, 64))
@@ -139,6 +179,8 @@ def test_nearest_vectors_of_unlike_lengths(spark, rows, lengths):
         own[7] *= 1000
     elif lengths == "spread":
         own *= rng.lognormal(sigma=1.5, size=(rows, 1))
+    elif lengths == "alike":
+        own *= rng.lognormal(sigma=0.2, size=(rows, 1))
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(own)], "vec_id long, embedding array<double>")
     found = defaultdict(set)
     for r in nearest(frame, frame.where("vec_id % 20 = 0")).collect():
@@ -177,6 +219,11 @@ def test_licenses(spark, before):
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
     ("# SPDX-License-Identifier: (gpl-2.0-or-later WITH Classpath-exception-2.0) OR EUPL-1.2 */", {"GPL-2.0", "EUPL-1.2"}),
     ("Licensed under the Apache License, Version 2.0", {"Apache-2.0"}),
+    ("The MIT License (MIT) Copyright (c) 2020 Somebody", {"MIT"}),
+    ("This project is MIT licensed", {"MIT"}),
+    ("License: Apache 2.0", {"Apache-2.0"}),
+    ("Dual licensed under the MIT and GPL licenses", {"MIT", "GPL"}),
+    ("This is not licensed under the MIT License", set()),
 ])
 def test_license_versions(spark, text, expected):
     docs = [(1, f"{numbered(0, 7)} {text} {numbered(0, 9)}", "a"), (2, text, "a")]
