@@ -63,6 +63,8 @@ class StageStore:
         self.database = database
         # Commits made through this object, so reading them back needs no log scan.
         self._written: dict[tuple[str, str | None], dict] = {}
+        # Versions made through this object, the only ones that it may remove.
+        self._made: dict[str, list[dict]] = {}
 
     @classmethod
     def for_session(cls, spark: SparkSession, database: str = "retail") -> "StageStore":
@@ -76,14 +78,16 @@ class StageStore:
         return f"{self.root}/_commit_log"
 
     def _log(self) -> DataFrame:
+        """Commits whose version still exists; a removed one has a second record, without a path."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path)
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path)
+            return log.join(log.where(F.col("path").isNull()).select("version"), "version", "left_anti").select(*log.columns)
         except Exception as err:  # no commit yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
 
-    def _record(self, table: str, version: str, path: str, description: str, run_key: str | None) -> None:
+    def _record(self, table: str, version: str, path: str | None, description: str, run_key: str | None) -> None:
         values = (table, version, path, description, run_key, dt.datetime.now(dt.timezone.utc).isoformat())
         row = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
                                            for v, f in zip(values, _LOG_SCHEMA.fields)])
@@ -144,6 +148,7 @@ class StageStore:
                  "run_key": run_key}
         self._written[(table, run_key)] = entry
         self._written[(table, None)] = entry
+        self._made.setdefault(table, []).append(entry)
         self._register(table, path, description)
         return self.spark.read.parquet(path)
 
@@ -155,6 +160,30 @@ class StageStore:
         df = self.spark.read.parquet(entry["path"])
         return df.orderBy(*order_by) if order_by else df
 
+    def remove_replaced(self, tables: Sequence[str]) -> None:
+        """Remove the files of versions that this object wrote and has replaced since.
+
+        DataFrames that still read such a version fail from then on. Versions of
+        other runs stay; :meth:`replaced` lists them.
+        """
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for table in tables:
+            made = self._made.get(table, [])
+            while len(made) > 1:
+                entry = made[0]
+                # The record comes first: a stop in between leaves files that nothing reads.
+                self._record(table, entry["version"], None, entry["description"], entry["run_key"])
+                folder = jvm.org.apache.hadoop.fs.Path(entry["path"])
+                folder.getFileSystem(conf).delete(folder, True)
+                self._written = {k: e for k, e in self._written.items() if e["version"] != entry["version"]}
+                made.pop(0)
+
+    def replaced(self, tables: Sequence[str]) -> DataFrame:
+        """Versions of ``tables`` that a newer one has replaced and whose files are still there: table, path."""
+        log = self._log().where(F.col("table").isin(*tables))
+        newest = log.groupBy("table").agg(F.max("version").alias("newest"))
+        return log.join(newest, "table").where(F.col("version") < F.col("newest")).select("table", "path")
+
     def describe(self, table: str) -> str | None:
         """The recorded description of ``table``'s current version."""
         entry = self.latest(table)
