@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import is_purchase
+from retail_lifecycle.operators.ranking import cut_lineage
 
 # Quantile summaries keep rank error within n / ACCURACY: 1e-4 of the rows,
 # well inside the 1% the score and percentile reports allow.
@@ -58,8 +59,10 @@ def approx_rfm_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
 
     Frequency and monetary cuts are taken on ascending ranks and recency cuts
     on descending ranks (so its sketch runs over negated recency). The cut
-    values are a handful of numbers computed by one aggregation.
+    values are a handful of numbers computed by one aggregation. The metrics are
+    frozen first, as three passes read them.
     """
+    metrics = cut_lineage(metrics)
     counts = metrics.agg(F.count(F.lit(1)).alias("n"),
                          F.count_if(F.col("recency_days").isNull()).alias("r_nulls"),
                          F.count_if(F.col("monetary").isNull()).alias("m_nulls")).first()

@@ -24,7 +24,9 @@ def sessionize(points: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     invoices (distinct) and revenue (sum, NULL when every value is NULL).
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    pts = points.withColumn("day", F.to_date("invoice_date"))
+    # All lines of an order have its time, so one row an order is enough for everything below.
+    pts = (points.groupBy("customer_id", "invoice_date", "invoice").agg(F.sum("line_revenue").alias("line_revenue"))
+           .withColumn("day", F.to_date("invoice_date")))
 
     # 1. Sessions within each customer and day.
     by_time = Window.partitionBy("customer_id", "day").orderBy("invoice_date")

@@ -110,7 +110,7 @@ def upsert_customer_cohort(store: StageStore, raw: DataFrame, table: str = "cust
                            key: str = "cohort-upsert") -> DataFrame:
     """Apply every load month not yet applied under ``key``, in order; return the table.
 
-    Each month's contribution comes from one pass over the raw lines, frozen
+    Each month's contribution comes from one pass over the lines loaded since the last applied month, frozen
     in the shared checkpoint folder partitioned by load month, so applying a
     batch reads only its own partition. Every applied batch is a committed
     version of the table recorded with its month; a restart applies the
@@ -119,15 +119,15 @@ def upsert_customer_cohort(store: StageStore, raw: DataFrame, table: str = "cust
     the driver.
     """
     spark = raw.sparkSession
-    contributions = cut_lineage_partitioned(load_month_cohorts(raw), "load_month")
-    batches = [r[0] for r in contributions.select("load_month").distinct().orderBy("load_month").collect()]
     applied = (store.entries(table).where(F.col("run_key").startswith(f"{key}@"))
                .agg(F.max("run_key")).collect()[0][0])
-    last_applied = dt.date.fromisoformat(applied.split("@", 1)[1]) if applied else None
     current = store.read(table, run_key=applied) if applied else None
+    if applied:
+        last_applied = dt.date.fromisoformat(applied.split("@", 1)[1])
+        raw = raw.where(F.col("loaded_at") >= F.lit(last_applied).cast("timestamp_ntz"))
+    contributions = cut_lineage_partitioned(load_month_cohorts(raw), "load_month")
+    batches = [r[0] for r in contributions.select("load_month").distinct().orderBy("load_month").collect()]
     for month in batches:
-        if last_applied is not None and month < last_applied:
-            continue
         fresh = contributions.where(F.col("load_month") == F.lit(month)).select("customer_id", "new_month")
         if current is None:
             merged = fresh.select("customer_id", F.col("new_month").alias("cohort_month"))

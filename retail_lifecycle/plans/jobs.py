@@ -443,14 +443,14 @@ def load_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_workbook_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart-safe load of the workbooks in ``data_dir``; rows loaded per workbook.
 
-    The target folder is named after the input folder, so rerunning the job on
+    The raw table is named after the input folder, so rerunning the job on
     the same input resumes (or confirms) the same load.
     """
     from retail_lifecycle.plans.loading import resume_workbook_load
 
     store = StageStore.for_session(spark)
-    target = f"{store.root}/workbook_loads/{_input_key(data_dir)}"
-    return resume_workbook_load(spark, *_sheets(spark, data_dir), target=target)
+    name = f"raw_workbook_lines_{_input_key(data_dir)}"
+    return resume_workbook_load(spark, *_sheets(spark, data_dir), table=f"{store.database}.{name}", location=f"{store.root}/{name}")
 
 
 # -- segments over time, exports and incremental upkeep ------------------------------
@@ -573,7 +573,8 @@ def approx_monthly_customers_job(spark: SparkSession, data_dir: str) -> DataFram
 
     from retail_lifecycle.operators.approx import approx_monthly_customers
 
-    return approx_monthly_customers(_lines(spark, data_dir))
+    # Repeated lines don't change a sketch, so they need no shuffle to collapse.
+    return approx_monthly_customers(cleaning.flag_lines(cleaning.filter_valid_lines(_raw(spark, data_dir))))
 
 
 def approx_order_value_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

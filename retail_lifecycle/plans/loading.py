@@ -4,7 +4,7 @@
 quarantine list and the batch profile to the stage store, and appends the
 loaded rows to the raw table. ``load_workbook_files`` does the same from the
 workbook files themselves. ``resume_workbook_load`` is the restart-safe
-form: each workbook's rows land in their own partition of the target folder,
+form: each workbook's rows land in their own partition of a raw table,
 replaced whole at job commit, and finished workbooks are recorded, so a rerun
 after any stop skips them and never loads a workbook twice or in part.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from retail_lifecycle.operators.quality import load_profile
 from retail_lifecycle.operators.ranking import cut_lineage
+from retail_lifecycle.plans.pipeline import refresh_all_stages
 from retail_lifecycle.sources import workbooks
 from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA, conform
@@ -33,11 +34,15 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def ensure_raw_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the namespace and the typed raw-lines table at ``location`` if absent."""
+def ensure_raw_table(spark: SparkSession, table: str, location: str, partition: str | None = None) -> None:
+    """Create the namespace and the typed raw-lines table at ``location`` if absent.
+
+    ``partition`` names a text column more, by which the table is partitioned.
+    """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(INVOICE_LINES_SCHEMA)}) USING parquet "
+    more, by = (f", {partition} STRING", f"PARTITIONED BY ({partition}) ") if partition else ("", "")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(INVOICE_LINES_SCHEMA)}{more}) USING parquet {by}"
               f"LOCATION '{location}' COMMENT '{RAW_TABLE_DESCRIPTION}'")
 
 
@@ -106,48 +111,49 @@ def _finished(spark: SparkSession, progress: str) -> DataFrame:
 
 
 def workbook_key(file_name):
-    """Partition value naming one workbook's rows in the target folder."""
+    """Partition value naming one workbook's rows in a raw table kept by workbook."""
     return F.sha2(file_name, 256)
 
 
-def resume_workbook_load(spark: SparkSession, sheet_rows: DataFrame, aliases: DataFrame, target: str,
+def resume_workbook_load(spark: SparkSession, sheet_rows: DataFrame, aliases: DataFrame, table: str, location: str,
                          loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load every unfinished workbook into ``target`` exactly once; report rows per workbook.
+    """Load every unfinished workbook into a raw-lines table exactly once; report rows per workbook.
 
-    One Spark job writes all pending workbooks, partitioned by workbook, with
-    dynamic partition overwrite: a workbook's partition is replaced whole when
+    ``table`` is created at ``location`` if absent, partitioned by workbook, and read like
+    any other raw-lines table. One Spark job writes all pending workbooks with dynamic
+    partition overwrite: a workbook's partition is replaced whole when
     the job commits, so a job stopped before commit leaves nothing and a rerun
     of a workbook replaces rather than adds. After the commit the workbooks
-    are recorded as finished (``<target>_progress``) and skipped from then on.
+    are recorded as finished (``<location>_progress``) and skipped from then on.
     """
-    progress = f"{target.rstrip('/')}_progress"
+    ensure_raw_table(spark, table, location, partition="workbook")
+    progress = f"{location.rstrip('/')}_progress"
     files = sheet_rows.select("file_name").distinct()
     done = _finished(spark, progress).select("file_name").distinct()
-    pending = files.join(done, "file_name", "left_anti")
+    pending = cut_lineage(files.join(done, "file_name", "left_anti"))
     pending_rows = sheet_rows.join(pending, "file_name", "left_semi")
-    loaded = workbooks.load_workbooks(pending_rows, aliases)
-    stamp = ntz_literal(loaded_at or now_ntz())
-    (workbooks.as_raw_lines(loaded, stamp)
+    loaded = workbooks.as_raw_lines(workbooks.load_workbooks(pending_rows, aliases), ntz_literal(loaded_at or now_ntz()))
+    (conform(loaded, INVOICE_LINES_SCHEMA)
      .withColumn("workbook", workbook_key(F.col("source_file")))
      .hint("rebalance", "workbook")  # few files for each workbook, however many tasks there are
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("workbook").parquet(target))
+     # Inserting into the table would follow the session's overwrite setting and could replace it whole.
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workbook").parquet(location))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
     finished_now = pending.select("file_name", F.lit(dt.datetime.now(dt.timezone.utc).isoformat())
                                   .alias("finished_at"))
     finished_now.coalesce(1).write.mode("append").json(progress)
-    return workbook_rows_loaded(spark, files, target)
-
-
-def workbook_rows_loaded(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
-    """Rows in ``target`` per workbook, 0 for a workbook with nothing loaded."""
-    try:
-        schema = T.StructType(INVOICE_LINES_SCHEMA.fields + [T.StructField("workbook", T.StringType())])
-        loaded = spark.read.schema(schema).parquet(target)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            loaded = spark.createDataFrame([], INVOICE_LINES_SCHEMA)
-        else:
-            raise
-    counts = loaded.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.table(table).groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
     return (files.join(counts, "file_name", "left")
             .select("file_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows_loaded")))
+
+
+def refresh_from_workbooks(store: StageStore, files: DataFrame, aliases: DataFrame, raw_table: str) -> DataFrame:
+    """Load workbooks into the raw table, rebuild every stage from it and return the segment summary.
+
+    The raw table is created if absent. Loading the same workbooks again adds repeated
+    lines, which cleaning collapses; workbooks that can't be read stop nothing.
+    """
+    ensure_raw_table(store.spark, raw_table, f"{store.root}/{raw_table.split('.')[-1]}")
+    load_workbook_files(store, files, aliases, raw_table)
+    return refresh_all_stages(store, store.spark.table(raw_table))

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from retail_lifecycle.operators.cleaning import clean_lines
 from retail_lifecycle.plans.loading import resume_workbook_load
 from retail_lifecycle.sources import workbooks
 
@@ -86,12 +87,17 @@ def test_typing_and_quarantine(books, aliases):
 
 
 def test_resume_loads_each_workbook_once(spark, books, aliases, scratch_dir):
-    target = f"{scratch_dir}/raw"
-    only_a = books.where("file_name = 'a.xlsx'")
-    first = {r.file_name: r.rows_loaded for r in resume_workbook_load(spark, only_a, aliases, target).collect()}
-    assert first == {"a.xlsx": 4}
-    again = {r.file_name: r.rows_loaded for r in resume_workbook_load(spark, books, aliases, target).collect()}
-    assert again == {"a.xlsx": 4, "b.xlsx": 1}
-    third = {r.file_name: r.rows_loaded for r in resume_workbook_load(spark, books, aliases, target).collect()}
-    assert third == again
-    assert spark.read.parquet(target).count() == 5
+    def load(rows):
+        got = resume_workbook_load(spark, rows, aliases, "workbook_tests.resumed", f"{scratch_dir}/raw")
+        return {r.file_name: r.rows_loaded for r in got.collect()}
+
+    assert load(books.where("file_name = 'a.xlsx'")) == {"a.xlsx": 4}
+    assert load(books) == {"a.xlsx": 4, "b.xlsx": 1}
+    assert load(books) == {"a.xlsx": 4, "b.xlsx": 1}
+    # A stop between the commit and its record: the workbook is loaded again, and still once.
+    lost = f"{scratch_dir}/other"
+    spark.read.parquet(f"{scratch_dir}/raw").write.partitionBy("workbook").parquet(lost)
+    spark.sql("DROP TABLE workbook_tests.resumed")
+    resume_workbook_load(spark, books, aliases, "workbook_tests.resumed", lost)
+    raw = spark.read.parquet(lost)
+    assert raw.count() == 5 and clean_lines(raw).count() == clean_lines(workbooks.load_workbooks(books, aliases)).count()
