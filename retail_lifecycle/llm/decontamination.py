@@ -7,16 +7,20 @@ neighbouring words also stand side by side in an item can hold a match, so the r
 of a document never reaches the automaton.
 
 Items are taken in blocks of a bounded number of words, each block's automaton is
-broadcast, and every document passes every block.
+broadcast, and every document passes every block. Of all passes but the last only the
+matches are kept, so further blocks read texts but don't write them again.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,10 +167,10 @@ def _scan(batch: pa.RecordBatch, text: str, names: list[str], automaton: SuffixA
                     change[k - size + 1] += 1
                     change[k + 1] -= 1
                     items[row].add(item)
-    if names[0] in batch.schema.names:
+    if names[1] in batch.schema.names:
         for row, (spans, before) in enumerate(zip(batch.column(names[1]).to_pylist(), batch.column(names[2]).to_pylist(), strict=True)):
-            items[row].update(before)
-            for span in spans:
+            items[row].update(before or ())
+            for span in spans or ():
                 change[found.first[row] + span["first"]] += 1
                 change[found.first[row] + span["last"] + 1] -= 1
         batch = batch.select([c for c in batch.schema.names if c not in names])
@@ -203,19 +207,36 @@ def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     names = [free_name(docs, x) for x in ("n_words", "matched_spans", "matched_items")]
     ddl = f"`{names[0]}` long, `{names[1]}` array<struct<first:int,last:int>>, `{names[2]}` array<string>"
     schema = with_fields(docs, ddl)
-    found = docs
-    for k, block in enumerate(_blocks(items, item_id, item_text, block_words)):
+
+    def scanned(frame: DataFrame, block: list[tuple[str, np.ndarray]], schema, only_matches: bool) -> tuple[DataFrame, Broadcast]:
         automaton = SuffixAutomaton.of(block, window)
         keys = np.sort(np.fromiter(automaton.vocabulary if automaton.shortest == 1 else automaton.pairs, np.uint64))
         sieve = np.zeros(1 << 20, bool)
         sieve[(keys >> np.uint64(44)).astype(np.int64)] = True
         shared = spark.sparkContext.broadcast((automaton, keys, sieve))
 
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_pieces(batches, text):
-                yield _scan(batch, text, names, *shared.value)
-
-        found = (cut_lineage(found) if k else found).mapInArrow(scan, schema)
+                out = _scan(batch, text, names, *shared.value)
+                if only_matches:
+                    out = out.filter(pc.greater(pc.list_value_length(out.column(names[2])), 0)).select([row, *names[1:]])
+                yield out
+
+        return frame.mapInArrow(scan, schema), shared
+
+    blocks = _blocks(items, item_id, item_text, block_words)
+    last, row, found, matches = next(blocks), free_name(docs, "row"), docs, []
+    for block in blocks:
+        if not matches:
+            found = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+        some, shared = scanned(found.select(row, text), last, f"`{row}` long, {ddl.split(', ', 1)[1]}", True)
+        matches.append(cut_lineage(some))
+        shared.destroy()
+        last = block
+    if matches:
+        by_row = reduce(DataFrame.unionAll, matches).groupBy(row).agg(*(F.flatten(F.collect_list(c)).alias(c) for c in names[1:]))
+        found = found.join(by_row, row, "left").drop(row)
+    found, _ = scanned(found, last, schema, False)
     return found, names
 
 
