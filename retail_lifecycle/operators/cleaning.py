@@ -48,12 +48,13 @@ def filter_valid_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*SOURCE_COLUMNS).where(valid_line())
 
 
-def flag_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_cancellation`` and ``line_revenue`` to eight-column lines."""
+def flag_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """Add ``is_cancellation`` and ``line_revenue`` to eight-column lines; ``carried`` columns come last."""
     return lines.select(
         *SOURCE_COLUMNS,
         is_cancellation(F.col("invoice")).alias("is_cancellation"),
         line_revenue(F.col("quantity"), F.col("price")).alias("line_revenue"),
+        *carried,
     )
 
 

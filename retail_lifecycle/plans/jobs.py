@@ -401,14 +401,15 @@ def _sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # incremental tables); part of every resumable target's name, so state written
 # under an older layout is never resumed by newer code.
 STATE_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
-def _input_key(data_dir: str) -> str:
+def _input_key(data_dir: str, layout: str = STATE_LAYOUT) -> str:
     """Name of the resumable state belonging to one input folder."""
     import hashlib
 
     digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{STATE_LAYOUT}_{digest}"
+    return f"{layout}_{digest}"
 
 
 def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,7 +518,7 @@ def _stream_home(spark: SparkSession, data_dir: str, what: str) -> tuple[StageSt
     """
     from retail_lifecycle.sources.stages import shared_folder
 
-    name = f"{what}_{_input_key(data_dir)}"
+    name = f"{what}_{_input_key(data_dir, STREAM_LAYOUT)}"
     home = f"{shared_folder(spark)}/streams/{name}"
     return StageStore(spark, f"{home}/tables", "retail_streams"), name, f"{home}/checkpoint"
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins from measured sizes, coalesces small
 # shuffle partitions and splits skewed join partitions (one account can hold
-# a tenth of all lines). Streaming de-duplication state lives in RocksDB on
+# a tenth of all lines). State of streaming aggregations lives in RocksDB on
 # local disk with checkpointed snapshots instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",

@@ -1,16 +1,10 @@
-"""Streaming jobs whose state is kept as batch-keyed tables next to the checkpoint.
-
-Each micro-batch writes what it adds (rows seen, arrival maxima, aggregate
-deltas, session lists) into ``<home>/<table>/batch=<id>`` folders, replacing
-that folder if the batch is replayed, and reads earlier state only from
-batches with smaller ids. A batch is therefore idempotent, and a restarted
-query continues from its checkpoint without losing or repeating rows.
+"""Streaming jobs that depend on when lines arrived or on a customer's other purchases.
 
 ``stream_hourly_country_revenue`` applies a watermark defined by arrivals:
 the watermark of a load (one ``loaded_at`` value) is the latest invoice time
 of all earlier loads minus three days, so the result does not depend on how
 loads are grouped into micro-batches. ``stream_shopping_sessions`` keeps the
-de-duplicated purchase points and recomputes the sessions of the customers a
+de-duplicated purchases and recomputes the sessions of the customers a
 batch touches, so a late purchase can join or merge sessions.
 """
 
@@ -20,89 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_purchase
-from retail_lifecycle.operators.cleaning import flag_lines, valid_line
+from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.operators.sessions import sessionize
-from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA
+from retail_lifecycle.streaming.batches import BatchTables, NewLines
 from retail_lifecycle.streaming.lines import read_line_stream, run_available
 
 WATERMARK_DAYS = 3
 
 
-class BatchTables:
-    """Batch-keyed state tables under one folder."""
-
-    def __init__(self, spark: SparkSession, home: str):
-        self.spark = spark
-        self.home = home.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.home}/{table}"
-
-    def put(self, df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(table)}/batch={batch_id}")
-
-    def read(self, table: str, schema: T.StructType, before: int | None = None,
-             partition_columns: tuple[T.StructField, ...] = ()) -> DataFrame:
-        full = T.StructType(schema.fields + list(partition_columns) + [T.StructField("batch", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.path(table))
-        except Exception as err:  # no batch written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], full)
-            raise
-        return df if before is None else df.where(F.col("batch") < before)
-
-
-_LINE_SCHEMA = T.StructType([f for f in INVOICE_LINES_SCHEMA.fields if f.name in SOURCE_COLUMNS])
-
-# Rows seen so far are stored by invoice month, so probing them with a batch
-# reads only the months the batch touches (dynamic partition pruning).
-_SEEN_MONTH = T.StructField("invoice_month", T.DateType())
-_NO_MONTH = "1900-01-01"
-
-
-def _invoice_month():
-    return F.coalesce(F.trunc(F.to_date("invoice_date"), "month"), F.lit(_NO_MONTH).cast("date"))
-
-
-def read_seen(tables: "BatchTables", before: int) -> DataFrame:
-    return tables.read("seen", _LINE_SCHEMA, before=before, partition_columns=(_SEEN_MONTH,))
-
-
-def put_seen(tables: "BatchTables", rows: DataFrame, batch_id: int) -> None:
-    tables.put(rows.select(*SOURCE_COLUMNS).withColumn("invoice_month", _invoice_month()), "seen", batch_id,
-               ("invoice_month",))
-
-
-def _same(left: str, right: str):
-    cond = None
-    for c in SOURCE_COLUMNS:
-        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Valid distinct rows of the batch never seen before, with their first arrival.
-
-    The rows already seen are found by probing the seen table with the
-    batch's (size-checked, broadcast) keys, so the growing seen table is
-    scanned, not shuffled.
-    """
-    fresh = (batch.where(valid_line())
-             .groupBy(*SOURCE_COLUMNS).agg(F.min("loaded_at").alias("arrival")))
-    probe = fresh.select(*SOURCE_COLUMNS).withColumn("invoice_month", _invoice_month())
-    same_month = F.col("s.invoice_month") == F.col("b.invoice_month")
-    already = (seen.select(*SOURCE_COLUMNS, "invoice_month").alias("s")
-               .join(probe.alias("b"), same_month & _same("s", "b"), "left_semi")
-               .select(*SOURCE_COLUMNS))
-    return fresh.alias("x").join(already.alias("a"), _same("x", "a"), "left_anti").select(*fresh.columns)
-
-
 _ARRIVALS = T.StructType([T.StructField("loaded_at", T.TimestampNTZType()),
                           T.StructField("latest", T.TimestampNTZType())])
 _DELTAS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
@@ -123,27 +42,38 @@ class HourlyCountryRevenue:
     def __init__(self, tables: BatchTables, watermark_days: int = WATERMARK_DAYS):
         self.tables = tables
         self.days = watermark_days
+        self.lines = NewLines(tables)
+
+    def _watermarks(self, loads: DataFrame) -> DataFrame:
+        """Every load's watermark, from the latest invoice times of earlier loads.
+
+        Loads are compared within their day, and days by their latest times, so no task meets all loads.
+        """
+        loads = loads.withColumn("load_day", F.to_date("loaded_at"))
+        before = (Window.unboundedPreceding, -1)
+        days = (loads.groupBy("load_day").agg(F.max("latest").alias("latest"))
+                .select("load_day", F.max("latest").over(Window.orderBy("load_day").rowsBetween(*before)).alias("earlier_days")))
+        same_day = F.max("latest").over(Window.partitionBy("load_day").orderBy("loaded_at").rowsBetween(*before))
+        return (loads.select("loaded_at", "load_day", same_day.alias("earlier")).join(F.broadcast(days), "load_day")  # one row per day
+                .select("loaded_at", (F.greatest("earlier", "earlier_days") - F.expr(f"INTERVAL {self.days} DAYS")).alias("watermark")))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         t = self.tables
-        arrivals = batch.groupBy("loaded_at").agg(F.max("invoice_date").alias("latest"))
-        known = t.read("arrivals", _ARRIVALS, before=batch_id).drop("batch")
-        # One row per load; the watermark of a load looks only at earlier loads.
-        every = known.unionByName(arrivals).groupBy("loaded_at").agg(F.max("latest").alias("latest"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = every.select("loaded_at", (F.max("latest").over(earlier)
-                                           - F.expr(f"INTERVAL {self.days} DAYS")).alias("watermark"))
-        fresh = first_arrivals(batch, read_seen(t, batch_id))
-        judged = (fresh.join(marks, fresh["arrival"] == marks["loaded_at"], "left")
+        t.put(batch.groupBy("loaded_at").agg(F.max("invoice_date").alias("latest")), "arrivals", batch_id)
+        loads = (t.read("arrivals", _ARRIVALS, before=batch_id + 1)
+                 .groupBy("loaded_at").agg(F.max("latest").alias("latest")))
+        # Lines of one load, time and country are late or on time together: few rows meet the watermarks.
+        together = (self.lines.add(batch, batch_id).groupBy("arrival", "invoice_date", "country")
+                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").alias("net_revenue")))
+        judged = (together.join(self._watermarks(loads), F.col("arrival") == F.col("loaded_at"), "left")
                   .withColumn("_late", F.col("invoice_date").isNull()
                               | F.coalesce(F.col("invoice_date") < F.col("watermark"), F.lit(False))))
-        on_time = (flag_lines(judged.where(~F.col("_late")).select(*SOURCE_COLUMNS))
+        on_time = (judged.where(~F.col("_late"))
                    .groupBy(hour_start(F.col("invoice_date")).alias("window_start"), "country")
-                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").alias("net_revenue")))
+                   .agg(F.sum("lines").alias("lines"), F.sum("net_revenue").alias("net_revenue")))
         t.put(on_time.select([F.col(f.name).cast(f.dataType) for f in _DELTAS.fields]), "deltas", batch_id)
-        t.put(judged.agg(F.count_if("_late").alias("late_rows")), "late", batch_id)
-        put_seen(t, fresh, batch_id)
-        t.put(arrivals, "arrivals", batch_id)
+        late = F.coalesce(F.sum(F.when(F.col("_late"), F.col("lines"))), F.lit(0))
+        t.put(judged.agg(late.cast("long").alias("late_rows")), "late", batch_id)
 
     def result(self) -> DataFrame:
         deltas = self.tables.read("deltas", _DELTAS)
@@ -178,22 +108,23 @@ _SESSIONS = T.StructType([T.StructField("customer_id", T.IntegerType()),
 
 
 class ShoppingSessions:
-    """``foreachBatch`` body: store new purchase points, re-sessionize touched customers."""
+    """``foreachBatch`` body: store new purchases, re-sessionize touched customers."""
 
     def __init__(self, tables: BatchTables):
         self.tables = tables
+        self.lines = NewLines(tables)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         t = self.tables
-        fresh = first_arrivals(batch, read_seen(t, batch_id))
-        points = (flag_lines(fresh.select(*SOURCE_COLUMNS))
+        # Lines of an order have its time, so its sum is enough for sessions.
+        points = (self.lines.add(batch, batch_id)
                   .where(is_purchase(F.col("is_cancellation")) & F.col("invoice_date").isNotNull())
-                  .select(*[f.name for f in _POINTS.fields]))
-        put_seen(t, fresh, batch_id)
-        t.put(points, "points", batch_id)
-        touched = t.read("points", _POINTS).where(F.col("batch") == batch_id).select("customer_id").distinct()
-        history = t.read("points", _POINTS).where(F.col("batch") <= batch_id).drop("batch")
-        sessions = sessionize(history.join(touched, "customer_id", "left_semi"))
+                  .groupBy("customer_id", "invoice_date", "invoice").agg(F.sum("line_revenue").alias("line_revenue")))
+        t.put(points.select([F.col(f.name).cast(f.dataType) for f in _POINTS.fields]), "points", batch_id)
+        history = t.read("points", _POINTS, before=batch_id + 1).drop("batch")
+        if batch_id:  # the first batch touches every customer there is
+            history = history.join(t.read_batch("points", _POINTS, batch_id).select("customer_id").distinct(), "customer_id", "left_semi")
+        sessions = sessionize(history)
         t.put(sessions.select(*[f.name for f in _SESSIONS.fields]), "sessions", batch_id)
 
     def result(self) -> DataFrame:

@@ -2,16 +2,11 @@
 
 The source is a folder that export files land in; the file source picks new
 files up in arrival order and the checkpoint remembers which were read, so a
-restarted query continues where it stopped. Row-level de-duplication against
-everything seen before uses Structured Streaming's own de-duplication state
-(kept in the checkpoint); running aggregates use update mode, and their
-changed rows are kept per micro-batch by ``foreachBatch``, the current table
-being the newest row of each key. Every write is keyed by the micro-batch id,
-so a batch that is replayed after a failure replaces rather than adds.
-
-The de-duplication state holds one key per distinct line ever seen; on a
-cluster use the RocksDB state store provider so it lives on local disk with
-checkpointed snapshots rather than in executor memory.
+restarted query continues where it stopped. The lines and order numbers seen
+before are kept as tables on disk, one folder per micro-batch (see
+:mod:`retail_lifecycle.streaming.batches`), and running figures as what each
+batch adds to them. Every write is keyed by the micro-batch id, so a batch that
+is replayed after a failure replaces rather than adds.
 """
 
 from __future__ import annotations
@@ -28,6 +23,7 @@ from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_purchase
 from retail_lifecycle.operators.cleaning import flag_lines, valid_line
 from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA
+from retail_lifecycle.streaming.batches import BatchTables, DistinctRows, NewLines, RunningTotals
 
 
 def read_line_stream(spark: SparkSession, folder: str, names: str = "invoice_lines*.parquet",
@@ -39,12 +35,6 @@ def read_line_stream(spark: SparkSession, folder: str, names: str = "invoice_lin
     return reader.parquet(f"{folder.rstrip('/')}/{names}")
 
 
-def clean_stream(lines: DataFrame) -> DataFrame:
-    """Valid lines, each distinct eight-column row once over the whole stream."""
-    valid = lines.where(valid_line()).select(*SOURCE_COLUMNS)
-    return flag_lines(valid.dropDuplicates(list(SOURCE_COLUMNS)))
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -112,39 +102,42 @@ class UpsertSink:
 def stream_clean_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean and de-duplicate the line stream into a Parquet sink (exactly once); return the sink."""
-    cleaned = clean_stream(read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
-    run_available(cleaned.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
+    new_lines = NewLines(BatchTables(spark, sink))
+    stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(new_lines), checkpoint)
+    return new_lines.result()
+
+
+def _purchase_lines(raw: DataFrame) -> DataFrame:
+    return flag_lines(raw.where(valid_line())).where(is_purchase(F.col("is_cancellation")))
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str, store: StageStore, name: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-day lines, net revenue and purchase invoices; late rows update their day.
 
-    Two update-mode aggregations: additive figures over de-duplicated lines,
-    and the count of distinct (day, purchase invoice) pairs.
+    One stream adds up figures over de-duplicated lines, the other collects the
+    distinct (day, purchase invoice) pairs.
     """
-    cleaned = clean_stream(read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
-    dated = cleaned.where(F.col("invoice_date").isNotNull()).withColumn("invoice_day", F.to_date("invoice_date"))
-    sums = dated.groupBy("invoice_day").agg(F.count(F.lit(1)).alias("lines"),
-                                            F.sum("line_revenue").alias("net_revenue"))
-    sums_sink = UpsertSink(store, f"{name}_sums", ["invoice_day"], "Running lines and net revenue per day.")
-    run_available(sums.writeStream.outputMode("update").foreachBatch(sums_sink), f"{checkpoint}/sums")
-
-    raw = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    pairs = (flag_lines(raw.where(valid_line() & F.col("invoice_date").isNotNull()).select(*SOURCE_COLUMNS))
-             .where(is_purchase(F.col("is_cancellation")))
-             .select(F.to_date("invoice_date").alias("invoice_day"), "invoice")
-             .dropDuplicates(["invoice_day", "invoice"])
-             .groupBy("invoice_day").agg(F.count(F.lit(1)).alias("purchase_invoices")))
-    pairs_sink = UpsertSink(store, f"{name}_invoices", ["invoice_day"], "Running purchase invoices per day.")
-    run_available(pairs.writeStream.outputMode("update").foreachBatch(pairs_sink), f"{checkpoint}/invoices")
-
-    days = sums_sink.result("invoice_day date, lines long, net_revenue decimal(30,2)")
-    invoices = pairs_sink.result("invoice_day date, purchase_invoices long")
-    return (days.join(invoices, "invoice_day", "left")
-            .select("invoice_day", F.col("lines").cast("long"),
-                    F.col("net_revenue").cast("decimal(20,2)").alias("net_revenue"),
+    tables, day = BatchTables(spark, store.root), T.StructField("invoice_day", T.DateType())
+
+    def dated(lines: DataFrame) -> DataFrame:
+        return lines.where(F.col("invoice_date").isNotNull()).withColumn("invoice_day", F.to_date("invoice_date"))
+
+    sums = RunningTotals(tables, f"{name}_sums", [day], {
+        "lines": (F.count(F.lit(1)), F.sum, T.LongType()),
+        "net_revenue": (F.sum("line_revenue"), F.sum, T.DecimalType(30, 2))}, dated)
+    stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(sums), f"{checkpoint}/sums")
+
+    pairs = DistinctRows(tables, f"{name}_invoices", T.StructType([day, T.StructField("invoice", T.StringType())]),
+                         lambda raw: dated(_purchase_lines(raw)).select("invoice_day", "invoice"))
+    stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(pairs), f"{checkpoint}/invoices")
+
+    invoices = pairs.result().groupBy("invoice_day").agg(F.count(F.lit(1)).alias("purchase_invoices"))
+    return (sums.result().join(invoices, "invoice_day", "left")
+            .select("invoice_day", "lines", F.col("net_revenue").cast("decimal(20,2)").alias("net_revenue"),
                     F.coalesce(F.col("purchase_invoices"), F.lit(0)).cast("long").alias("purchase_invoices")))
 
 
@@ -169,33 +162,28 @@ def stream_customer_metrics(spark: SparkSession, folder: str, store: StageStore,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-customer recency, frequency and monetary inputs kept current as lines stream in.
 
-    One update-mode aggregation over de-duplicated lines keeps net revenue and
-    the latest line and purchase times; another counts distinct purchase
-    invoices. Recency is measured from the snapshot of everything seen.
+    One stream over de-duplicated lines keeps net revenue and the latest line
+    and purchase times; another collects the distinct purchase invoices.
+    Recency is measured from the snapshot of everything seen.
     """
-    cleaned = clean_stream(read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
-    purchase = is_purchase(F.col("is_cancellation"))
-    totals = (cleaned.groupBy("customer_id")
-              .agg(F.sum("line_revenue").alias("revenue"), F.count("line_revenue").alias("revenue_n"),
-                   F.max("invoice_date").alias("last_line_at"),
-                   F.max(F.when(purchase, F.col("invoice_date"))).alias("last_purchase_at")))
-    totals_sink = UpsertSink(store, f"{name}_totals", ["customer_id"], "Running revenue and times per customer.")
-    run_available(totals.writeStream.outputMode("update").foreachBatch(totals_sink), f"{checkpoint}/totals")
-
-    raw = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    invoices = (flag_lines(raw.where(valid_line()).select(*SOURCE_COLUMNS))
-                .where(is_purchase(F.col("is_cancellation")))
-                .select("customer_id", "invoice").dropDuplicates(["customer_id", "invoice"])
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency")))
-    invoices_sink = UpsertSink(store, f"{name}_invoices", ["customer_id"], "Running purchase invoices per customer.")
-    run_available(invoices.writeStream.outputMode("update").foreachBatch(invoices_sink), f"{checkpoint}/invoices")
-
-    t = totals_sink.result("customer_id int, revenue decimal(30,2), revenue_n long, last_line_at timestamp_ntz, "
-                           "last_purchase_at timestamp_ntz")
-    f = invoices_sink.result("customer_id int, frequency long")
+    tables, customer = BatchTables(spark, store.root), T.StructField("customer_id", T.IntegerType())
+    purchased_at = F.when(is_purchase(F.col("is_cancellation")), F.col("invoice_date"))
+    totals = RunningTotals(tables, f"{name}_totals", [customer], {
+        "revenue": (F.sum("line_revenue"), F.sum, T.DecimalType(30, 2)),
+        "last_line_at": (F.max("invoice_date"), F.max, T.TimestampNTZType()),
+        "last_purchase_at": (F.max(purchased_at), F.max, T.TimestampNTZType())})
+    stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(totals), f"{checkpoint}/totals")
+
+    invoices = DistinctRows(tables, f"{name}_invoices", T.StructType([customer, T.StructField("invoice", T.StringType())]),
+                            lambda raw: _purchase_lines(raw).select("customer_id", "invoice"))
+    stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(invoices), f"{checkpoint}/invoices")
+
+    t = totals.result()
+    f = invoices.result().groupBy("customer_id").agg(F.count(F.lit(1)).cast("long").alias("frequency"))
     snapshot = t.agg(F.date_add(F.to_date(F.max("last_line_at")), 1)).scalar()
-    return (t.join(f, "customer_id", "inner").where(F.col("frequency") > 0)
+    return (t.join(f, "customer_id", "inner")
             .select("customer_id",
                     F.datediff(snapshot, F.to_date("last_purchase_at")).cast("int").alias("recency_days"),
-                    F.col("frequency").cast("long"),
-                    F.when(F.col("revenue_n") > 0, F.col("revenue")).cast("decimal(20,2)").alias("monetary")))
+                    "frequency", F.col("revenue").cast("decimal(20,2)").alias("monetary")))

@@ -136,3 +136,15 @@ def test_upsert_sink_keeps_newest_row_per_key_across_snapshots(spark, scratch_di
     # A replayed batch (same rows again) leaves the table as it was.
     sink(spark.createDataFrame([(k, 60 + k) for k in range(0, 6, 2)], "k int, v int"), 6)
     assert {r.k: r.v for r in sink.result("k int, v int").collect()} == expected
+
+
+def _no_state_in_memory(checkpoint):
+    """Seen rows are tables on disk: no stream keeps a state store, which lives in the executors' memory."""
+    return not [name for folder, names, _ in os.walk(checkpoint) for name in names if name == "state"]
+
+
+def test_customer_metrics_stream_keeps_no_state_store(spark, scratch_dir, ordered_lines):
+    os.makedirs(f"{scratch_dir}/landing")
+    _land(f"{scratch_dir}/landing", ordered_lines, 0, 1)
+    lines.stream_customer_metrics(spark, f"{scratch_dir}/landing", StageStore(spark, f"{scratch_dir}/tables"), "m", f"{scratch_dir}/ck")
+    assert _no_state_in_memory(f"{scratch_dir}/ck")
