@@ -155,3 +155,10 @@ def test_daily_revenue_stream_keeps_no_state_store(spark, scratch_dir, ordered_l
     _land(f"{scratch_dir}/landing", ordered_lines, 0, 1)
     lines.stream_daily_revenue(spark, f"{scratch_dir}/landing", StageStore(spark, f"{scratch_dir}/tables"), "d", f"{scratch_dir}/ck")
     assert _no_state_in_memory(f"{scratch_dir}/ck")
+
+
+def test_clean_lines_stream_keeps_no_state_store(spark, scratch_dir, ordered_lines):
+    os.makedirs(f"{scratch_dir}/landing")
+    _land(f"{scratch_dir}/landing", ordered_lines, 0, 1)
+    lines.stream_clean_lines(spark, f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ck")
+    assert _no_state_in_memory(f"{scratch_dir}/ck")
