@@ -162,3 +162,20 @@ def test_clean_lines_stream_keeps_no_state_store(spark, scratch_dir, ordered_lin
     _land(f"{scratch_dir}/landing", ordered_lines, 0, 1)
     lines.stream_clean_lines(spark, f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ck")
     assert _no_state_in_memory(f"{scratch_dir}/ck")
+
+
+def _times_read(spark, data_root, body):
+    """How often a batch body reads its batch."""
+    read, batch = spark.sparkContext.accumulator(0), spark.read.parquet(str(data_root / "sf0.001" / "invoice_lines.parquet"))
+
+    def count(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+    body(batch.mapInArrow(count, batch.schema), 0)
+    return read.value / batch.count()
+
+
+def test_hourly_revenue_collapses_a_batch_once(spark, scratch_dir, data_root):
+    body = arrivals.HourlyCountryRevenue(arrivals.BatchTables(spark, scratch_dir))
+    assert _times_read(spark, data_root, body) <= 3  # arrival times, the spread of dates, the lines
