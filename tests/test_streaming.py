@@ -179,3 +179,8 @@ def _times_read(spark, data_root, body):
 def test_hourly_revenue_collapses_a_batch_once(spark, scratch_dir, data_root):
     body = arrivals.HourlyCountryRevenue(arrivals.BatchTables(spark, scratch_dir))
     assert _times_read(spark, data_root, body) <= 3  # arrival times, the spread of dates, the lines
+
+
+def test_shopping_sessions_collapse_a_batch_once(spark, scratch_dir, data_root):
+    body = arrivals.ShoppingSessions(arrivals.BatchTables(spark, scratch_dir))
+    assert _times_read(spark, data_root, body) <= 2  # the spread of dates, the lines
