@@ -5,7 +5,7 @@ Spark has committed the files is the version recorded in the store's commit
 log and the catalog table pointed at it, so a reader sees either the old or
 the new version, a failed write leaves the previous version readable, and a
 rerun replaces a table whole instead of adding a second copy. The commit log
-(one small JSON file per commit, under the same root) also tells a restarted
+(one small JSON file per commit, each in its own folder under the same root) also tells a restarted
 job which stages of a run are already done.
 
 The root should be a shared folder (the warehouse or checkpoint folder of the
@@ -80,7 +80,7 @@ class StageStore:
     def _log(self) -> DataFrame:
         """Commits whose version still exists; a removed one has a second record, without a path."""
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path)
+            log = self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").json(self._log_path)
             return log.join(log.where(F.col("path").isNull()).select("version"), "version", "left_anti").select(*log.columns)
         except Exception as err:  # no commit yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -91,7 +91,8 @@ class StageStore:
         values = (table, version, path, description, run_key, dt.datetime.now(dt.timezone.utc).isoformat())
         row = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
                                            for v, f in zip(values, _LOG_SCHEMA.fields)])
-        row.write.mode("append").json(self._log_path)
+        # A folder for each record: jobs that commit at the same time would share, and remove, one temporary folder.
+        row.write.json(f"{self._log_path}/{version}-{uuid.uuid4().hex[:8]}")
 
     def entries(self, table: str) -> DataFrame:
         """Commit records of ``table``: version, path, description, run key, time."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +46,13 @@ def test_rerun_with_same_key_skips_finished_stages(spark, scratch_dir, data_root
     for name in STAGE_ORDER:
         assert store.is_done(name, "batch-1")
     assert len(summary) == 9
+
+
+def test_jobs_can_commit_at_the_same_time(spark, scratch_dir):
+    root = f"{scratch_dir}/stages"
+
+    def commit(i):
+        StageStore(spark, root, "stage_tests")._record(f"t{i}", f"v{i}", f"{root}/t{i}/v{i}", "test", None)
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(commit, range(40)))
+    assert StageStore(spark, root, "stage_tests")._log().count() == 40
