@@ -21,15 +21,23 @@ from retail_lifecycle.functions.codes import (
 )
 
 
+def deal_by_order(lines: DataFrame) -> DataFrame:
+    """The same lines, those of an order together in one partition.
+
+    Later groupings by all source columns then need no shuffle of their own. Few lines are copies, so
+    a table of the lines of each task before the shuffle would fill memory and spill for little.
+    The columns are those that the lines of an order share; orders without a number are told apart by the others.
+    """
+    return lines.repartition("invoice", "customer_id", "invoice_date", "country")
+
+
 def dedupe_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct combination of the eight source columns.
 
     NULLs compare equal; load bookkeeping (source file, load time) is ignored,
-    so a file loaded twice adds nothing. Text is compared exactly. The distinct
-    is a hash aggregate with a map-side partial step, so a hot group of copies
-    collapses before the shuffle.
+    so a file loaded twice adds nothing. Text is compared exactly.
     """
-    return raw.select(*SOURCE_COLUMNS).distinct()
+    return deal_by_order(raw.select(*SOURCE_COLUMNS)).distinct()
 
 
 def valid_line() -> F.Column:
@@ -68,6 +76,11 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return flag_lines(dedupe_lines(raw.where(valid_line())))
 
 
+def product_lines(raw: DataFrame) -> DataFrame:
+    """Like :func:`clean_lines` with repeats kept, for results that repeats can't change: no shuffle."""
+    return flag_lines(filter_valid_lines(raw))
+
+
 def quarantine_reason() -> F.Column:
     """First cleaning rule a line breaks, or NULL for a clean line."""
     return (F.when(F.col("customer_id").isNull(), F.lit("no customer"))

@@ -1,19 +1,18 @@
 """Data-quality views of the raw invoice lines, to watch the source over time.
 
 All of these are single aggregations (some in two steps) over the raw lines;
-none needs a join to the lines. Groupings by the eight source columns use
-hash aggregation with a map-side partial step, so hot groups of copies
-collapse before the shuffle.
+none needs a join to the lines. Groupings by the eight source columns come
+after one shuffle that keeps the lines of an order together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_cancellation, is_product_code
 from retail_lifecycle.functions.exact import percent
-from retail_lifecycle.operators.cleaning import valid_line
+from retail_lifecycle.operators.cleaning import deal_by_order, valid_line
 
 
 def load_profile(raw: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
     eight columns: each group contributes its copy count to the row-level
     measures and 1 to the distinct and clean counts.
     """
-    groups = raw.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    groups = deal_by_order(raw).groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     c = F.col("copies")
 
     def rows_where(cond):
@@ -58,18 +57,15 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
 def duplicate_line_report(raw: DataFrame) -> DataFrame:
     """Raw lines that occur more than once, with copies, files and loads.
 
-    Counted in three combinable steps (per load, per file, per line) rather
-    than with two distinct counts, which would expand every raw row once per
-    distinct measure before the shuffle.
+    Lines are shuffled once, by order; only those with copies are then counted
+    by load, file and line, where they are.
     """
-    per_load = (raw.groupBy(*SOURCE_COLUMNS, "source_file", "loaded_at")
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_file = (per_load.groupBy(*SOURCE_COLUMNS, "source_file")
-                .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("loads")))
-    return (per_file.groupBy(*SOURCE_COLUMNS)
-            .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("files"),
-                 F.sum("loads").cast("long").alias("loads"))
-            .where(F.col("copies") > 1))
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*SOURCE_COLUMNS))
+    repeated = deal_by_order(raw).withColumn("copies", copies).where(F.col("copies") > 1)
+    line = (*SOURCE_COLUMNS, "copies")
+    return (repeated.select(*line, "source_file", "loaded_at").distinct()
+            .groupBy(*line, "source_file").agg(F.count(F.lit(1)).alias("loads"))
+            .groupBy(*line).agg(F.count(F.lit(1)).cast("long").alias("files"), F.sum("loads").cast("long").alias("loads")))
 
 
 def load_file_audit(raw: DataFrame) -> DataFrame:
@@ -79,7 +75,7 @@ def load_file_audit(raw: DataFrame) -> DataFrame:
     and loads from grouping by (file, load time); each per-file result has one
     row per file, and the two are joined on the file name.
     """
-    per_line = (raw.groupBy("source_file", *SOURCE_COLUMNS)
+    per_line = (deal_by_order(raw).groupBy("source_file", *SOURCE_COLUMNS)
                 .agg(F.count(F.lit(1)).alias("_rows")))
     lines = (per_line.groupBy("source_file")
              .agg(F.sum("_rows").cast("long").alias("row_count"),

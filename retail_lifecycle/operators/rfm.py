@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.codes import is_purchase
-from retail_lifecycle.operators.cleaning import clean_lines
+from retail_lifecycle.operators.cleaning import clean_lines, product_lines
 from retail_lifecycle.operators.ranking import cut_lineage, equal_count_buckets
 
 # The nine segment names, by recency score band (rows) and blended
@@ -58,16 +58,17 @@ def _customer_activity(lines: DataFrame) -> DataFrame:
                  F.sum("revenue").alias("monetary")))
 
 
-def customer_metrics(lines: DataFrame) -> DataFrame:
+def customer_metrics(lines: DataFrame, dated: DataFrame | None = None) -> DataFrame:
     """Recency days, purchase invoice count and net revenue per purchasing customer.
 
     The snapshot is taken over all clean lines, cancellations and customers
-    that are later dropped included. Customers with only cancellations are
+    that are later dropped included; ``dated`` can give the same lines with
+    repeats, which need no shuffle. Customers with only cancellations are
     dropped. Recency is NULL when no purchase is dated.
     """
     activity = _customer_activity(lines)
     # A global max: one scan of one column with a map-side partial max, run once as a scalar subquery.
-    snapshot = snapshot_date(lines).scalar()
+    snapshot = snapshot_date(lines if dated is None else dated).scalar()
     return (activity
             .where(F.col("frequency") > 0)
             .select("customer_id",
@@ -133,7 +134,7 @@ def customer_rfm(scores: DataFrame) -> DataFrame:
 
 def customer_rfm_from_raw(raw: DataFrame) -> DataFrame:
     """The whole of stage 3 from raw invoice lines."""
-    return customer_rfm(rfm_scores(customer_metrics(clean_lines(raw))))
+    return customer_rfm(rfm_scores(customer_metrics(clean_lines(raw), product_lines(raw))))
 
 
 def lines_before(raw: DataFrame, cutoff: dt.date | str) -> DataFrame:

@@ -27,16 +27,26 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(_raw(spark, data_dir))
 
 
+def _repeated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with repeats, for what they can't change: first purchases, active months, latest dates."""
+    return cleaning.product_lines(_raw(spark, data_dir))
+
+
+def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.customer_metrics(_lines(spark, data_dir), _repeated(spark, data_dir))
+
+
 class _Derived:
     """Lazily built customer tables over one set of clean lines, shared by a job.
 
     Nothing is cached: each table is a plan over the files as they are when it
-    runs, so a later job in the same session sees newly landed files, and Spark
-    drops the de-duplication wherever repeats can't change a result.
+    runs, so a later job in the same session sees newly landed files. Tables
+    that repeated lines can't change are made of ``repeated``, without de-duplication.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.lines = _lines(spark, data_dir)
+        self.repeated = _repeated(spark, data_dir)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -46,15 +56,15 @@ class _Derived:
 
     @property
     def rfm(self) -> DataFrame:
-        return self._get("rfm", lambda: rfm.customer_rfm(rfm.rfm_scores(rfm.customer_metrics(self.lines))))
+        return self._get("rfm", lambda: rfm.customer_rfm(rfm.rfm_scores(rfm.customer_metrics(self.lines, self.repeated))))
 
     @property
     def cohorts(self) -> DataFrame:
-        return self._get("cohorts", lambda: cohorts.customer_cohort(self.lines))
+        return self._get("cohorts", lambda: cohorts.customer_cohort(self.repeated))
 
     @property
     def activity(self) -> DataFrame:
-        return self._get("activity", lambda: cohorts.cohort_activity(self.lines))
+        return self._get("activity", lambda: cohorts.cohort_activity(self.repeated))
 
     @property
     def retention(self) -> DataFrame:
@@ -67,7 +77,7 @@ class _Derived:
     @property
     def clv(self) -> DataFrame:
         return self._get("clv", lambda: clv.customer_clv(
-            self.rfm, clv.customer_tenure(self.lines, self.cohorts), clv.expected_active_months(self.curve)))
+            self.rfm, clv.customer_tenure(self.repeated, self.cohorts), clv.expected_active_months(self.curve)))
 
     @property
     def main_country(self) -> DataFrame:
@@ -108,17 +118,17 @@ def quarantine_invalid_lines_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def snapshot_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recency reference date: the day after the latest clean line."""
-    return rfm.snapshot_date(_lines(spark, data_dir))
+    return rfm.snapshot_date(_repeated(spark, data_dir))
 
 
 def customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency in days, purchase invoices and net revenue per purchasing customer."""
-    return rfm.customer_metrics(_lines(spark, data_dir))
+    return _metrics(spark, data_dir)
 
 
 def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer metrics with their three equal-count 1-5 scores."""
-    return rfm.rfm_scores(rfm.customer_metrics(_lines(spark, data_dir)))
+    return rfm.rfm_scores(_metrics(spark, data_dir))
 
 
 def customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,27 +145,27 @@ def rfm_as_of_job(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01"
 
 def customer_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month of each customer's first purchase."""
-    return cohorts.customer_cohort(_lines(spark, data_dir))
+    return cohorts.customer_cohort(_repeated(spark, data_dir))
 
 
 def monthly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct months in which each customer bought."""
-    return cohorts.monthly_activity(_lines(spark, data_dir))
+    return cohorts.monthly_activity(_repeated(spark, data_dir))
 
 
 def cohort_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's active months as months since its cohort month."""
-    return cohorts.cohort_activity(_lines(spark, data_dir))
+    return cohorts.cohort_activity(_repeated(spark, data_dir))
 
 
 def cohort_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers acquired per cohort month."""
-    return cohorts.cohort_sizes(cohorts.cohort_activity(_lines(spark, data_dir)))
+    return cohorts.cohort_sizes(cohorts.cohort_activity(_repeated(spark, data_dir)))
 
 
 def period_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers per cohort and months-since-acquisition cell."""
-    return cohorts.period_counts(cohorts.cohort_activity(_lines(spark, data_dir)))
+    return cohorts.period_counts(cohorts.cohort_activity(_repeated(spark, data_dir)))
 
 
 def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +229,7 @@ def expected_active_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_tenure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months from first to last purchase, inclusive."""
     d = _Derived(spark, data_dir)
-    return clv.customer_tenure(d.lines, d.cohorts)
+    return clv.customer_tenure(d.repeated, d.cohorts)
 
 
 def customer_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -566,7 +576,7 @@ def approx_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from retail_lifecycle.operators.approx import approx_rfm_scores
 
-    return approx_rfm_scores(rfm.customer_metrics(_lines(spark, data_dir)))
+    return approx_rfm_scores(_metrics(spark, data_dir))
 
 
 def approx_monthly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,7 +585,7 @@ def approx_monthly_customers_job(spark: SparkSession, data_dir: str) -> DataFram
     from retail_lifecycle.operators.approx import approx_monthly_customers
 
     # Repeated lines don't change a sketch, so they need no shuffle to collapse.
-    return approx_monthly_customers(cleaning.flag_lines(cleaning.filter_valid_lines(_raw(spark, data_dir))))
+    return approx_monthly_customers(_repeated(spark, data_dir))
 
 
 def approx_order_value_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
