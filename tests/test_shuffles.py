@@ -21,3 +21,13 @@ def raw(spark, data_root):
 
 def test_duplicate_line_report_shuffles_lines_once(raw):
     assert _plan(quality.duplicate_line_report(raw)).count("Exchange") == 1
+
+
+def _gathered_first(df) -> bool:
+    """Whether tasks that read lines keep them in a table before the shuffle."""
+    steps = _plan(df)
+    return "HashAggregate" in steps[len(steps) - steps[::-1].index("Exchange"):]
+
+
+def test_data_quality_report_gathers_lines_after_the_shuffle(raw):
+    assert not _gathered_first(quality.data_quality_report(raw))
