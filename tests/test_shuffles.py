@@ -31,3 +31,7 @@ def _gathered_first(df) -> bool:
 
 def test_data_quality_report_gathers_lines_after_the_shuffle(raw):
     assert not _gathered_first(quality.data_quality_report(raw))
+
+
+def test_dedupe_lines_gathers_lines_after_the_shuffle(raw):
+    assert not _gathered_first(cleaning.dedupe_lines(raw))
