@@ -35,3 +35,8 @@ def test_data_quality_report_gathers_lines_after_the_shuffle(raw):
 
 def test_dedupe_lines_gathers_lines_after_the_shuffle(raw):
     assert not _gathered_first(cleaning.dedupe_lines(raw))
+
+
+def test_load_file_audit_deals_lines_by_order(raw):
+    plan = quality.load_file_audit(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(invoice" in plan and "hashpartitioning(source_file#8, invoice" not in plan
