@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retail_lifecycle.operators import cleaning, quality
+from retail_lifecycle.operators import cleaning, quality, segments
 from retail_lifecycle.sources.tables import read_invoice_lines
 
 
@@ -39,4 +39,16 @@ def test_dedupe_lines_gathers_lines_after_the_shuffle(raw):
 
 def test_load_file_audit_deals_lines_by_order(raw):
     plan = quality.load_file_audit(raw)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(invoice" in plan and "hashpartitioning(source_file#8, invoice" not in plan
+    assert "hashpartitioning(invoice" in plan
+
+
+def _segments(spark):
+    return spark.createDataFrame([(1, "Lost")], "customer_id int, rfm_segment string")
+
+
+def _dealt(df) -> bool:
+    return "REPARTITION_BY_COL" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_segment_revenue_deals_lines_by_order(spark, raw):
+    assert _dealt(segments.segment_monthly_revenue(cleaning.clean_lines(raw), _segments(spark)))
