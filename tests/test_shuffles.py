@@ -52,3 +52,7 @@ def _dealt(df) -> bool:
 
 def test_segment_revenue_deals_lines_by_order(spark, raw):
     assert _dealt(segments.segment_monthly_revenue(cleaning.clean_lines(raw), _segments(spark)))
+
+
+def test_top_products_deal_lines_by_order(spark, raw):
+    assert _dealt(segments.top_products_by_segment(cleaning.clean_lines(raw), _segments(spark)))
