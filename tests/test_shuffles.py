@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retail_lifecycle.operators import cleaning, quality, segments
+from retail_lifecycle.operators import approx, cleaning, quality, sales, segments
 from retail_lifecycle.sources.tables import read_invoice_lines
 
 
@@ -56,3 +56,7 @@ def test_segment_revenue_deals_lines_by_order(spark, raw):
 
 def test_top_products_deal_lines_by_order(spark, raw):
     assert _dealt(segments.top_products_by_segment(cleaning.clean_lines(raw), _segments(spark)))
+
+
+def test_order_value_percentiles_deal_lines_by_order(spark, raw):
+    assert _dealt(approx.approx_order_value_percentiles(sales.invoice_totals(cleaning.clean_lines(raw)), _segments(spark)))
