@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,20 @@ def with_fields(df: DataFrame, ddl: str) -> T.StructType:
     return T.StructType([*(T.StructField(f.name, f.dataType, True) for f in df.schema), *T.StructType.fromDDL(ddl)])
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which allocators keep for a worker's next task otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def in_pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches of about ``size`` bytes of text, or one longer text."""
+    """The same rows in smaller batches of about ``size`` bytes of text, or one longer text.
+
+    Freed memory goes back after each piece, so that what earlier tasks of the worker or earlier
+    pieces took at their peak doesn't add up with what the next one needs.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -35,6 +48,7 @@ def in_pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = 4 << 20)
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(rows, rows[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
+            give_back_memory()
             at = to
 
 

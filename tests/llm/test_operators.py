@@ -229,3 +229,14 @@ def test_license_versions(spark, text, expected):
     docs = [(1, f"{numbered(0, 7)} {text} {numbered(0, 9)}", "a"), (2, text, "a")]
     found = find_licenses(spark.createDataFrame(docs, DOCS)).collect()
     assert {(r.doc_id, r.license_id) for r in found} == {(d, name) for d in (1, 2) for name in expected}
+
+
+def test_workers_give_memory_back_after_each_piece(monkeypatch):
+    import pyarrow as pa
+
+    from retail_lifecycle.llm import columns
+
+    given = []
+    monkeypatch.setattr(columns, "give_back_memory", lambda: given.append(1))
+    pieces = list(columns.in_pieces(iter([pa.RecordBatch.from_pydict({"text": ["a" * 10] * 6})]), "text", size=20))
+    assert len(pieces) == len(given) == 3
