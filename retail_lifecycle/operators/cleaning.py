@@ -10,6 +10,8 @@ net of returns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,31 @@ from retail_lifecycle.functions.codes import (
 )
 
 
-def deal_by_order(lines: DataFrame) -> DataFrame:
+# Lines that one task gathers at most, about: some 200 MB in memory.
+TASK_LINES = 1_000_000
+
+
+def tasks_for(lines: DataFrame) -> int | None:
+    """Tasks to share ``lines`` among, or None where the session's number for shuffles is enough.
+
+    With that number alone a task's lines would grow with the history, fill its memory and spill.
+    Counting lines straight from files reads no column.
+    """
+    tasks = math.ceil(lines.count() / TASK_LINES)
+    return tasks if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def deal_by_order(lines: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The same lines, those of an order together in one partition.
 
     Later groupings by all source columns then need no shuffle of their own. Few lines are copies, so
     a table of the lines of each task before the shuffle would fill memory and spill for little.
     The columns are those that the lines of an order share; orders without a number are told apart by the others.
+    ``source``, a table that holds at least these lines, is counted in their place to size the partitions.
     """
-    return lines.repartition("invoice", "customer_id", "invoice_date", "country")
+    tasks = tasks_for(lines if source is None else source)
+    order = ("invoice", "customer_id", "invoice_date", "country")
+    return lines.repartition(tasks, *order) if tasks else lines.repartition(*order)
 
 
 def dedupe_lines(raw: DataFrame) -> DataFrame:
@@ -73,7 +92,21 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     so the result is the same either way, and the null and range tests reach
     the Parquet scan.
     """
-    return flag_lines(dedupe_lines(raw.where(valid_line())))
+    return flag_lines(deal_by_order(filter_valid_lines(raw), raw).distinct())
+
+
+def order_sums(lines: DataFrame) -> DataFrame:
+    """Clean lines added up by order: like lines, with ``lines``, how many there are, and no products.
+
+    Lines of an order are together already, so this needs no shuffle, and it has about a tenth of the rows.
+    """
+    return (lines.groupBy("customer_id", "invoice", "invoice_date", "country", "is_cancellation")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("line_revenue").alias("line_revenue")))
+
+
+def count_lines(lines: DataFrame) -> F.Column:
+    """How many lines there are, also where they are added up by order."""
+    return F.sum("lines") if "lines" in lines.columns else F.count(F.lit(1))
 
 
 def product_lines(raw: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_lifecycle.operators import approx, cleaning, quality, sales, segments
 from retail_lifecycle.sources.tables import read_invoice_lines
+from retail_lifecycle.streaming.batches import BatchTables, NewLines
 
 
 def _plan(df) -> list[str]:
@@ -60,3 +62,15 @@ def test_top_products_deal_lines_by_order(spark, raw):
 
 def test_order_value_percentiles_deal_lines_by_order(spark, raw):
     assert _dealt(approx.approx_order_value_percentiles(sales.invoice_totals(cleaning.clean_lines(raw)), _segments(spark)))
+
+
+@pytest.fixture()
+def small_tasks(monkeypatch, raw):
+    """Lets a task gather few lines, so that a small table needs more tasks than a shuffle has by itself."""
+    monkeypatch.setattr(cleaning, "TASK_LINES", raw.count() // 20)
+
+
+def test_large_batches_of_a_stream_are_shared_among_more_tasks(spark, raw, small_tasks, scratch_dir):
+    stored = NewLines(BatchTables(spark, scratch_dir)).add(raw, 0)
+    files = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
+    assert files.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
