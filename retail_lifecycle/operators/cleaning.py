@@ -27,13 +27,15 @@ from retail_lifecycle.functions.codes import (
 TASK_LINES = 1_000_000
 
 
-def tasks_for(lines: DataFrame) -> int | None:
+def tasks_for(lines: DataFrame, makes: int = 1) -> int | None:
     """Tasks to share ``lines`` among, or None where the session's number for shuffles is enough.
 
-    With that number alone a task's lines would grow with the history, fill its memory and spill.
+    ``makes`` is the number of rows that a task makes of a line, about.
+
+    With the session's number alone a task's lines would grow with the history, fill its memory and spill.
     Counting lines straight from files reads no column.
     """
-    tasks = math.ceil(lines.count() / TASK_LINES)
+    tasks = math.ceil(lines.count() * makes / TASK_LINES)
     return tasks if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from retail_lifecycle.functions.calendar import calendar_month_diff, month_start
 from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.functions.exact import percent, round_ratio
+from retail_lifecycle.operators.cleaning import count_lines
 from retail_lifecycle.operators.cohorts import purchases
 
 
 def customer_main_country(lines: DataFrame) -> DataFrame:
     """The non-NULL country on most of a customer's purchase lines (ties: binary order)."""
     per_country = (purchases(lines).groupBy("customer_id", "country")
-                   .agg(F.count(F.lit(1)).alias("n")))
+                   .agg(count_lines(lines).alias("n")))
     best = F.min(F.when(F.col("country").isNotNull(),
                         F.struct((-F.col("n")).alias("neg_n"), F.col("country").alias("country"))))
     return (per_country.groupBy("customer_id")
@@ -57,7 +58,7 @@ def customer_profile(rfm: DataFrame, cohorts: DataFrame, clv: DataFrame, main_co
     activity = (lines.groupBy("customer_id")
                 .agg(F.min(F.when(purchase, F.col("invoice_date"))).alias("first_purchase_at"),
                      F.max(F.when(purchase, F.col("invoice_date"))).alias("last_purchase_at"),
-                     F.count(F.lit(1)).cast("long").alias("clean_lines")))
+                     count_lines(lines).cast("long").alias("clean_lines")))
     return (rfm.select("customer_id", "rfm_segment", "recency_days", "frequency", "monetary")
             .join(cohorts, "customer_id", "left")
             .join(clv.select("customer_id", "total_estimated_clv"), "customer_id", "left")

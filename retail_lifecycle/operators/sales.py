@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.functions.exact import percent, round_ratio
+from retail_lifecycle.operators.cleaning import count_lines
 
 def _purchase() -> F.Column:
     return is_purchase(F.col("is_cancellation"))
@@ -24,7 +25,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
             .groupBy("invoice", "customer_id")
             .agg(F.min("invoice_date").alias("invoice_date"),
                  F.max("is_cancellation").alias("is_cancellation"),
-                 F.count(F.lit(1)).cast("long").alias("lines"),
+                 count_lines(lines).cast("long").alias("lines"),
                  F.sum("quantity").cast("long").alias("units"),
                  F.sum("line_revenue").cast("decimal(20,2)").alias("invoice_value")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lifecycle.operators import cleaning, clv, cohorts, customers, quality, rfm, sales, segments
+from retail_lifecycle.operators.ranking import cut_lineage
 from retail_lifecycle.plans.pipeline import StageRun, refresh_all_stages, unfinished_run_key
 from retail_lifecycle.sources.stages import StageStore, materialize_stage, read_stage
 from retail_lifecycle.sources import workbooks
@@ -39,13 +40,14 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Derived:
     """Lazily built customer tables over one set of clean lines, shared by a job.
 
-    Nothing is cached: each table is a plan over the files as they are when it
+    Nothing is kept for other jobs: each table is a plan over the files as they are when it
     runs, so a later job in the same session sees newly landed files. Tables
     that repeated lines can't change are made of ``repeated``, without de-duplication.
+    Those that need no products are made of ``orders``, so that lines are shuffled once a job.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.lines = _lines(spark, data_dir)
+        self._source = spark, data_dir
         self.repeated = _repeated(spark, data_dir)
         self._cache: dict[str, DataFrame] = {}
 
@@ -54,9 +56,17 @@ class _Derived:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def lines(self) -> DataFrame:
+        return self._get("lines", lambda: _lines(*self._source))
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get("orders", lambda: cut_lineage(cleaning.order_sums(self.lines)))
+
     @property
     def rfm(self) -> DataFrame:
-        return self._get("rfm", lambda: rfm.customer_rfm(rfm.rfm_scores(rfm.customer_metrics(self.lines, self.repeated))))
+        return self._get("rfm", lambda: rfm.customer_rfm(rfm.rfm_scores(rfm.customer_metrics(self.orders))))
 
     @property
     def cohorts(self) -> DataFrame:
@@ -81,7 +91,7 @@ class _Derived:
 
     @property
     def main_country(self) -> DataFrame:
-        return self._get("main_country", lambda: customers.customer_main_country(self.lines))
+        return self._get("main_country", lambda: customers.customer_main_country(self.orders))
 
 
 def _stage_run(spark: SparkSession, data_dir: str) -> StageRun:
@@ -283,7 +293,7 @@ def top_products_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame
 def segment_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net revenue, buyers and orders per current segment."""
     d = _Derived(spark, data_dir)
-    return segments.segment_monthly_revenue(d.lines, d.rfm)
+    return segments.segment_monthly_revenue(d.orders, d.rfm)
 
 
 def segment_holdout_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +308,7 @@ def segment_holdout_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per scored customer: segment, cohort, value, country, purchase dates."""
     d = _Derived(spark, data_dir)
-    return customers.customer_profile(d.rfm, d.cohorts, d.clv, d.main_country, d.lines)
+    return customers.customer_profile(d.rfm, d.cohorts, d.clv, d.main_country, d.orders)
 
 
 def customer_main_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -594,7 +604,7 @@ def approx_order_value_percentiles_job(spark: SparkSession, data_dir: str) -> Da
     from retail_lifecycle.operators.approx import approx_order_value_percentiles
 
     d = _Derived(spark, data_dir)
-    return approx_order_value_percentiles(sales.invoice_totals(d.lines), d.rfm)
+    return approx_order_value_percentiles(sales.invoice_totals(d.orders), d.rfm)
 
 
 def stream_hourly_country_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
