@@ -87,16 +87,15 @@ def rfm_scores(metrics: DataFrame, buckets: int = QUINTILES, by: Sequence[str] =
     frequency ascending, monetary ascending with NULL last.
 
     The three orders are ranked in one pass: each customer appears once per
-    measure with a common sort key (NULL placement flag, value as a decimal,
+    measure with nothing but a common sort key (NULL placement flag, value as a decimal,
     customer id), the measure being the ranking group, so one range shuffle
     and one frozen numbering serve all three scores. A final aggregation by
-    customer puts the three scores back on one row.
+    customer puts the three values and scores back on one row.
     """
     base = cut_lineage(metrics.select(*by, "customer_id", "recency_days", "frequency", "monetary"))
-    carried = [F.col(c) for c in (*by, "customer_id", "recency_days", "frequency", "monetary")]
 
     def measure(kind: str, nulls_after: Column, value: Column) -> DataFrame:
-        return base.select(*carried, F.lit(kind).alias("_measure"),
+        return base.select(*by, "customer_id", F.lit(kind).alias("_measure"),
                            nulls_after.alias("_nulls_after"), value.cast("decimal(38,2)").alias("_value"))
 
     long = (measure("r", F.col("recency_days").isNotNull(), -F.col("recency_days"))   # descending, NULL first
@@ -108,9 +107,11 @@ def rfm_scores(metrics: DataFrame, buckets: int = QUINTILES, by: Sequence[str] =
     def score(kind: str) -> Column:
         return F.max(F.when(F.col("_measure") == kind, F.col("_score"))).cast("int")
 
+    def value(kind: str, name: str, sign: int = 1) -> Column:
+        return (F.max(F.when(F.col("_measure") == kind, F.col("_value"))) * sign).cast(base.schema[name].dataType).alias(name)
+
     return (ranked.groupBy(*by, "customer_id")
-            .agg(F.first("recency_days").alias("recency_days"), F.first("frequency").alias("frequency"),
-                 F.first("monetary").alias("monetary"),
+            .agg(value("r", "recency_days", -1), value("f", "frequency"), value("m", "monetary"),
                  score("r").alias("r_score"), score("f").alias("f_score"), score("m").alias("m_score")))
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import is_purchase
-from retail_lifecycle.operators.cleaning import clean_lines, valid_line
+from retail_lifecycle.operators.cleaning import clean_lines, order_sums, valid_line
+from retail_lifecycle.operators.ranking import cut_lineage
 from retail_lifecycle.operators.rfm import customer_rfm_from_raw, rfm_as_of, rfm_scores, segment_of
 
 
@@ -39,7 +40,8 @@ def _month_end_metrics(raw: DataFrame) -> DataFrame:
     each month M from the first to the last month with a dated clean line, and
     each customer with a purchase dated before the first day after M.
     """
-    lines = clean_lines(raw.where(F.col("invoice_date").isNotNull()))
+    # Everything below is made of orders, written once, so that lines are shuffled once.
+    lines = cut_lineage(order_sums(clean_lines(raw.where(F.col("invoice_date").isNotNull()))))
     lines = lines.withColumn("month", month_start(F.col("invoice_date")))
     purchase = is_purchase(F.col("is_cancellation"))
 
