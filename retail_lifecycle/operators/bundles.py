@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.exact import percent
+from retail_lifecycle.operators.cleaning import tasks_for
 from retail_lifecycle.operators.cohorts import purchases
 from retail_lifecycle.operators.ranking import cut_lineage
 
@@ -100,12 +101,21 @@ def product_bundles(lines: DataFrame, top: int = 10) -> DataFrame:
 def recommend_products(lines: DataFrame, bundles: DataFrame, top: int = 10) -> DataFrame:
     """For each customer the ``top`` partners of products it has bought that it hasn't bought itself.
 
-    A candidate's score sums its overlap with every such product.
+    A candidate's score sums its overlap with every such product. The products of a customer
+    are dealt to one task first, so that its many candidates are made, added up and ranked there.
     """
     own = cut_lineage(purchases(lines).select("customer_id", "stock_code").distinct())
-    scored = (own.join(bundles.select("stock_code", "companion_code", "overlap_pct"), "stock_code")
-              .groupBy("customer_id", F.col("companion_code").alias("stock_code")).agg(F.sum("overlap_pct").cast("decimal(20,2)").alias("score"))
-              .join(own, ["customer_id", "stock_code"], "left_anti"))
+    tasks = tasks_for(own, makes=top // 2)  # candidates are smaller than lines
+    dealt = own.repartition(tasks, "customer_id") if tasks else own.repartition("customer_id")
+    offer = F.struct(F.col("companion_code").alias("code"), F.col("overlap_pct").alias("overlap"))
+    # Written, this table of one row a product has a known size, by which Spark chooses the join.
+    partners = cut_lineage(bundles.groupBy("stock_code").agg(F.collect_list(offer).alias("offers")))
+    itself = F.array(F.struct(F.col("stock_code").alias("code"), F.lit(None).cast(bundles.schema["overlap_pct"].dataType).alias("overlap")))
+    scored = (dealt.join(partners, "stock_code", "left")
+              .select("customer_id", F.inline(F.concat(itself, F.coalesce("offers", F.slice(itself, 1, 0)))))
+              .groupBy("customer_id", F.col("code").alias("stock_code"))
+              .agg(F.sum("overlap").cast("decimal(20,2)").alias("score"), F.count_if(F.col("overlap").isNull()).alias("bought"))
+              .where(F.col("bought") == 0).drop("bought"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return (scored.withColumn("rank_no", F.row_number().over(best)).where(F.col("rank_no") <= top)
             .select("customer_id", "rank_no", "stock_code", "score"))

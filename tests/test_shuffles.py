@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from retail_lifecycle.operators import approx, cleaning, quality, sales, segments
+from retail_lifecycle.operators import approx, bundles, cleaning, quality, sales, segments
 from retail_lifecycle.sources.tables import read_invoice_lines
 from retail_lifecycle.streaming.batches import BatchTables, NewLines
 
@@ -74,3 +74,9 @@ def test_large_batches_of_a_stream_are_shared_among_more_tasks(spark, raw, small
     stored = NewLines(BatchTables(spark, scratch_dir)).add(raw, 0)
     files = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
     assert files.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_recommendations_are_made_where_a_customers_products_are(spark, raw):
+    lines = cleaning.clean_lines(raw)
+    plan = bundles.recommend_products(lines, bundles.product_bundles(lines))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
