@@ -70,6 +70,11 @@ def small_tasks(monkeypatch, raw):
     monkeypatch.setattr(cleaning, "TASK_LINES", raw.count() // 20)
 
 
+def test_large_tables_are_shared_among_more_tasks(raw, small_tasks):
+    for df in (cleaning.clean_lines(raw), quality.data_quality_report(raw), quality.duplicate_line_report(raw)):
+        assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_batches_of_a_stream_are_shared_among_more_tasks(spark, raw, small_tasks, scratch_dir):
     stored = NewLines(BatchTables(spark, scratch_dir)).add(raw, 0)
     files = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
