@@ -71,7 +71,8 @@ def small_tasks(monkeypatch, raw):
 
 
 def test_large_tables_are_shared_among_more_tasks(raw, small_tasks):
-    for df in (cleaning.dedupe_lines(raw), cleaning.clean_lines(raw), quality.data_quality_report(raw), quality.duplicate_line_report(raw)):
+    for df in (cleaning.dedupe_lines(raw), cleaning.clean_lines(raw), quality.load_file_audit(raw),
+               quality.data_quality_report(raw), quality.duplicate_line_report(raw)):
         assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
 
 
