@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_lifecycle.operators import approx, bundles, cleaning, quality, sales, segments
+from retail_lifecycle.plans import jobs
 from retail_lifecycle.sources.tables import read_invoice_lines
 from retail_lifecycle.streaming.batches import BatchTables, NewLines
 
@@ -82,6 +83,16 @@ def test_large_batches_of_a_stream_are_shared_among_more_tasks(spark, raw, small
     assert files.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_order_sums_need_no_shuffle_of_their_own(raw):
+    assert _plan(cleaning.order_sums(cleaning.clean_lines(raw))).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.segment_monthly_revenue_job])
+def test_jobs_without_products_shuffle_lines_once(spark, data_root, job):
+    """Lines are added up by order and written; what follows reads orders and doesn't deal lines again."""
+    assert not _dealt(job(spark, str(data_root / "sf0.001")))
+
+
 def test_recommendations_are_made_where_a_customers_products_are(spark, raw):
     lines = cleaning.clean_lines(raw)
     plan = bundles.recommend_products(lines, bundles.product_bundles(lines))._jdf.queryExecution().executedPlan().toString()
