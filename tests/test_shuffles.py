@@ -87,7 +87,8 @@ def test_order_sums_need_no_shuffle_of_their_own(raw):
     assert _plan(cleaning.order_sums(cleaning.clean_lines(raw))).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("job", [jobs.segment_monthly_revenue_job, jobs.approx_order_value_percentiles_job, jobs.monthly_segment_trend_job])
+@pytest.mark.parametrize("job", [jobs.customer_profile_job, jobs.segment_monthly_revenue_job, jobs.approx_order_value_percentiles_job,
+                                 jobs.monthly_segment_trend_job, jobs.customer_segment_history_job, jobs.segment_transition_rates_job])
 def test_jobs_without_products_shuffle_lines_once(spark, data_root, job):
     """Lines are added up by order and written; what follows reads orders and doesn't deal lines again."""
     assert not _dealt(job(spark, str(data_root / "sf0.001")))
