@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.operators.sessions import sessionize
 from retail_lifecycle.streaming.batches import BatchTables, NewLines
-from retail_lifecycle.streaming.lines import read_line_stream, run_available
+from retail_lifecycle.streaming.lines import landed_tasks, read_line_stream, run_available
 
 WATERMARK_DAYS = 3
 
@@ -90,7 +90,7 @@ class HourlyCountryRevenue:
 def stream_hourly_country_revenue(spark: SparkSession, folder: str, home: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly revenue per country from the load stream, ignoring rows behind the watermark."""
-    body = HourlyCountryRevenue(BatchTables(spark, f"{home}/tables"))
+    body = HourlyCountryRevenue(BatchTables(spark, f"{home}/tables", landed_tasks(spark, folder)))
     stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(body), f"{home}/checkpoint")
     return body.result()
@@ -136,7 +136,7 @@ class ShoppingSessions:
 def stream_shopping_sessions(spark: SparkSession, folder: str, home: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Shopping sessions from the load stream; late purchases join or merge sessions."""
-    body = ShoppingSessions(BatchTables(spark, f"{home}/tables"))
+    body = ShoppingSessions(BatchTables(spark, f"{home}/tables", landed_tasks(spark, folder)))
     stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(body), f"{home}/checkpoint")
     return body.result()

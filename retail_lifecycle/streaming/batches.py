@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_lifecycle.functions.codes import SOURCE_COLUMNS
-from retail_lifecycle.operators.cleaning import flag_lines, tasks_for, valid_line
+from retail_lifecycle.operators.cleaning import flag_lines, valid_line
 from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA
 
 
 class BatchTables:
-    """Batch-keyed state tables under one folder."""
+    """Batch-keyed state tables under one folder.
 
-    def __init__(self, spark: SparkSession, home: str):
+    ``tasks`` share the lines of a batch; without it, as many as the session has for shuffles.
+    """
+
+    def __init__(self, spark: SparkSession, home: str, tasks: int | None = None):
         self.spark = spark
+        self.tasks = tasks
         self.home = home.rstrip("/")
 
     def path(self, table: str) -> str:
@@ -86,11 +90,11 @@ class NewLines:
 
         Columns: the clean line and its ``arrival``, the earliest load in the batch that has it.
         Lines are dealt by date and order: copies meet in one task without a table of all lines on
-        the way there, and a task writes few months. Large batches go to more tasks, so that the lines
-        of a task stay in its memory. Lines seen before are found by probing the
+        the way there, and a task writes few months. With enough tasks (see
+        :class:`BatchTables`) the lines of a task stay in its memory. Lines seen before are found by probing the
         stored months with the batch, so the growing table is scanned where the batch is small.
         """
-        order, tasks = ("invoice_date", "invoice", "customer_id"), tasks_for(batch)
+        order, tasks = ("invoice_date", "invoice", "customer_id"), self.tables.tasks
         valid = batch.where(valid_line()).select(*SOURCE_COLUMNS, "loaded_at")
         fresh = ((valid.repartitionByRange(tasks, *order) if tasks else valid.repartitionByRange(*order))
                  .groupBy(*SOURCE_COLUMNS).agg(F.min("loaded_at").alias("arrival"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_purchase
-from retail_lifecycle.operators.cleaning import flag_lines, valid_line
+from retail_lifecycle.operators.cleaning import flag_lines, tasks_for, valid_line
 from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.sources.tables import INVOICE_LINES_SCHEMA
 from retail_lifecycle.streaming.batches import BatchTables, DistinctRows, NewLines, RunningTotals
@@ -35,6 +36,16 @@ def read_line_stream(spark: SparkSession, folder: str, names: str = "invoice_lin
     return reader.parquet(f"{folder.rstrip('/')}/{names}")
 
 
+def landed_tasks(spark: SparkSession, folder: str, names: str = "invoice_lines*.parquet") -> int | None:
+    """Tasks to share a batch among, should it bring all lines in ``folder``; their files tell how many those are."""
+    try:
+        return tasks_for(spark.read.schema(INVOICE_LINES_SCHEMA).parquet(f"{folder.rstrip('/')}/{names}"))
+    except AnalysisException as err:  # nothing landed yet
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -102,7 +113,7 @@ class UpsertSink:
 def stream_clean_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean and de-duplicate the line stream into a Parquet sink (exactly once); return the sink."""
-    new_lines = NewLines(BatchTables(spark, sink))
+    new_lines = NewLines(BatchTables(spark, sink, landed_tasks(spark, folder)))
     stream = read_line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(new_lines), checkpoint)
     return new_lines.result()
@@ -119,7 +130,7 @@ def stream_daily_revenue(spark: SparkSession, folder: str, store: StageStore, na
     One stream adds up figures over de-duplicated lines, the other collects the
     distinct (day, purchase invoice) pairs.
     """
-    tables, day = BatchTables(spark, store.root), T.StructField("invoice_day", T.DateType())
+    tables, day = BatchTables(spark, store.root, landed_tasks(spark, folder)), T.StructField("invoice_day", T.DateType())
 
     def dated(lines: DataFrame) -> DataFrame:
         return lines.where(F.col("invoice_date").isNotNull()).withColumn("invoice_day", F.to_date("invoice_date"))
@@ -166,7 +177,7 @@ def stream_customer_metrics(spark: SparkSession, folder: str, store: StageStore,
     and purchase times; another collects the distinct purchase invoices.
     Recency is measured from the snapshot of everything seen.
     """
-    tables, customer = BatchTables(spark, store.root), T.StructField("customer_id", T.IntegerType())
+    tables, customer = BatchTables(spark, store.root, landed_tasks(spark, folder)), T.StructField("customer_id", T.IntegerType())
     purchased_at = F.when(is_purchase(F.col("is_cancellation")), F.col("invoice_date"))
     totals = RunningTotals(tables, f"{name}_totals", [customer], {
         "revenue": (F.sum("line_revenue"), F.sum, T.DecimalType(30, 2)),

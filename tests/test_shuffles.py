@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_lifecycle.operators import approx, bundles, cleaning, quality, sales, segments
 from retail_lifecycle.plans import jobs
 from retail_lifecycle.sources.tables import read_invoice_lines
-from retail_lifecycle.streaming.batches import BatchTables, NewLines
+from retail_lifecycle.streaming.lines import stream_clean_lines
 
 
 def _plan(df) -> list[str]:
@@ -77,8 +77,8 @@ def test_large_tables_are_shared_among_more_tasks(raw, small_tasks):
         assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_large_batches_of_a_stream_are_shared_among_more_tasks(spark, raw, small_tasks, scratch_dir):
-    stored = NewLines(BatchTables(spark, scratch_dir)).add(raw, 0)
+def test_large_batches_of_a_stream_are_shared_among_more_tasks(spark, data_root, small_tasks, scratch_dir):
+    stored = stream_clean_lines(spark, str(data_root / "sf0.001"), f"{scratch_dir}/lines", f"{scratch_dir}/checkpoint")
     files = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
     assert files.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
