@@ -1,9 +1,8 @@
 """Incremental maintenance of stored tables as new raw lines are loaded.
 
 ``merge_new_lines`` inserts into a stored clean-lines folder only the cleaned
-batch rows not already stored. The rows already stored are found by probing
-the stored table with the (small, size-checked, broadcast) batch, so the large
-table is scanned once and never shuffled. Inserted rows are appended as new
+batch rows not already stored. Those are found by order first, so that of the
+large table only order numbers are shuffled. Inserted rows are appended as new
 files; a rerun finds them stored and inserts nothing.
 
 ``upsert_customer_cohort`` applies load batches (calendar months of
@@ -16,24 +15,24 @@ resumes after the last applied batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import SOURCE_COLUMNS, is_cancellation, is_purchase
-from retail_lifecycle.operators.cleaning import clean_lines, valid_line
+from retail_lifecycle.operators.cleaning import clean_lines, filter_valid_lines, flag_lines, tasks_for, valid_line
+from retail_lifecycle.operators.ranking import cut_lineage
 from retail_lifecycle.sources.stages import StageStore
 
 
 
-def _same_line(left: str, right: str):
-    """Null-safe equality of the eight source columns between two aliases."""
-    cond = None
-    for c in SOURCE_COLUMNS:
-        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
+def _same(left: str, right: str, columns: Sequence[str]) -> F.Column:
+    """Null-safe equality of ``columns`` between two aliases."""
+    return reduce(and_, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
 
 # Stored clean lines are partitioned by invoice month (undated lines under a
@@ -46,26 +45,39 @@ def invoice_month() -> F.Column:
     return F.coalesce(month_start(F.col("invoice_date")), F.lit(UNDATED_MONTH).cast("date"))
 
 
-def write_clean_store(lines: DataFrame, path: str) -> None:
-    """Start a stored clean-lines table at ``path``, partitioned by invoice month."""
-    lines.withColumn(MONTH_COLUMN, invoice_month()).hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(path)
+def clean_by_date(raw: DataFrame) -> DataFrame:
+    """The lines of :func:`clean_lines`, those of a month in few partitions, as a stored table needs them.
+
+    Copies have the same time and order, so one shuffle serves both the de-duplication and the writing by month.
+    """
+    tasks, order = tasks_for(raw), ("invoice_date", "invoice", "customer_id")
+    valid = filter_valid_lines(raw)
+    return flag_lines((valid.repartitionByRange(tasks, *order) if tasks else valid.repartitionByRange(*order)).distinct())
+
+
+def write_clean_store(lines: DataFrame, path: str, by_date: bool = False) -> None:
+    """Start a stored clean-lines table at ``path``, partitioned by invoice month.
+
+    ``by_date`` tells that the lines come from :func:`clean_by_date` and need no shuffle before they are written.
+    """
+    lines = lines.withColumn(MONTH_COLUMN, invoice_month())
+    (lines if by_date else lines.hint("rebalance", MONTH_COLUMN)).write.partitionBy(MONTH_COLUMN).parquet(path)
+
+
+_ORDER = (MONTH_COLUMN, "customer_id", "invoice")
 
 
 def new_clean_rows(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
     """Cleaned, distinct batch rows whose eight columns are not in ``stored``.
 
-    The rows already stored are found by probing the stored table with the
-    batch's rows on invoice month and the eight
-    columns, and adaptive execution picks the join by measured size. Where it broadcasts
-    the batch, only the batch's months are read (dynamic partition pruning).
+    Orders are compared first: only their numbers are shuffled, not the stored lines. Lines are then
+    compared for the orders that are on both sides, usually few; adaptive execution picks the joins by size.
     """
-    batch = clean_lines(batch_raw).withColumn(MONTH_COLUMN, invoice_month())
-    probe = batch.select(MONTH_COLUMN, *SOURCE_COLUMNS)
-    same_month = F.col(f"s.{MONTH_COLUMN}") == F.col(f"b.{MONTH_COLUMN}")
-    already = (stored.select(MONTH_COLUMN, *SOURCE_COLUMNS).alias("s")
-               .join(probe.alias("b"), same_month & _same_line("s", "b"), "left_semi"))
-    return (batch.alias("x").join(already.alias("a"), _same_line("x", "a"), "left_anti")
-            .select(*batch.columns))
+    batch = cut_lineage(clean_by_date(batch_raw).withColumn(MONTH_COLUMN, invoice_month()))
+    both = cut_lineage(stored.select(*_ORDER).distinct().alias("s")
+                       .join(batch.select(*_ORDER).distinct().alias("b"), _same("s", "b", _ORDER), "left_semi"))
+    already = stored.alias("s").join(both.alias("b"), _same("s", "b", _ORDER), "left_semi").select(*SOURCE_COLUMNS)
+    return batch.alias("x").join(already.alias("a"), _same("x", "a", SOURCE_COLUMNS), "left_anti").select(*batch.columns)
 
 
 def merge_new_lines(spark: SparkSession, stored_path: str, batch_raw: DataFrame) -> DataFrame:
