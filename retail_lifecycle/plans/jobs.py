@@ -60,6 +60,10 @@ class _Derived:
     def lines(self) -> DataFrame:
         return self._get("lines", lambda: _lines(*self._source))
 
+    def store_lines(self) -> None:
+        """Write the clean lines once, for jobs that need them both with products and by order."""
+        self._cache["lines"] = cut_lineage(self.lines.drop("description"))
+
     @property
     def orders(self) -> DataFrame:
         return self._get("orders", lambda: cut_lineage(cleaning.order_sums(self.lines)))
@@ -287,6 +291,7 @@ def win_back_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten products by net revenue within each segment."""
     d = _Derived(spark, data_dir)
+    d.store_lines()
     return segments.top_products_by_segment(d.lines, d.rfm)
 
 

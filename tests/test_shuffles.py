@@ -98,3 +98,7 @@ def test_recommendations_are_made_where_a_customers_products_are(spark, raw):
     lines = cleaning.clean_lines(raw)
     plan = bundles.recommend_products(lines, bundles.product_bundles(lines))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_top_products_and_segments_share_stored_lines(spark, data_root):
+    assert not _dealt(jobs.top_products_by_segment_job(spark, str(data_root / "sf0.001")))
