@@ -9,8 +9,8 @@ through the alias table; data rows are then read by position, typed, and
 either loaded or quarantined with a reason.
 
 Everything runs as DataFrame operations on the executors. The alias table is
-fixed and tiny; the per-sheet header map has one row per sheet and is
-broadcast only after its size is checked.
+fixed and tiny, and the header map has one short row per sheet: both are
+broadcast, so that data rows are typed where they are read.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def union_sheets(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     headers = normalize_headers(sheet_rows, aliases).where(F.col("missing_columns") == 0)
     data = sheet_rows.where(F.col("row_no") > 1)
-    joined = data.join(headers, _SHEET, "inner")
+    # Without the hint Spark may broadcast the rows of few workbooks instead, and one task would type them all.
+    joined = data.join(F.broadcast(headers), _SHEET, "inner")
     offset = [c for c in sheet_rows.columns if c == "day_offset"]
     return joined.select(*_SHEET, "row_no", *[_cell(f"pos_{c}").alias(c) for c in SOURCE_COLUMNS], *offset)
 
@@ -89,8 +90,7 @@ def _integer(text: Column) -> Column:
     # The last digit other than 0 must not stand behind the point, however far behind.
     used = F.length(F.regexp_replace(F.concat(digits, decimals), "0+$", ""))
     whole = (text.rlike(_NUMBER) | text.rlike(_EXPONENT)) & ((used == 0) | (used <= F.length(digits) + exponent))
-    number = F.when(whole, F.trim(text).try_cast("decimal(38,10)"))
-    return F.when(number.between(-2147483648, 2147483647), number.cast("int"))
+    return F.when(whole, F.trim(text).try_cast("decimal(38,10)")).try_cast("int")
 
 
 def _timestamp(text: Column, day_offset: Column) -> Column:
@@ -110,61 +110,40 @@ def _price(text: Column) -> Column:
     # The third decimal alone decides, so further ones are cut off and nothing is rounded twice.
     plain = F.regexp_extract(text, r"([+-]?[0-9]*(\.[0-9]{0,3})?)[0-9]*\s*$", 1).try_cast("decimal(38,3)")
     number = F.when(text.rlike(_NUMBER), plain).when(text.rlike(_EXPONENT), F.trim(text).try_cast("decimal(38,20)"))
-    cents = F.round(number, 2)
-    return F.when(F.abs(cents) < F.lit(10**10), cents.cast("decimal(12,2)"))
+    return F.round(number, 2).try_cast("decimal(12,2)")
 
 
-def typed_columns(text_rows: DataFrame) -> dict[str, Column]:
-    """Typed value of each of the eight text columns (NULL when empty or invalid)."""
+# Columns whose text is converted, and why a row is rejected where that fails; the others stay text.
+_CONVERTED = {"quantity": "not an integer", "invoice_date": "not a date", "price": "not a number", "customer_id": "not an integer"}
+
+
+def _with_typed(text_rows: DataFrame) -> DataFrame:
+    """Add ``typed_<column>`` for each converted column: NULL when its text is empty or invalid.
+
+    What follows reads these columns, so that each text is converted once and not for every use of its value.
+    """
     day_offset = F.col("day_offset") if "day_offset" in text_rows.columns else F.lit(0)
-    return {
-        "invoice": F.col("invoice"),
-        "stock_code": F.col("stock_code"),
-        "description": F.col("description"),
-        "quantity": _integer(F.col("quantity")),
-        "invoice_date": _timestamp(F.col("invoice_date"), day_offset),
-        "price": _price(F.col("price")),
-        "customer_id": _integer(F.col("customer_id")),
-        "country": F.col("country"),
-    }
-
-
-def failure_reasons(text_rows: DataFrame) -> dict[str, Column]:
-    """Why a non-empty cell of each column cannot be typed, or NULL when it can."""
-    typed = typed_columns(text_rows)
-    reasons = {}
-    for name in SOURCE_COLUMNS:
-        text = F.col(name)
-        if name in MAX_LENGTH:
-            bad = F.when(F.length(text) > MAX_LENGTH[name], F.lit("too long"))
-        elif name in ("quantity", "customer_id"):
-            bad = F.when(text.isNotNull() & typed[name].isNull(), F.lit("not an integer"))
-        elif name == "invoice_date":
-            bad = F.when(text.isNotNull() & typed[name].isNull(), F.lit("not a date"))
-        elif name == "price":
-            bad = F.when(text.isNotNull() & typed[name].isNull(), F.lit("not a number"))
-        else:
-            bad = F.lit(None).cast("string")
-        reasons[name] = bad
-    return reasons
-
-
-def _with_first_failure(text_rows: DataFrame) -> DataFrame:
-    reasons = failure_reasons(text_rows)
-    first_col = F.lit(None).cast("string")
-    first_reason = F.lit(None).cast("string")
-    for name in reversed(SOURCE_COLUMNS):
-        first_col = F.when(reasons[name].isNotNull(), F.lit(name)).otherwise(first_col)
-        first_reason = F.when(reasons[name].isNotNull(), reasons[name]).otherwise(first_reason)
-    return text_rows.withColumn("_bad_column", first_col).withColumn("_reason", first_reason)
+    typed = F.struct(_integer(F.col("quantity")).alias("typed_quantity"),
+                     _timestamp(F.col("invoice_date"), day_offset).alias("typed_invoice_date"),
+                     _price(F.col("price")).alias("typed_price"),
+                     _integer(F.col("customer_id")).alias("typed_customer_id"))
+    # Spark moves filters below plain columns, and would convert texts there once more, but not below inline.
+    return text_rows.select("*", F.inline(F.array(typed)))
+
+
+def _failures() -> dict[str, Column]:
+    """Per column that can fail, whether a row's non-empty cell can't be typed."""
+    return {c: (F.coalesce(F.length(c) > MAX_LENGTH[c], F.lit(False)) if c in MAX_LENGTH
+                else F.col(c).isNotNull() & F.col(f"typed_{c}").isNull())
+            for c in SOURCE_COLUMNS if c in MAX_LENGTH or c in _CONVERTED}
 
 
 def load_workbooks(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed rows of every usable sheet; rows with any cell that fails its type are left out."""
-    checked = _with_first_failure(union_sheets(sheet_rows, aliases))
-    typed = typed_columns(checked)
-    return (checked.where(F.col("_bad_column").isNull())
-            .select(*_SHEET, "row_no", *[typed[c].alias(c) for c in SOURCE_COLUMNS]))
+    rows = _with_typed(union_sheets(sheet_rows, aliases))
+    for failed in _failures().values():
+        rows = rows.where(~failed)
+    return rows.select(*_SHEET, "row_no", *[F.col(f"typed_{c}" if c in _CONVERTED else c).alias(c) for c in SOURCE_COLUMNS])
 
 
 def reject_invalid_sheet_rows(sheet_rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -173,10 +152,12 @@ def reject_invalid_sheet_rows(sheet_rows: DataFrame, aliases: DataFrame) -> Data
               .select(*_SHEET, F.lit(None).cast("int").alias("row_no"),
                       F.lit(None).cast("string").alias("column_name"),
                       F.lit(None).cast("string").alias("cell"), F.lit("missing column").alias("reason")))
-    checked = _with_first_failure(union_sheets(sheet_rows, aliases)).where(F.col("_bad_column").isNotNull())
-    cell = F.coalesce(*[F.when(F.col("_bad_column") == c, F.col(c)) for c in SOURCE_COLUMNS])
-    rows = checked.select(*_SHEET, "row_no", F.col("_bad_column").alias("column_name"),
-                          cell.alias("cell"), F.col("_reason").alias("reason"))
+    # The first cell that fails, in column order.
+    first = F.coalesce(*[F.when(failed, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell"),
+                                                 F.lit(_CONVERTED.get(c, "too long")).alias("reason")))
+                         for c, failed in _failures().items()])
+    rows = (_with_typed(union_sheets(sheet_rows, aliases)).withColumn("first", first).where(F.col("first").isNotNull())
+            .select(*_SHEET, "row_no", "first.*"))
     return sheets.unionByName(rows)
 
 

@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_lifecycle.operators.cleaning import clean_lines
 from retail_lifecycle.plans.loading import resume_workbook_load
 from retail_lifecycle.sources import workbooks
+from retail_lifecycle.sources.tables import read_table
 
 ALIASES = [("invoiceno", "invoice"), ("invoice", "invoice"), ("stockcode", "stock_code"),
            ("description", "description"), ("quantity", "quantity"), ("invoicedate", "invoice_date"),
@@ -101,3 +103,10 @@ def test_resume_loads_each_workbook_once(spark, books, aliases, scratch_dir):
     resume_workbook_load(spark, books, aliases, "workbook_tests.resumed", lost)
     raw = spark.read.parquet(lost)
     assert raw.count() == 5 and clean_lines(raw).count() == clean_lines(workbooks.load_workbooks(books, aliases)).count()
+
+
+def test_rows_of_few_workbooks_are_typed_in_several_tasks(spark, data_root, scratch_dir):
+    folder = str(data_root / "sf0.001")
+    read_table(spark, folder, "sheet_rows").repartition(4).write.parquet(f"{scratch_dir}/rows")
+    loaded = workbooks.load_workbooks(spark.read.parquet(f"{scratch_dir}/rows"), read_table(spark, folder, "header_aliases"))
+    assert loaded.select(F.spark_partition_id()).distinct().count() == 4
