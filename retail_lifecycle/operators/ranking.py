@@ -92,3 +92,44 @@ def equal_count_buckets(df: DataFrame, order: Sequence[Column], k: int, out: str
     bucket = (F.when(pos <= big, F.floor((pos - 1) / (q + 1)) + 1)
               .otherwise(r + F.floor((pos - 1 - big) / F.greatest(q, F.lit(1))) + 1))
     return ranked.withColumn(out, bucket.cast("int")).drop("_pos", "_size")
+
+
+# Share of a group's rows on either side of a bucket's estimated end among which its last row is looked for.
+_MARGIN = 0.004
+
+
+def near_money(value: Column, unique: Column) -> Column:
+    """A double that never falls along (``value``, ``unique``), NULL values last: the ``near`` of :func:`bucket_ends`.
+
+    ``value`` has at most two decimals and ``unique`` is an int. It tells equal values apart, as long as
+    a double holds the value exactly.
+    """
+    cents = (value * 100).cast("double")
+    apart = F.when(F.abs(cents) < 2.0 ** 53, unique + F.lit(2.0 ** 31)).otherwise(0.0)
+    return F.coalesce(cents * 2.0 ** 32 + apart, F.lit(1e300))
+
+
+def bucket_ends(rows: DataFrame, k: int, groups: Sequence[str]) -> DataFrame:
+    """For every group, ``ends``: the keys of the last rows of its ``NTILE(k)`` buckets, but for the last bucket.
+
+    ``rows`` have the ``groups``, never NULL, a ``key`` that orders them totally, and ``near``, a number that
+    never falls along that order. Sketches of ``near`` tell about where buckets end. Rows between
+    these places are counted, and only those around an end are sorted. The result is exact
+    whatever the sketches say; they decide how many rows are sorted. Groups should be few.
+    """
+    shares = [j / k + side for j in range(1, k) for side in (-_MARGIN, _MARGIN)]
+    edges = rows.groupBy(*groups).agg(F.percentile_approx("near", shares, 500).alias("_edges"))
+    zone = sum(((F.col("near") > F.col("_edges")[i]).cast("int") for i in range(len(shares))), F.lit(0))
+    zoned = rows.join(F.broadcast(edges), list(groups)).select(*groups, "key", zone.alias("_zone"))
+
+    group = Window.partitionBy(*groups)
+    size, before = F.sum("_rows").over(group), F.sum("_rows").over(group.orderBy("_zone")) - F.col("_rows")
+    last = [F.floor(F.col("_size") / k) * j + F.least(F.lit(j), F.col("_size") % k) for j in range(1, k)]
+    inside = F.filter(F.array(*last), lambda at: (at > F.col("_before")) & (at <= F.col("_before") + F.col("_rows")))
+    zones = (zoned.groupBy(*groups, "_zone").agg(F.count(F.lit(1)).alias("_rows"))
+             .withColumns({"_size": size, "_before": before})
+             .select(*groups, "_zone", "_before", inside.alias("_last")).where(F.size("_last") > 0))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*groups, "_zone").orderBy("key"))
+    return (zoned.join(F.broadcast(zones), [*groups, "_zone"])  # at most k - 1 rows per group
+            .withColumn("_place", place).where(F.array_contains("_last", F.col("_place")))
+            .groupBy(*groups).agg(F.array_sort(F.collect_list("key")).alias("ends")))

@@ -4,22 +4,22 @@
 of re-reading the history once per month, lines are reduced to per-customer
 monthly increments, running totals over each customer's months give the
 metrics as of every month end in one pass (a window per customer over at most
-one row per calendar month), and the three scores are ranked per month with
-the exact distributed ranking.
+one row per calendar month), and the three scores follow from the exact
+values at which each month's equal-count buckets end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lifecycle.functions.calendar import month_start
 from retail_lifecycle.functions.codes import is_purchase
 from retail_lifecycle.operators.cleaning import clean_lines, order_sums, valid_line
-from retail_lifecycle.operators.ranking import cut_lineage
-from retail_lifecycle.operators.rfm import customer_rfm_from_raw, rfm_as_of, rfm_scores, segment_of
+from retail_lifecycle.operators.ranking import bucket_ends, cut_lineage, near_money
+from retail_lifecycle.operators.rfm import QUINTILES, customer_rfm_from_raw, rfm_as_of, segment_of
 
 
 def segment_migration(raw: DataFrame, cutoff: dt.date | str = "2023-01-01") -> DataFrame:
@@ -64,19 +64,18 @@ def _month_end_metrics(raw: DataFrame) -> DataFrame:
                  .select(F.col("month").alias("snapshot_month"),
                          F.date_add(F.to_date(running_latest), 1).alias("snapshot_date")))
 
-    # Each customer's months from its first line to the last month of the history.
-    last_month = bounds.select("last").scalar()
-    spans = (monthly.groupBy("customer_id").agg(F.min("month").alias("first"))
-             .select("customer_id",
-                     F.explode(F.sequence("first", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month")))
-    upto = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = (spans.join(monthly, ["customer_id", "month"], "left")
-                  .select("customer_id", F.col("month").alias("snapshot_month"),
+    # Totals change only in months with a line, and hold until the month before the next such month.
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    upto = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), bounds.select("last").scalar())
+    cumulative = (monthly
+                  .select("customer_id", "month", until.alias("_until"),
                           F.coalesce(F.sum("new_invoices").over(upto), F.lit(0)).alias("frequency"),
                           F.sum("revenue").over(upto).alias("_revenue"),
                           F.sum("revenue_n").over(upto).alias("_revenue_n"),
                           F.max("last_purchase_at").over(upto).alias("_last_purchase_at"))
-                  .where(F.col("frequency") > 0))
+                  .where(F.col("frequency") > 0)
+                  .withColumn("snapshot_month", F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))))
     return (cumulative.join(F.broadcast(snapshots), "snapshot_month", "inner")  # one row per month
             .select("snapshot_month", "customer_id",
                     F.datediff("snapshot_date", F.to_date("_last_purchase_at")).cast("int").alias("recency_days"),
@@ -84,13 +83,37 @@ def _month_end_metrics(raw: DataFrame) -> DataFrame:
                     F.when(F.col("_revenue_n") > 0, F.col("_revenue")).cast("decimal(20,2)").alias("monetary")))
 
 
+def _month_end_scores(metrics: DataFrame) -> DataFrame:
+    """Add the scores of :func:`rfm_scores`, of each month on its own.
+
+    There is a row for every customer and month, so rows stay where they are: only the
+    values at which scores change are looked for, and sent to all tasks.
+    """
+    rows = cut_lineage(metrics)
+
+    def key(value: Column) -> Column:
+        return F.struct(value.isNull().alias("last"), value.cast("decimal(20,2)").alias("value"), "customer_id")
+
+    keys = {"r_score": key(-F.col("recency_days")), "f_score": key(F.col("frequency")), "m_score": key(F.col("monetary"))}
+    measured = (rows.select("snapshot_month", F.explode(F.create_map(*[c for name, k in keys.items() for c in (F.lit(name), k)])))
+                .toDF("snapshot_month", "score", "key"))
+    ends = (bucket_ends(measured.withColumn("near", near_money(F.col("key.value"), F.col("key.customer_id"))),
+                        QUINTILES, ["snapshot_month", "score"])
+            .groupBy("snapshot_month").agg(*[F.first(F.when(F.col("score") == name, F.col("ends")), ignorenulls=True).alias(f"_{name}")
+                                             for name in keys]))
+    passed = {name: [F.coalesce((k > F.get(f"_{name}", F.lit(i))).cast("int"), F.lit(0)) for i in range(QUINTILES - 1)]
+              for name, k in keys.items()}
+    return (rows.join(F.broadcast(ends), "snapshot_month")  # one row per month
+            .select(*rows.columns, *[sum(p, F.lit(1)).alias(name) for name, p in passed.items()]))
+
+
 def customer_segment_history(raw: DataFrame) -> DataFrame:
     """Every customer's metrics, scores and segment at every month end of the history.
 
     Each month is scored on its own over the customers present then, exactly
     as the point-in-time segmentation would score it.
     """
-    scored = rfm_scores(_month_end_metrics(raw), by=["snapshot_month"])
+    scored = _month_end_scores(_month_end_metrics(raw))
     fm = F.floor((F.col("f_score") + F.col("m_score") + 1) / 2).cast("int")
     return (scored.withColumn("fm_score", fm)
             .withColumn("rfm_segment", segment_of(F.col("r_score"), F.col("fm_score")))

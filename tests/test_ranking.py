@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retail_lifecycle.operators.ranking import equal_count_buckets, exact_rank
+from retail_lifecycle.operators.ranking import bucket_ends, equal_count_buckets, exact_rank, near_money
 
 
 def _rows(n: int, seed: int):
@@ -50,3 +51,18 @@ def test_grouped_buckets_equal_ntile(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id int, v int")
     assert equal_count_buckets(df, [F.col("v"), F.col("id")], 5, "b").count() == 0
+
+
+@pytest.mark.parametrize("n, k", [(1, 5), (4, 5), (5, 5), (12, 5), (997, 5), (6000, 5), (6000, 3)])
+def test_bucket_ends_equal_ntile(spark, n, k):
+    rnd = random.Random(n + k)
+    # Two values are the same as doubles.
+    values = [None, *map(Decimal, ("1", "1", "1", "1", "2", "2.01", "-3", "123456789012345678.01", "123456789012345678.02"))]
+    rows = [(i - n, rnd.choice(values), rnd.choice("aaab")) for i in rnd.sample(range(2 * n), n)]
+    df = (spark.createDataFrame(rows, "id int, v decimal(20,2), g string").repartition(5)
+          .withColumn("key", F.struct(F.col("v").isNull().alias("last"), "v", "id"))
+          .withColumn("near", near_money(F.col("v"), F.col("id"))))
+    ends = bucket_ends(df, k, ["g"])
+    scored = df.join(ends, "g").withColumn("b", F.size(F.filter("ends", lambda end: F.col("key") > end)) + 1)
+    ntile = df.withColumn("b", F.ntile(k).over(Window.partitionBy("g").orderBy("key")))
+    assert sorted(scored.select("id", "b").collect()) == sorted(ntile.select("id", "b").collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,12 @@ def test_jobs_without_products_shuffle_lines_once(spark, data_root, job):
     assert not _dealt(job(spark, str(data_root / "sf0.001")))
 
 
+def test_month_end_scores_leave_customers_where_they_are(spark, data_root):
+    """There is a row for each customer and month: none is sorted among all others, or put together again."""
+    plan = jobs.monthly_segment_trend_job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"partitioning\([^)]*customer_id", plan)
+
+
 def test_recommendations_are_made_where_a_customers_products_are(spark, raw):
     lines = cleaning.clean_lines(raw)
     plan = bundles.recommend_products(lines, bundles.product_bundles(lines))._jdf.queryExecution().executedPlan().toString()
