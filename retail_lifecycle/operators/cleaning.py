@@ -28,15 +28,18 @@ TASK_LINES = 1_000_000
 
 
 def tasks_for(lines: DataFrame, makes: int = 1) -> int | None:
-    """Tasks to share ``lines`` among, or None where the session's number for shuffles is enough.
+    """Tasks to share ``lines`` among, or None where a task for each core is enough.
 
     ``makes`` is the number of rows that a task makes of a line, about.
 
-    With the session's number alone a task's lines would grow with the history, fill its memory and spill.
+    Left to itself, adaptive execution merges the partitions of a shuffle by their compressed size, however many
+    the session has: a task's lines would then take several times that in memory, and spill.
     Counting lines straight from files reads no column.
     """
+    spark = lines.sparkSession
     tasks = math.ceil(lines.count() * makes / TASK_LINES)
-    return tasks if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    enough = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return tasks if tasks > enough else None
 
 
 def deal_by_order(lines: DataFrame, source: DataFrame | None = None) -> DataFrame:

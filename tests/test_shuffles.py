@@ -79,6 +79,22 @@ def test_large_tables_are_shared_among_more_tasks(raw, small_tasks):
         assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture()
+def many_partitions(spark):
+    """More shuffle partitions than cores; adaptive execution merges them by size, so a task may get any number of lines."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("report", [quality.data_quality_report])
+def test_tasks_stay_small_with_many_partitions(raw, many_partitions, report, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_LINES", raw.count() // 150)
+    assert "REPARTITION_BY_NUM" in report(raw)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_batches_of_a_stream_are_shared_among_more_tasks(spark, data_root, small_tasks, scratch_dir):
     stored = stream_clean_lines(spark, str(data_root / "sf0.001"), f"{scratch_dir}/lines", f"{scratch_dir}/checkpoint")
     files = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
