@@ -89,7 +89,7 @@ def many_partitions(spark):
     spark.conf.set(name, before)
 
 
-@pytest.mark.parametrize("report", [quality.data_quality_report])
+@pytest.mark.parametrize("report", [quality.data_quality_report, cleaning.dedupe_lines])
 def test_tasks_stay_small_with_many_partitions(raw, many_partitions, report, monkeypatch):
     monkeypatch.setattr(cleaning, "TASK_LINES", raw.count() // 150)
     assert "REPARTITION_BY_NUM" in report(raw)._jdf.queryExecution().executedPlan().toString()
