@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_lifecycle.functions.codes import is_purchase
+from retail_lifecycle.operators.ranking import cut_lineage
 from retail_lifecycle.operators.sessions import sessionize
 from retail_lifecycle.streaming.batches import BatchTables, NewLines
 from retail_lifecycle.streaming.lines import landed_tasks, read_line_stream, run_available
@@ -68,12 +69,12 @@ class HourlyCountryRevenue:
         judged = (together.join(self._watermarks(loads), F.col("arrival") == F.col("loaded_at"), "left")
                   .withColumn("_late", F.col("invoice_date").isNull()
                               | F.coalesce(F.col("invoice_date") < F.col("watermark"), F.lit(False))))
-        on_time = (judged.where(~F.col("_late"))
-                   .groupBy(hour_start(F.col("invoice_date")).alias("window_start"), "country")
-                   .agg(F.sum("lines").alias("lines"), F.sum("net_revenue").alias("net_revenue")))
-        t.put(on_time.select([F.col(f.name).cast(f.dataType) for f in _DELTAS.fields]), "deltas", batch_id)
+        # Written once, as both the revenue and the count of late lines are made of it.
+        hourly = cut_lineage(judged.groupBy("_late", hour_start(F.col("invoice_date")).alias("window_start"), "country")
+                             .agg(F.sum("lines").alias("lines"), F.sum("net_revenue").alias("net_revenue")))
+        t.put(hourly.where(~F.col("_late")).select([F.col(f.name).cast(f.dataType) for f in _DELTAS.fields]), "deltas", batch_id)
         late = F.coalesce(F.sum(F.when(F.col("_late"), F.col("lines"))), F.lit(0))
-        t.put(judged.agg(late.cast("long").alias("late_rows")), "late", batch_id)
+        t.put(hourly.agg(late.cast("long").alias("late_rows")), "late", batch_id)
 
     def result(self) -> DataFrame:
         deltas = self.tables.read("deltas", _DELTAS)

@@ -16,6 +16,7 @@ import pytest
 
 from retail_lifecycle.sources.stages import StageStore
 from retail_lifecycle.plans import jobs
+from retail_lifecycle.sources.tables import read_invoice_lines
 from retail_lifecycle.streaming import arrivals, lines
 from tests.compare import as_bag, diff
 from tests.test_reports import REPORTS, Shop
@@ -184,3 +185,17 @@ def test_hourly_revenue_collapses_a_batch_once(spark, scratch_dir, data_root):
 def test_shopping_sessions_collapse_a_batch_once(spark, scratch_dir, data_root):
     body = arrivals.ShoppingSessions(arrivals.BatchTables(spark, scratch_dir))
     assert _times_read(spark, data_root, body) <= 2  # the spread of dates, the lines
+
+
+def test_late_lines_are_judged_once(spark, data_root, scratch_dir):
+    """Revenue and the count of late lines are made of stored hours, not each of lines that meet all loads again."""
+    plans = {}
+
+    class Watched(arrivals.BatchTables):
+        def put(self, df, table, batch_id, partition_by=()):
+            plans[table] = df._jdf.queryExecution().executedPlan().toString()
+            super().put(df, table, batch_id, partition_by)
+
+    body = arrivals.HourlyCountryRevenue(Watched(spark, scratch_dir))
+    body(read_invoice_lines(spark, str(data_root / "sf0.001")), 0)
+    assert "Join" not in plans["deltas"] + plans["late"]
