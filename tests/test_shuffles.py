@@ -118,6 +118,11 @@ def test_month_end_scores_leave_customers_where_they_are(spark, data_root):
     assert not re.search(r"partitioning\([^)]*customer_id", plan)
 
 
+def test_transition_rates_shuffle_months_of_customers_once(spark, data_root):
+    plan = jobs.segment_transition_rates_job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"partitioning\([^)]*customer_id", plan)) == 1  # to find the month before
+
+
 def test_recommendations_are_made_where_a_customers_products_are(spark, raw):
     lines = cleaning.clean_lines(raw)
     plan = bundles.recommend_products(lines, bundles.product_bundles(lines))._jdf.queryExecution().executedPlan().toString()
